@@ -23,7 +23,7 @@ def _parts(line: Column) -> Column:
 
 
 def _label_field(line: Column) -> Column:
-    return strip_unicode(F.element_at(_parts(line), 2))
+    return strip_unicode(F.try_element_at(_parts(line), F.lit(2)))
 
 
 def _label_value(line: Column) -> Column:
@@ -52,9 +52,9 @@ def parse_labeled_corpus(lines: DataFrame) -> DataFrame:
     return lines.where(corpus_reject_reason(F.col("line")).isNull()).select(
         "line_id",
         "split",
-        F.element_at(parts, 1).alias("doc_id"),
+        F.try_element_at(parts, F.lit(1)).alias("doc_id"),
         _label_value(F.col("line")).alias("label"),
-        F.element_at(parts, 3).alias("text"),
+        F.try_element_at(parts, F.lit(3)).alias("text"),
     )
 
 
