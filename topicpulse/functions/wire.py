@@ -63,15 +63,18 @@ def decode_payload(value: Column) -> dict[str, Column]:
     return {"reason": reason, "title": title, "sentiment_score": score}
 
 
-def local_time_text(ts: Column, offset_hours: int = LOCAL_OFFSET_HOURS) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` wall-clock text of an instant at a fixed UTC offset.
+def local_wall_time(ts: Column, offset_hours: int = LOCAL_OFFSET_HOURS) -> Column:
+    """The wall-clock time (``timestamp_ntz``) of an instant at a fixed UTC offset.
 
-    Computed on a time-zone-free timestamp, so the session time zone does
-    not change the text.
+    Built from epoch microseconds, so the session time zone does not change it.
     """
-    seconds = F.unix_seconds(ts) + F.lit(offset_hours * 3600)
-    wall = F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
-    return F.date_format(wall, LOCAL_TIME_FORMAT)
+    micros = F.unix_micros(ts) + F.lit(offset_hours * 3600 * 1_000_000)
+    return F.timestamp_add("MICROSECOND", micros, F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
+
+
+def local_time_text(ts: Column, offset_hours: int = LOCAL_OFFSET_HOURS) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` wall-clock text of an instant at a fixed UTC offset (seconds truncated)."""
+    return F.date_format(local_wall_time(ts, offset_hours), LOCAL_TIME_FORMAT)
 
 
 def encode_payload(title: Column, time_text: Column, score: Column) -> Column:

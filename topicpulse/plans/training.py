@@ -17,6 +17,53 @@ from topicpulse.session import checked_broadcast, ensure_partitions, load_table,
 from topicpulse.sources import corpus as src
 
 
+# Reference SQL (DuckDB, RE2 patterns) for the corpus readers, used by the tests.
+# Unicode white space as Python's str.strip() sees it.
+_WS_SQL = r"[\t\n\x0B\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+# Each corpus line split at its first two commas, with its reject reason (null when valid).
+CORPUS_LINE_FIELDS_SQL = rf"""
+WITH parts AS (
+  SELECT line_id, split, line,
+         regexp_matches(line, '^[^,]*,[^,]*,', 's') AS has_fields,
+         regexp_extract(line, '^([^,]*),', 1) AS doc_id,
+         regexp_replace(regexp_extract(line, '^[^,]*,([^,]*),', 1, 's'),
+                        '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g') AS label_text,
+         regexp_extract(line, '^[^,]*,[^,]*,(.*)$', 1, 's') AS text
+  FROM corpus_lines
+), typed AS (
+  SELECT *, CASE WHEN regexp_matches(label_text, '^[+-]?[0-9]+$')
+                 THEN TRY_CAST(label_text AS HUGEINT) END AS label_num
+  FROM parts
+)
+SELECT line_id, split, line, doc_id, text,
+       CASE WHEN label_num BETWEEN -2147483648 AND 2147483647 THEN label_num::INTEGER END AS label,
+       CASE
+         WHEN regexp_replace(line, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g') = '' THEN 'blank'
+         WHEN NOT has_fields THEN 'missing_field'
+         WHEN label_num IS NULL OR label_num NOT BETWEEN -2147483648 AND 2147483647 THEN 'bad_label'
+       END AS reason
+FROM typed
+"""
+
+# Valid corpus lines.
+PARSE_LABELED_CORPUS_SQL = f"""
+SELECT line_id, split, doc_id, label, text FROM ({CORPUS_LINE_FIELDS_SQL}) c WHERE reason IS NULL
+"""
+
+# Lines that cannot be parsed, with the reason.
+CORPUS_REJECTS_SQL = f"""
+SELECT line_id, split, line, reason FROM ({CORPUS_LINE_FIELDS_SQL}) c WHERE reason IS NOT NULL
+"""
+
+# Distinct stop words, stripped of Unicode white space, empty lines dropped.
+LOAD_STOPWORDS_SQL = rf"""
+SELECT DISTINCT w AS word
+FROM (SELECT regexp_replace(word, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g') AS w FROM stopwords) s
+WHERE w <> ''
+"""
+
+
 def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ensure_partitions(load_table(spark, data_dir, "corpus_lines"), "line_id")
 

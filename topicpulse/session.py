@@ -64,3 +64,16 @@ def ensure_partitions(df: DataFrame, key: str, min_partitions: int | None = None
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, key)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under a new folder in the shared folder and read it back.
+
+    Used where one expensive result (such as parsed pages) feeds several
+    outputs: it is computed once, survives executor loss, and the reader's
+    plan starts from the written files.
+    """
+    spark = df.sparkSession
+    path = f"{new_work_dir(spark, name)}/{name}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

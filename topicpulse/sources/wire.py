@@ -73,7 +73,8 @@ def subscribed_records(records: DataFrame, sub: Subscription | None = None) -> D
     that combines copies map-side before its shuffle.
     """
     sub = sub or Subscription()
-    return records.where(sub.condition()).dropDuplicates(RECORD_KEY)
+    columns = [f.name for f in RECORD_SCHEMA.fields]
+    return records.where(sub.condition()).dropDuplicates(RECORD_KEY).select(*columns)
 
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, sub: Subscription | None = None,
