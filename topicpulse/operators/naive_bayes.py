@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from topicpulse.functions.text import Preprocessing, vectorizer_terms
 from topicpulse.operators.text_jobs import explode_terms
-from topicpulse.session import checked_broadcast, row_count_at_most
+from topicpulse.session import DEFAULT_BROADCAST_ROWS, row_count_at_most
 
 # A model with more class labels than this is not a sentiment model; refuse it.
 MAX_CLASSES = 10_000
@@ -53,6 +53,11 @@ class NaiveBayesModel:
     terms: DataFrame
     stopwords: DataFrame
     prep: Preprocessing = Preprocessing()
+    vectors: DataFrame | None = None
+
+    def weight_vectors(self) -> DataFrame:
+        """``term, w``: stored with the model, or gathered from the term rows."""
+        return self.vectors if self.vectors is not None else weight_vectors(self)
 
     @property
     def labels(self) -> list[int]:
@@ -67,6 +72,7 @@ class NaiveBayesModel:
         self.classes(spark).coalesce(1).write.mode("errorifexists").parquet(f"{path}/classes")
         self.terms.write.mode("errorifexists").parquet(f"{path}/terms")
         self.stopwords.write.mode("errorifexists").parquet(f"{path}/stopwords")
+        self.weight_vectors().write.mode("errorifexists").parquet(f"{path}/vectors")
         settings = [
             ("tokenizer", self.prep.tokenizer),
             ("negator", self.prep.negator),
@@ -88,6 +94,7 @@ class NaiveBayesModel:
             class_rows=[Row(**r.asDict()) for r in rows],
             terms=spark.read.parquet(f"{path}/terms"),
             stopwords=spark.read.parquet(f"{path}/stopwords"),
+            vectors=spark.read.parquet(f"{path}/vectors"),
             prep=Preprocessing(
                 tokenizer=settings.get("tokenizer", "script"),
                 negator=settings.get("negator", Preprocessing().negator),
@@ -125,14 +132,14 @@ def fit(train: DataFrame, stopwords: DataFrame, prep: Preprocessing | None = Non
     label) counts are checkpointed to the shared folder because the
     vocabulary, the class token totals and the weights all read them.
     """
-    spark = train.sparkSession
     term_label = term_label_counts(train, stopwords, words_col).checkpoint()
     doc_counts = train.groupBy("label").agg(F.count(F.lit(1)).alias("n_docs"))
-    if not row_count_at_most(doc_counts, MAX_CLASSES):
+    counted = doc_counts.limit(MAX_CLASSES + 1).collect()
+    if len(counted) > MAX_CLASSES:
         raise ValueError(f"training data has more than {MAX_CLASSES} class labels")
-    docs = {r.label: r.n_docs for r in doc_counts.collect()}
-    tokens = {r.label: r.n_tokens for r in
-              term_label.groupBy("label").agg(F.sum("n").alias("n_tokens")).collect()}
+    docs = {r.label: r.n_docs for r in counted}
+    per_label = term_label.groupBy("label").agg(F.sum("n").alias("n_tokens"))
+    tokens = {r.label: r.n_tokens for r in per_label.collect()}
     vocab = vocabulary(term_label)
     vocab_size = vocab.count()
     total = sum(docs.values())
@@ -174,7 +181,8 @@ def weight_vectors(model: NaiveBayesModel) -> DataFrame:
     return gathered.select("term", F.transform("_lw", lambda s: s["log_prob"]).alias("w"))
 
 
-def score_terms(model: NaiveBayesModel, exploded: DataFrame, keys: Sequence[str]) -> DataFrame:
+def score_terms(model: NaiveBayesModel, exploded: DataFrame, keys: Sequence[str],
+                max_broadcast_terms: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Score texts given one row per term occurrence (``keys..., term``; a null term for none).
 
     Returns ``keys..., score, prediction``: score is the posterior of the
@@ -184,7 +192,11 @@ def score_terms(model: NaiveBayesModel, exploded: DataFrame, keys: Sequence[str]
     """
     rows = model.class_rows
     k = len(rows)
-    w = checked_broadcast(weight_vectors(model))
+    w = model.weight_vectors()
+    # The weight table has one row per vocabulary term: broadcast it when the
+    # vocabulary size recorded in the model says it is small.
+    if rows and rows[0].vocab_size <= max_broadcast_terms:
+        w = F.broadcast(w)
     joined = exploded.join(w, "term", "left")
     sums = joined.groupBy(*keys).agg(
         *[F.sum(F.coalesce(F.col("w")[i], F.lit(0.0))).alias(f"_s{i}") for i in range(k)]

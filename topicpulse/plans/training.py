@@ -13,7 +13,7 @@ from topicpulse.functions.text import Preprocessing
 from topicpulse.operators import metrics
 from topicpulse.operators import naive_bayes as nb
 from topicpulse.operators import text_jobs as tj
-from topicpulse.session import checked_broadcast, ensure_partitions, load_table, new_work_dir
+from topicpulse.session import checked_broadcast, ensure_partitions, load_table, materialize, new_work_dir
 from topicpulse.sources import corpus as src
 
 
@@ -120,8 +120,30 @@ def extract_terms(spark: SparkSession, data_dir: str, prep: Preprocessing | None
     return tj.with_terms(words, ["line_id", "split", "label"], load_stopwords(spark, data_dir))
 
 
-def _split_words(spark, data_dir, split, prep):
-    return preprocess_corpus(spark, data_dir, prep).where(F.col("split") == split)
+def prepared_corpus(spark: SparkSession, data_dir: str, prep: Preprocessing | None = None) -> DataFrame:
+    """One pass over the raw lines, written to the shared folder and read back.
+
+    Each line gets its reject ``reason``; valid lines get ``label`` and the
+    preprocessed ``words``; rejected lines keep their raw ``line``. The model
+    jobs read this compact table for training, testing and quarantine
+    instead of parsing and cleaning the raw text again.
+    """
+    classified = src.classify_lines(corpus_lines(spark, data_dir))
+    valid = F.col("reason").isNull()
+    words = tj.with_words(classified, prep=prep)
+    prepared = words.select(
+        "line_id", "split", "reason", "label",
+        F.when(valid, F.col("words")).alias("words"),
+        F.when(~valid, F.col("line")).alias("line"),
+    )
+    return materialize(prepared, "corpus_prepared")
+
+
+def _split_words(spark, data_dir, split, prep, prepared=None):
+    prepared = prepared if prepared is not None else prepared_corpus(spark, data_dir, prep)
+    return prepared.where(F.col("reason").isNull() & (F.col("split") == split)).select(
+        "line_id", "split", "label", "words"
+    )
 
 
 def fit_vocabulary(spark: SparkSession, data_dir: str, prep: Preprocessing | None = None) -> DataFrame:
@@ -138,10 +160,11 @@ def count_vectors(spark: SparkSession, data_dir: str, prep: Preprocessing | None
     return tf.join(checked_broadcast(vocab), "term", "left_semi").select("line_id", "term", "tf")
 
 
-def train_model(spark: SparkSession, data_dir: str, prep: Preprocessing | None = None) -> nb.NaiveBayesModel:
+def train_model(spark: SparkSession, data_dir: str, prep: Preprocessing | None = None,
+                prepared: DataFrame | None = None) -> nb.NaiveBayesModel:
     """Fit the sentiment model on all valid train lines."""
     prep = prep or Preprocessing()
-    train = _split_words(spark, data_dir, "train", prep)
+    train = _split_words(spark, data_dir, "train", prep, prepared)
     return nb.fit(train, load_stopwords(spark, data_dir), prep)
 
 
@@ -158,8 +181,10 @@ def nb_term_weights(spark: SparkSession, data_dir: str, prep: Preprocessing | No
 def predict_test(spark: SparkSession, data_dir: str, model: nb.NaiveBayesModel | None = None,
                  prep: Preprocessing | None = None) -> DataFrame:
     """``line_id, label, score, prediction`` for every valid test line."""
-    model = model or train_model(spark, data_dir, prep)
-    test = _split_words(spark, data_dir, "test", model.prep)
+    prep = model.prep if model is not None else (prep or Preprocessing())
+    prepared = prepared_corpus(spark, data_dir, prep)
+    model = model or train_model(spark, data_dir, prep, prepared)
+    test = _split_words(spark, data_dir, "test", prep, prepared)
     return nb.score_words(model, test, ["line_id", "label"])
 
 
@@ -203,10 +228,15 @@ def train_evaluate_model(
     run = new_work_dir(spark, "train")
     model_dir = model_dir or f"{run}/model"
     rejects_dir = rejects_dir or f"{run}/corpus_rejects"
-    corpus_rejects(spark, data_dir).write.mode("errorifexists").parquet(rejects_dir)
-    train_model(spark, data_dir, prep).save(model_dir)
+    prep = prep or Preprocessing()
+    prepared = prepared_corpus(spark, data_dir, prep)
+    prepared.where(F.col("reason").isNotNull()).select("line_id", "split", "line", "reason").write.mode(
+        "errorifexists"
+    ).parquet(rejects_dir)
+    train_model(spark, data_dir, prep, prepared).save(model_dir)
     stored = nb.NaiveBayesModel.load(spark, model_dir)
-    pred = predict_test(spark, data_dir, stored)
+    test = _split_words(spark, data_dir, "test", prep, prepared)
+    pred = nb.score_words(stored, test, ["line_id", "label"])
     return metrics.classification_report(pred).unionByName(metrics.accuracy_report_row(pred))
 
 

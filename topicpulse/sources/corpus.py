@@ -46,15 +46,23 @@ def corpus_reject_reason(line: Column) -> Column:
     )
 
 
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Every line with ``reason`` (null when valid) and, for valid lines, ``doc_id, label, text``."""
+    parts = _parts(F.col("line"))
+    reason = corpus_reject_reason(F.col("line"))
+    valid = reason.isNull()
+    return lines.select(
+        "line_id", "split", "line", reason.alias("reason"),
+        F.when(valid, F.try_element_at(parts, F.lit(1))).alias("doc_id"),
+        F.when(valid, _label_value(F.col("line"))).alias("label"),
+        F.when(valid, F.try_element_at(parts, F.lit(3))).alias("text"),
+    )
+
+
 def parse_labeled_corpus(lines: DataFrame) -> DataFrame:
     """Valid corpus lines as ``line_id, split, doc_id, label, text``; text is kept unchanged."""
-    parts = _parts(F.col("line"))
-    return lines.where(corpus_reject_reason(F.col("line")).isNull()).select(
-        "line_id",
-        "split",
-        F.try_element_at(parts, F.lit(1)).alias("doc_id"),
-        _label_value(F.col("line")).alias("label"),
-        F.try_element_at(parts, F.lit(3)).alias("text"),
+    return classify_lines(lines).where(F.col("reason").isNull()).select(
+        "line_id", "split", "doc_id", "label", "text"
     )
 
 

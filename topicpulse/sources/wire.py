@@ -69,12 +69,14 @@ def subscribed_records(records: DataFrame, sub: Subscription | None = None) -> D
     """The subscribed records of a landed table, each ``(topic, partition, offset)`` once.
 
     The subscription filter is a plain predicate, so it is pushed to the
-    Parquet scan. Copies are identical rows; removing them is an aggregate
-    that combines copies map-side before its shuffle.
+    Parquet scan. A record landed more than once is an identical row, so
+    copies are removed with a distinct over the record's columns: a hash
+    aggregate that combines copies map-side before its shuffle (keeping the
+    binary payload out of aggregation buffers, which would force a sort).
     """
     sub = sub or Subscription()
     columns = [f.name for f in RECORD_SCHEMA.fields]
-    return records.where(sub.condition()).dropDuplicates(RECORD_KEY).select(*columns)
+    return records.where(sub.condition()).select(*columns).distinct()
 
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, sub: Subscription | None = None,
