@@ -21,6 +21,7 @@ from topicpulse.operators import topics as tp
 from topicpulse.plans.training import store_model
 from topicpulse.session import ensure_partitions, load_table, materialize, new_work_dir
 from topicpulse.sources import pages as pg
+from topicpulse.sources.wire import DEFAULT_TOPIC, publish_to_kafka
 
 
 def _list_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,12 +222,14 @@ def score_events(model: nb.NaiveBayesModel, pairs: DataFrame) -> DataFrame:
 
 
 def pages_to_score_events(spark: SparkSession, data_dir: str, publish_dir: str | None = None,
-                          run_dir: str | None = None) -> DataFrame:
+                          run_dir: str | None = None, kafka_servers: str | None = None,
+                          kafka_topic: str = DEFAULT_TOPIC) -> DataFrame:
     """The producer: one scored, encoded event per post of each kept topic.
 
     Events are published to ``publish_dir`` (Kafka's record columns
-    ``key, value`` plus their fields, as Parquet), failing pages to
-    ``<run_dir>/page_rejects``; the result is read back from the published
+    ``key, value`` plus their fields, as Parquet) and, with
+    ``kafka_servers``, also to the Kafka topic; failing pages go to
+    ``<run_dir>/page_rejects``. The result is read back from the published
     folder.
     """
     run = run_dir or new_work_dir(spark, "pages_to_events")
@@ -236,4 +239,7 @@ def pages_to_score_events(spark: SparkSession, data_dir: str, publish_dir: str |
     _quarantine(spark, data_dir, parsed, run)
     events = score_events(model, _producer_topic_posts(spark, data_dir, parsed))
     events.write.mode("errorifexists").parquet(publish_dir)
-    return spark.read.parquet(publish_dir)
+    published = spark.read.parquet(publish_dir)
+    if kafka_servers:
+        publish_to_kafka(published, kafka_servers, kafka_topic)
+    return published

@@ -6,7 +6,7 @@ the chain is: parse lines -> preprocess -> terms -> fit -> predict -> report.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicpulse.functions.text import Preprocessing
@@ -266,3 +266,30 @@ def save_load_model(spark: SparkSession, data_dir: str, model_dir: str | None =
     path = store_model(spark, data_dir, model_dir, prep)
     other = spark.newSession()
     return model_rows(nb.NaiveBayesModel.load(other, path), other)
+
+
+def class_top_terms(spark: SparkSession, data_dir: str, k: int = 20,
+                    prep: Preprocessing | None = None) -> DataFrame:
+    """The ``k`` terms that most favour each class: ``label, rank, term, n, log_prob, margin``.
+
+    margin is the term's log weight in the class minus its largest log
+    weight in any other class (how much one occurrence moves the odds).
+    The top-k is a ``row_number() <= k`` filter, which Spark plans as a
+    per-task group limit before the shuffle, so a class never gathers the
+    whole vocabulary in one task.
+    """
+    terms = train_model(spark, data_dir, prep).terms
+    best = Window.partitionBy("term").orderBy(F.col("log_prob").desc())
+    ranked = terms.select(
+        "term", "label", "n", "log_prob",
+        F.row_number().over(best).alias("_r"),
+        F.max("log_prob").over(Window.partitionBy("term")).alias("_top"),
+        F.nth_value("log_prob", 2).over(best.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_second"),
+    )
+    margin = F.when(F.col("_r") == 1, F.col("log_prob") - F.coalesce("_second", "log_prob")).otherwise(
+        F.col("log_prob") - F.col("_top")
+    )
+    scored = ranked.select("label", "term", "n", "log_prob", margin.alias("margin"))
+    order = Window.partitionBy("label").orderBy(F.col("margin").desc(), F.col("term").asc())
+    top = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return top.select("label", "rank", "term", "n", "log_prob", "margin")

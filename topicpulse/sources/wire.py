@@ -101,3 +101,19 @@ def landed_stream(spark: SparkSession, path: str, sub: Subscription | None = Non
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path).where(sub.condition())
+
+
+def publish_to_kafka(events: DataFrame, bootstrap_servers: str, topic: str, **options: str) -> None:
+    """Write ``key, value`` rows to a Kafka topic (needs the Kafka connector on the classpath).
+
+    Records are keyed as given; Kafka assigns partitions by key hash, so a
+    constant key keeps all records in one partition, in the producer's order.
+    """
+    writer = (
+        events.select("key", "value").write.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("topic", topic)
+    )
+    for k, v in options.items():
+        writer = writer.option(k, v)
+    writer.save()
