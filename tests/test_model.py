@@ -3,8 +3,10 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
-from topicpulse.functions.text import Preprocessing
+from topicpulse.functions.text import Preprocessing, vectorizer_terms
+from topicpulse.operators import naive_bayes as nb
 from topicpulse.plans import training as tr
 
 # The worked example is pre-segmented: words are separated by spaces.
@@ -86,3 +88,15 @@ def test_corpus_parse_and_rejects(spark, table_dir):
     assert ok == {1: ("7", 1, "a,b"), 6: ("7", 1, "t"), 9: ("7", -2147483648, ""), 10: ("7", 3, "z")}
     bad = {r.line_id: r.reason for r in tr.corpus_rejects(spark, d).collect()}
     assert bad == {2: "blank", 3: "blank", 4: "missing_field", 5: "bad_label", 7: "bad_label", 8: "bad_label"}
+
+
+def test_salted_join_scores_like_broadcast(spark, worked):
+    model = tr.train_model(spark, worked, SEG)
+    test = tr.prepared_corpus(spark, worked, SEG).where("split = 'test' AND reason IS NULL")
+    exploded = test.select("line_id", F.explode_outer(vectorizer_terms(F.col("words"))).alias("term"))
+    a = {r.line_id: (r.score, r.prediction) for r in nb.score_terms(model, exploded, ["line_id"]).collect()}
+    b = {r.line_id: (r.score, r.prediction) for r in
+         nb.score_terms(model, exploded, ["line_id"], max_broadcast_terms=0, salt_buckets=3).collect()}
+    assert a.keys() == b.keys()
+    for key in a:
+        assert math.isclose(a[key][0], b[key][0], rel_tol=1e-12) and a[key][1] == b[key][1]

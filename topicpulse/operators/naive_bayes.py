@@ -182,7 +182,7 @@ def weight_vectors(model: NaiveBayesModel) -> DataFrame:
 
 
 def score_terms(model: NaiveBayesModel, exploded: DataFrame, keys: Sequence[str],
-                max_broadcast_terms: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                max_broadcast_terms: int = DEFAULT_BROADCAST_ROWS, salt_buckets: int = 16) -> DataFrame:
     """Score texts given one row per term occurrence (``keys..., term``; a null term for none).
 
     Returns ``keys..., score, prediction``: score is the posterior of the
@@ -193,11 +193,18 @@ def score_terms(model: NaiveBayesModel, exploded: DataFrame, keys: Sequence[str]
     rows = model.class_rows
     k = len(rows)
     w = model.weight_vectors()
-    # The weight table has one row per vocabulary term: broadcast it when the
-    # vocabulary size recorded in the model says it is small.
     if rows and rows[0].vocab_size <= max_broadcast_terms:
-        w = F.broadcast(w)
-    joined = exploded.join(w, "term", "left")
+        # One weight row per vocabulary term; the model records the
+        # vocabulary size, so the broadcast side is known to be small.
+        joined = exploded.join(F.broadcast(w), "term", "left")
+    else:
+        # A shuffle join on term would send every occurrence of a frequent
+        # term to one task. Occurrences are spread over salt buckets by their
+        # text's key, and each weight row is copied to every bucket.
+        salt = F.pmod(F.xxhash64(*keys), F.lit(salt_buckets))
+        salted = exploded.withColumn("_salt", salt)
+        copies = w.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+        joined = salted.join(copies, ["term", "_salt"], "left").drop("_salt")
     sums = joined.groupBy(*keys).agg(
         *[F.sum(F.coalesce(F.col("w")[i], F.lit(0.0))).alias(f"_s{i}") for i in range(k)]
     )

@@ -76,7 +76,8 @@ def trending_rows(html: str) -> list[tuple[str | None, str | None, str | None]]:
 
 
 def _feed_container(root: Element) -> Element | None:
-    body = first(root.descendants(), "body")
+    # A page without a <body> tag has an implied body holding its content.
+    body = first(root.descendants(), "body") or root
     node = body
     for cls in ("m-main", "m-wrap", "m-con-l"):
         if node is None:
@@ -88,7 +89,7 @@ def _feed_container(root: Element) -> Element | None:
 def feed_posts(html: str) -> tuple[str | None, list[tuple[str, str | None]]]:
     """(reason, [(short_text, full_text), ...]) of a search page.
 
-    reason is ``no_container`` when body, m-main, m-wrap or m-con-l is
+    reason is ``no_container`` when m-main, m-wrap or m-con-l is
     missing and ``bad_card`` when a feed post lacks its card, feed, content
     or short paragraph; then no post is returned.
     """
@@ -165,11 +166,12 @@ def _ship_parsers() -> None:
 def parse_list_pages(pages: DataFrame) -> DataFrame:
     """List rows of every distinct snapshot, with a reason row for pages without rows.
 
-    A snapshot stored more than once is parsed once: copies are identical,
-    and the de-duplication combines them map-side before its shuffle.
+    A snapshot stored more than once is parsed once: copies are identical
+    rows, so a distinct over the page row removes them with a hash
+    aggregate that combines copies map-side, before the shuffle.
     """
     _ship_parsers()
-    distinct = pages.select("snapshot_id", "status", "html").dropDuplicates(["snapshot_id"])
+    distinct = pages.select("snapshot_id", "status", "html").distinct()
     return distinct.mapInPandas(_trending_batches, TRENDING_SCHEMA)
 
 
