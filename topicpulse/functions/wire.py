@@ -27,42 +27,65 @@ LOCAL_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # A decimal number written as text, e.g. "0.25", "-1", "1e-5".
 _DECIMAL_TEXT = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
-_PAYLOAD_SCHEMA = "title STRING, sentiment_score STRING"
 
+# Variant type names of JSON numbers.
+_NUMERIC_KIND = r"^(DOUBLE|FLOAT|DECIMAL|BIGINT|INT|SMALLINT|TINYINT)"
 
-def _unwrapped(text: Column) -> tuple[Column, Column, Column]:
-    """(top, is_string, inner): the parsed top level, whether it is a JSON string, and the object text."""
-    top = F.get_json_object(text, "$")
-    is_string = text.rlike(r'\A\s*"')
-    inner = F.when(is_string, top).otherwise(text)
-    return top, is_string, inner
 
+def outer_json(value: Column) -> Column:
+    """The record value parsed once as JSON into a VARIANT (null when it is not JSON)."""
+    return F.try_parse_json(value.cast("string"))
 
-def decode_payload(value: Column) -> dict[str, Column]:
-    """Columns ``reason``, ``title`` and ``sentiment_score`` decoded from a binary value.
+
+def is_wrapped(value: Column) -> Column:
+    """True when the value's top level is a JSON string (the object is encoded twice)."""
+    return value.cast("string").rlike(r'\A\s*"')
+
+
+def inner_json(outer: Column, wrapped: Column) -> Column:
+    """The payload object: the parsed value, or the parsed content of its top-level string."""
+    return F.when(wrapped, F.try_parse_json(F.try_variant_get(outer, "$", "string"))).otherwise(outer)
+
+
+def payload_fields(value: Column, outer: Column, wrapped: Column, inner: Column) -> dict[str, Column]:
+    """``reason``, ``title`` and ``sentiment_score`` read from the parsed layers of a value.
 
     ``reason`` is null for a valid record, else the first of ``null_value``,
-    ``not_json``, ``not_object`` and ``bad_score`` that applies.
+    ``not_json``, ``not_object`` and ``bad_score`` that applies. Fields are
+    read with ``variant_get``, which navigates the parsed value instead of
+    parsing text again. A payload whose object repeats a key is not JSON.
     """
-    text = value.cast("string")
-    top, is_string, inner = _unwrapped(text)
-    keys = F.json_object_keys(inner)
-    fields = F.from_json(inner, _PAYLOAD_SCHEMA)
-    raw_score = fields["sentiment_score"]
-    has_score = F.array_contains(keys, "sentiment_score")
-    number = F.when(raw_score.rlike(_DECIMAL_TEXT), raw_score.try_cast("double"))
+    is_object = F.schema_of_variant(inner).startswith("OBJECT")
+    raw_score = F.try_variant_get(inner, "$.sentiment_score", "variant")
+    score_kind = F.schema_of_variant(raw_score)
+    score_text = F.try_variant_get(raw_score, "$", "string")
+    number = (
+        F.when(score_kind == "STRING", F.when(score_text.rlike(_DECIMAL_TEXT), score_text.try_cast("double")))
+        .when(score_kind.rlike(_NUMERIC_KIND), F.try_variant_get(raw_score, "$", "double"))
+    )
     reason = (
         F.when(value.isNull(), F.lit("null_value"))
-        .when(top.isNull(), F.lit("not_json"))
-        .when(is_string & F.get_json_object(inner, "$").isNull(), F.lit("not_json"))
-        .when(keys.isNull(), F.lit("not_object"))
-        .when(has_score & number.isNull(), F.lit("bad_score"))
+        .when(outer.isNull(), F.lit("not_json"))
+        .when(wrapped & inner.isNull(), F.lit("not_json"))
+        .when(~is_object, F.lit("not_object"))
+        .when(raw_score.isNotNull() & number.isNull(), F.lit("bad_score"))
     )
-    title = F.coalesce(fields["title"], F.lit(""))
-    score = F.when(has_score, number).otherwise(F.lit(DEFAULT_SCORE))
+    title = F.coalesce(F.try_variant_get(inner, "$.title", "string"), F.lit(""))
+    score = F.when(raw_score.isNull(), F.lit(DEFAULT_SCORE)).otherwise(number)
     return {"reason": reason, "title": title, "sentiment_score": score}
 
 
+def decode_payload(value: Column) -> dict[str, Column]:
+    """``reason``, ``title`` and ``sentiment_score`` of a binary value, as plain expressions.
+
+    For tables, :func:`topicpulse.operators.events.decode_records` computes
+    the parsed layers once per record and should be preferred.
+    """
+    outer = outer_json(value)
+    wrapped = is_wrapped(value)
+    return payload_fields(value, outer, wrapped, inner_json(outer, wrapped))
+
+
 def local_wall_time(ts: Column, offset_hours: int = LOCAL_OFFSET_HOURS) -> Column:
     """The wall-clock time (``timestamp_ntz``) of an instant at a fixed UTC offset.
 

@@ -14,10 +14,25 @@ from topicpulse.functions import wire as W
 EVENT_COLUMNS = ["topic", "partition", "offset", "event_time", "title", "sentiment_score"]
 
 
+def _once(df: DataFrame, **columns) -> DataFrame:
+    """Add columns computed once per row.
+
+    They are produced by a generator over a one-element array; the optimizer
+    neither inlines generator output into later expressions nor pushes
+    filters on it below the generator, so a parsed JSON value referenced by
+    many expressions (and by a pushed-down validity filter) is parsed once.
+    """
+    row = F.struct(*[col.alias(name) for name, col in columns.items()])
+    return df.select("*", F.inline(F.array(row)))
+
+
 def decode_records(records: DataFrame) -> DataFrame:
     """Every record with its decoded fields and ``reason`` (null when valid)."""
-    d = W.decode_payload(F.col("value"))
-    return records.select(
+    value = F.col("value")
+    parsed = _once(records, _outer=W.outer_json(value), _wrapped=W.is_wrapped(value))
+    parsed = _once(parsed, _inner=W.inner_json(F.col("_outer"), F.col("_wrapped")))
+    d = W.payload_fields(value, F.col("_outer"), F.col("_wrapped"), F.col("_inner"))
+    return parsed.select(
         "topic", "partition", "offset", "timestamp",
         F.col("timestamp").alias("event_time"),
         d["title"].alias("title"),

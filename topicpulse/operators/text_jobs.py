@@ -59,11 +59,8 @@ def explode_terms(
     stop word (exact, case-sensitive) are removed with a left-anti join.
     With ``keep_empty`` a text with no term keeps one row with a null term.
     """
-    exploded = df.select(
-        *keys, F.posexplode_outer(T.vectorizer_terms(F.col(words_col))).alias("pos", "term")
-    ) if keep_empty else df.select(
-        *keys, F.posexplode(T.vectorizer_terms(F.col(words_col))).alias("pos", "term")
-    )
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    exploded = df.select(*keys, explode(T.vectorizer_terms(F.col(words_col))).alias("pos", "term"))
     if stopwords is None:
         return exploded
     stop = checked_broadcast(stopwords.select(F.col("word").alias("term")))
