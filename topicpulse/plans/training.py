@@ -64,6 +64,167 @@ WHERE w <> ''
 """
 
 
+# Valid lines through cleaning, tokens, letter tokens and negation fusion (default
+# tokenizer and negator). In RE2, "$" is only the end of the text, so a mention
+# that reaches a final line feed keeps it through the (\n?) group.
+PREPROCESSED_CORPUS_SQL = r"""
+WITH valid AS (
+  SELECT line_id, split, label, text FROM (""" + CORPUS_LINE_FIELDS_SQL + r""") c WHERE reason IS NULL
+), cleaned AS (
+  SELECT *, regexp_replace(regexp_replace(regexp_replace(regexp_replace(text,
+           '\{%.+?%\}', ' ', 'g'), '@.+?( |(\n?)$)', ' \2', 'g'), '【.+?】', ' ', 'g'),
+           '\x{200B}', ' ', 'g') AS cleaned
+  FROM valid
+), tokens AS (
+  SELECT *, regexp_extract_all(cleaned, '\p{Han}|(?:[^\P{L}\p{Han}]|[^\P{N}\p{Han}])+') AS tokens FROM cleaned
+), letters AS (
+  SELECT *, list_filter(tokens, lambda t: regexp_full_match(t, '\p{L}+')) AS letters FROM tokens
+)
+SELECT *, ltrim(regexp_replace(' ' || array_to_string(letters, ' '), ' 不 ([^ ]+)', ' 不\1', 'g')) AS words
+FROM letters
+"""
+
+CLEAN_TEXT_SQL = "SELECT line_id, cleaned FROM (" + PREPROCESSED_CORPUS_SQL + ") p"
+TOKENIZE_SQL = "SELECT line_id, tokens FROM (" + PREPROCESSED_CORPUS_SQL + ") p"
+LETTER_TOKENS_SQL = "SELECT line_id, letters AS tokens FROM (" + PREPROCESSED_CORPUS_SQL + ") p"
+FUSE_NEGATION_SQL = (
+    "SELECT line_id, CASE WHEN words = '' THEN []::VARCHAR[] ELSE string_split(words, ' ') END AS tokens FROM ("
+    + PREPROCESSED_CORPUS_SQL + ") p"
+)
+PREPROCESS_CORPUS_SQL = "SELECT line_id, split, label, words FROM (" + PREPROCESSED_CORPUS_SQL + ") p"
+
+# Lower-cased word-character runs of the words, stop words removed.
+EXTRACT_TERMS_SQL = r"""
+WITH stop AS (""" + LOAD_STOPWORDS_SQL + r"""), stop_list AS (SELECT list(word) AS stop FROM stop)
+SELECT line_id, split, label,
+       list_filter(regexp_extract_all(lower(words), '[\p{L}\p{N}_]+'),
+                   lambda t: NOT list_contains(coalesce(stop, []::VARCHAR[]), t)) AS terms
+FROM (""" + PREPROCESSED_CORPUS_SQL + r""") p, stop_list
+"""
+
+# One row per term occurrence.
+_TERM_ROWS_SQL = "SELECT line_id, split, label, unnest(terms) AS term FROM (" + EXTRACT_TERMS_SQL + ") e"
+
+# Training vocabulary with total and document counts.
+FIT_VOCABULARY_SQL = (
+    "SELECT term, count(*)::BIGINT AS n, count(DISTINCT line_id)::BIGINT AS n_docs FROM ("
+    + _TERM_ROWS_SQL + ") t WHERE split = 'train' GROUP BY term"
+)
+
+# Known-term counts per line, both splits.
+COUNT_VECTORS_SQL = (
+    "SELECT line_id, term, count(*)::BIGINT AS tf FROM (" + _TERM_ROWS_SQL + ") t "
+    "WHERE term IN (SELECT term FROM (" + FIT_VOCABULARY_SQL + ") v) GROUP BY line_id, term"
+)
+
+# Class rows of the model: documents, tokens, vocabulary size, unsmoothed log prior.
+NB_CLASS_STATS_SQL = r"""
+WITH docs AS (
+  SELECT label, count(*) AS n_docs FROM (""" + PREPROCESS_CORPUS_SQL + r""") p WHERE split = 'train' GROUP BY label
+), toks AS (
+  SELECT label, count(*) AS n_tokens FROM (""" + _TERM_ROWS_SQL + r""") t WHERE split = 'train' GROUP BY label
+), v AS (SELECT count(*) AS vocab_size FROM (""" + FIT_VOCABULARY_SQL + r""") f)
+SELECT d.label, d.n_docs::BIGINT AS n_docs, coalesce(t.n_tokens, 0)::BIGINT AS n_tokens,
+       v.vocab_size::BIGINT AS vocab_size, ln(d.n_docs / sum(d.n_docs) OVER ()) AS log_prior
+FROM docs d LEFT JOIN toks t USING (label), v
+"""
+
+# Term rows of the model: add-one smoothed log probability of every term under every class.
+NB_TERM_WEIGHTS_SQL = r"""
+WITH classes AS (""" + NB_CLASS_STATS_SQL + r"""),
+vocab AS (""" + FIT_VOCABULARY_SQL + r"""),
+counts AS (
+  SELECT term, label, count(*) AS n FROM (""" + _TERM_ROWS_SQL + r""") t WHERE split = 'train' GROUP BY term, label
+)
+SELECT v.term, c.label, coalesce(k.n, 0)::BIGINT AS n,
+       ln((coalesce(k.n, 0) + 1) / (c.n_tokens + c.vocab_size)) AS log_prob
+FROM vocab v CROSS JOIN classes c LEFT JOIN counts k ON k.term = v.term AND k.label = c.label
+"""
+
+# Log joint of every test line and class, its posterior and rank among the classes.
+_TEST_JOINTS_SQL = r"""
+WITH classes AS (""" + NB_CLASS_STATS_SQL + r"""),
+weights AS (""" + NB_TERM_WEIGHTS_SQL + r"""),
+test AS (SELECT line_id, label FROM (""" + PREPROCESS_CORPUS_SQL + r""") p WHERE split = 'test'),
+sums AS (
+  SELECT t.line_id, w.label AS c, sum(w.log_prob) AS s
+  FROM (""" + _TERM_ROWS_SQL + r""") t JOIN weights w ON w.term = t.term
+  WHERE t.split = 'test' GROUP BY t.line_id, w.label
+), joints AS (
+  SELECT test.line_id, test.label, classes.label AS c, classes.log_prior + coalesce(sums.s, 0) AS j
+  FROM test CROSS JOIN classes LEFT JOIN sums ON sums.line_id = test.line_id AND sums.c = classes.label
+), shifted AS (
+  SELECT *, exp(j - max(j) OVER (PARTITION BY line_id)) AS e FROM joints
+)
+SELECT *, e / sum(e) OVER (PARTITION BY line_id) AS p,
+       row_number() OVER (PARTITION BY line_id ORDER BY j DESC, c) AS r,
+       (SELECT label FROM classes ORDER BY label LIMIT 1 OFFSET 1) AS c2
+FROM shifted
+"""
+
+# Posterior of the second-smallest label for each test line.
+NB_SCORE_SQL = r"""
+SELECT line_id, label, max(CASE WHEN c = c2 THEN p END) AS score
+FROM (""" + _TEST_JOINTS_SQL + r""") j GROUP BY line_id, label
+"""
+
+# Most probable label of each test line, ties to the smallest label.
+NB_PREDICT_SQL = "SELECT line_id, label, c AS prediction FROM (" + _TEST_JOINTS_SQL + ") j WHERE r = 1"
+
+CONFUSION_COUNTS_SQL = (
+    "SELECT label, prediction, count(*)::BIGINT AS n FROM (" + NB_PREDICT_SQL + ") p GROUP BY label, prediction"
+)
+
+# Per-label precision, recall, F1 and support, with macro and support-weighted means.
+CLASSIFICATION_REPORT_SQL = r"""
+WITH pred AS (""" + NB_PREDICT_SQL + r"""),
+labels AS (SELECT label AS c FROM pred UNION SELECT prediction FROM pred),
+per AS (
+  SELECT c,
+         (SELECT count(*) FROM pred WHERE label = c AND prediction = c) AS tp,
+         (SELECT count(*) FROM pred WHERE prediction = c) AS predicted,
+         (SELECT count(*) FROM pred WHERE label = c) AS support
+  FROM labels
+), rows AS (
+  SELECT c::VARCHAR AS row,
+         CASE WHEN predicted = 0 THEN 0.0 ELSE tp / predicted END AS precision,
+         CASE WHEN support = 0 THEN 0.0 ELSE tp / support END AS recall, support
+  FROM per
+), scored AS (
+  SELECT row, precision, recall,
+         CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1,
+         support::BIGINT AS support
+  FROM rows
+)
+SELECT * FROM scored
+UNION ALL
+SELECT 'macro avg', avg(precision), avg(recall), avg(f1), sum(support)::BIGINT FROM scored HAVING count(*) > 0
+UNION ALL
+SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
+       sum(f1 * support) / sum(support), sum(support)::BIGINT FROM scored HAVING count(*) > 0
+"""
+
+TEST_ACCURACY_SQL = r"""
+SELECT count(*)::BIGINT AS n_test, count(*) FILTER (WHERE label = prediction)::BIGINT AS n_correct,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE label = prediction) / count(*) END AS accuracy
+FROM (""" + NB_PREDICT_SQL + r""") p
+"""
+
+# The evaluation report followed by the accuracy row.
+TRAIN_EVALUATE_MODEL_SQL = (
+    CLASSIFICATION_REPORT_SQL
+    + " UNION ALL SELECT 'accuracy', NULL, NULL, coalesce(accuracy, 0.0), n_test FROM ("
+    + TEST_ACCURACY_SQL + ") a"
+)
+
+# The stored model as one table of class rows and term rows.
+SAVE_LOAD_MODEL_SQL = (
+    "SELECT 'class' AS kind, label, NULL::VARCHAR AS term, n_docs AS n, log_prior AS log_weight FROM ("
+    + NB_CLASS_STATS_SQL + ") c UNION ALL SELECT 'term', label, term, n, log_prob FROM ("
+    + NB_TERM_WEIGHTS_SQL + ") t"
+)
+
+
 def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ensure_partitions(load_table(spark, data_dir, "corpus_lines"), "line_id")
 
