@@ -7,6 +7,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from topicpulse.plans import collection
 from topicpulse.plans import score_stream as batch
 from topicpulse.sources import snapshots as snap
 from topicpulse.streaming import jobs
@@ -105,3 +106,30 @@ def test_live_leaderboard_equals_batch(spark, data_root):
     live = [(r.rank, r.title, round(r.avg_score, 12), r.score_label) for r in jobs.live_topic_leaderboard(spark, d).collect()]
     want = [(r.rank, r.title, round(r.avg_score, 12), r.score_label) for r in batch.leaderboard(spark, d).collect()]
     assert sorted(live) == sorted(want) and live
+
+
+def test_stream_pages_publish_once_across_restart(spark, data_root, tmp_path):
+    src = os.path.join(data_root, "sf0.001")
+    folder = str(tmp_path / "tables")
+    os.makedirs(os.path.join(folder, "search_pages.parquet"))
+    for name in ("list_pages", "corpus_lines", "stopwords"):
+        pq.write_table(pq.read_table(os.path.join(src, f"{name}.parquet")), os.path.join(folder, f"{name}.parquet"))
+    pages = pq.read_table(os.path.join(src, "search_pages.parquet")).to_pandas().sort_values("fetched_at")
+    half = len(pages) // 2
+    schema = pq.read_schema(os.path.join(src, "search_pages.parquet"))
+    for i, part in enumerate([pages.iloc[:half], pages.iloc[half:]]):
+        table = pa.Table.from_pandas(part, schema=schema, preserve_index=False)
+        if i == 0:
+            pq.write_table(table, os.path.join(folder, "search_pages.parquet", "part-0000.parquet"))
+            first = jobs.stream_pages_to_events(spark, folder, root=str(tmp_path / "job"))
+            n_first = first.count()
+        else:
+            pq.write_table(table, os.path.join(folder, "search_pages.parquet", "part-0001.parquet"))
+    final = jobs.stream_pages_to_events(spark, folder, root=str(tmp_path / "job"))
+    expected = collection.pages_to_score_events(spark, src)
+    key = ["snapshot_id", "rank", "post_pos"]
+    assert final.count() == final.select(*key).distinct().count()
+    assert 0 < n_first < final.count()
+    got = {tuple(r[:3]) + (round(r[3], 9),) for r in final.select(*key, "sentiment_score").collect()}
+    want = {tuple(r[:3]) + (round(r[3], 9),) for r in expected.select(*key, "sentiment_score").collect()}
+    assert got == want
