@@ -100,3 +100,21 @@ def test_salted_join_scores_like_broadcast(spark, worked):
     assert a.keys() == b.keys()
     for key in a:
         assert math.isclose(a[key][0], b[key][0], rel_tol=1e-12) and a[key][1] == b[key][1]
+
+
+def test_model_store_reuses_by_inputs(spark, worked, tmp_path):
+    first = tr.training_fingerprint(spark, worked, SEG)
+    assert tr.training_fingerprint(spark, worked, SEG) == first
+    assert tr.training_fingerprint(spark, worked) != first
+    a = tr.stored_model(spark, worked, SEG)
+    b = tr.stored_model(spark, worked, SEG)
+    assert a.terms.inputFiles() == b.terms.inputFiles()
+    # Made-up corpus with one more line: a different fingerprint and a new model.
+    lines = [(1, "train", "1,1,好 好 开心"), (2, "train", "2,0,差"), (3, "train", "3,0,差 差")]
+    other = str(tmp_path / "other")
+    spark.createDataFrame(lines, CORPUS).write.parquet(f"{other}/corpus_lines.parquet")
+    spark.createDataFrame([("的",)], STOP).write.parquet(f"{other}/stopwords.parquet")
+    assert tr.training_fingerprint(spark, other, SEG) != first
+    c = tr.stored_model(spark, other, SEG)
+    assert c.terms.inputFiles() != a.terms.inputFiles()
+    assert sorted(c.labels) == [0, 1]

@@ -18,7 +18,7 @@ from topicpulse.functions.wire import encode_payload, local_time_text, producer_
 from topicpulse.operators import naive_bayes as nb
 from topicpulse.operators import text_jobs as tj
 from topicpulse.operators import topics as tp
-from topicpulse.plans.training import store_model
+from topicpulse.plans.training import stored_model
 from topicpulse.session import ensure_partitions, load_table, materialize, new_work_dir
 from topicpulse.sources import pages as pg
 from topicpulse.sources.wire import DEFAULT_TOPIC, publish_to_kafka
@@ -121,8 +121,8 @@ def split_sentences(spark: SparkSession, data_dir: str,
 
 
 def trained_model(spark: SparkSession, data_dir: str) -> nb.NaiveBayesModel:
-    """Train on the corpus, store the model and load it back once for this run."""
-    return nb.NaiveBayesModel.load(spark, store_model(spark, data_dir))
+    """The stored model of this folder's corpus, loaded once for this run (trained if not stored yet)."""
+    return stored_model(spark, data_dir)
 
 
 def _scored(model: nb.NaiveBayesModel, df: DataFrame, keys: list[str], text_col: str = "text") -> DataFrame:

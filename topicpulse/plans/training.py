@@ -6,6 +6,10 @@ the chain is: parse lines -> preprocess -> terms -> fit -> predict -> report.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +17,9 @@ from topicpulse.functions.text import Preprocessing
 from topicpulse.operators import metrics
 from topicpulse.operators import naive_bayes as nb
 from topicpulse.operators import text_jobs as tj
-from topicpulse.session import checked_broadcast, ensure_partitions, load_table, materialize, new_work_dir
+from topicpulse.session import (
+    checked_broadcast, ensure_partitions, load_table, materialize, new_work_dir, shared_dir,
+)
 from topicpulse.sources import corpus as src
 
 
@@ -341,10 +347,10 @@ def nb_term_weights(spark: SparkSession, data_dir: str, prep: Preprocessing | No
 
 def predict_test(spark: SparkSession, data_dir: str, model: nb.NaiveBayesModel | None = None,
                  prep: Preprocessing | None = None) -> DataFrame:
-    """``line_id, label, score, prediction`` for every valid test line."""
+    """``line_id, label, score, prediction`` for every valid test line (stored model by default)."""
     prep = model.prep if model is not None else (prep or Preprocessing())
     prepared = prepared_corpus(spark, data_dir, prep)
-    model = model or train_model(spark, data_dir, prep, prepared)
+    model = model or stored_model(spark, data_dir, prep)
     test = _split_words(spark, data_dir, "test", prep, prepared)
     return nb.score_words(model, test, ["line_id", "label"])
 
@@ -381,20 +387,28 @@ def train_evaluate_model(
 ) -> DataFrame:
     """Train, store the model, quarantine bad lines, and return the evaluation report.
 
-    The model is written to ``model_dir`` (default: a new folder under the
-    shared folder) and evaluated after reading it back, so the report is
+    The model is written to ``model_dir`` (default: the model store under
+    the shared folder, where scoring jobs find it by the fingerprint of the
+    training inputs) and evaluated after reading it back, so the report is
     that of the stored weights. Rejected corpus lines are written to
     ``rejects_dir``.
     """
     run = new_work_dir(spark, "train")
-    model_dir = model_dir or f"{run}/model"
-    rejects_dir = rejects_dir or f"{run}/corpus_rejects"
     prep = prep or Preprocessing()
+    registered = model_dir is None
+    if registered:
+        model_dir = f"{shared_dir(spark)}/topicpulse/models/{training_fingerprint(spark, data_dir, prep)}/"
+        model_dir += uuid.uuid4().hex
+    rejects_dir = rejects_dir or f"{run}/corpus_rejects"
     prepared = prepared_corpus(spark, data_dir, prep)
     prepared.where(F.col("reason").isNotNull()).select("line_id", "split", "line", "reason").write.mode(
         "errorifexists"
     ).parquet(rejects_dir)
     train_model(spark, data_dir, prep, prepared).save(model_dir)
+    if registered:
+        spark.createDataFrame([("complete",)], "value string").coalesce(1).write.text(
+            f"{model_dir}/{MODEL_COMPLETE}"
+        )
     stored = nb.NaiveBayesModel.load(spark, model_dir)
     test = _split_words(spark, data_dir, "test", prep, prepared)
     pred = nb.score_words(stored, test, ["line_id", "label"])
@@ -409,6 +423,58 @@ def store_model(spark: SparkSession, data_dir: str, model_dir: str | None = None
     return model_dir
 
 
+# Name of the marker folder written into a stored model's folder after all its tables.
+MODEL_COMPLETE = "complete"
+
+
+def training_fingerprint(spark: SparkSession, data_dir: str, prep: Preprocessing | None = None) -> str:
+    """A digest of the training inputs: every corpus line and stop word, and the preprocessing settings.
+
+    Row hashes are summed (as decimals, so the sum cannot overflow), which
+    is independent of file layout and row order and still counts repeats.
+    """
+    prep = prep or Preprocessing()
+
+    def digest(df: DataFrame) -> str:
+        row = df.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h"),
+        ).first()
+        return f"{row.n}:{row.h}"
+
+    lines = load_table(spark, data_dir, "corpus_lines").select("line_id", "split", "line")
+    words = load_table(spark, data_dir, "stopwords").select("word")
+    text = "|".join([digest(lines), digest(words), prep.tokenizer, prep.negator, "v1"])
+    return hashlib.sha256(text.encode("utf-8")).hexdigest()[:32]
+
+
+def _complete_model(spark: SparkSession, base: str) -> str | None:
+    try:
+        markers = spark.read.text(f"{base}/*/{MODEL_COMPLETE}").select(F.input_file_name().alias("f"))
+        found = sorted({r.f.rsplit(f"/{MODEL_COMPLETE}/", 1)[0] for r in markers.collect()})
+    except AnalysisException:
+        return None
+    return found[0] if found else None
+
+
+def stored_model(spark: SparkSession, data_dir: str, prep: Preprocessing | None = None) -> nb.NaiveBayesModel:
+    """The model of this folder's training inputs, from the model store under the shared folder.
+
+    Models are stored by :func:`training_fingerprint`; a job that finds a
+    complete model for the same inputs loads it, otherwise it trains, writes
+    the model and then its completion marker. Scoring jobs therefore load
+    one model per run and never train on a partly written model.
+    """
+    prep = prep or Preprocessing()
+    base = f"{shared_dir(spark)}/topicpulse/models/{training_fingerprint(spark, data_dir, prep)}"
+    path = _complete_model(spark, base)
+    if path is None:
+        path = f"{base}/{uuid.uuid4().hex}"
+        train_model(spark, data_dir, prep).save(path)
+        spark.createDataFrame([("complete",)], "value string").coalesce(1).write.text(f"{path}/{MODEL_COMPLETE}")
+    return nb.NaiveBayesModel.load(spark, path)
+
+
 def model_rows(model: nb.NaiveBayesModel, spark: SparkSession) -> DataFrame:
     """The model as one table: class rows (term null) and term rows."""
     classes = model.classes(spark).select(
