@@ -50,3 +50,24 @@ def test_reject_summary_counts(spark, data_root):
         want[("wire_records", r.reason)] += 1
     want[("snapshot_files", "incomplete")] += snapshots.snapshot_rejects(spark, d).count()
     assert got == {k: v for k, v in want.items() if v}
+
+
+def test_topic_sentiment_trend_matches_pandas(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    means = collection.topic_mean_score(spark, d).toPandas()
+    fetches = pd.read_parquet(os.path.join(d, "list_pages.parquet"))[["snapshot_id", "fetched_at"]].drop_duplicates()
+    fetches = fetches.sort_values(["fetched_at", "snapshot_id"]).reset_index(drop=True)
+    prev_of = dict(zip(fetches.snapshot_id[1:], fetches.snapshot_id[:-1]))
+    weighted = means.assign(w=means.mean_score * means.n_posts).groupby(["snapshot_id", "title"]).sum(numeric_only=True)
+    got = {(r.snapshot_id, r.rank): r for r in collection.topic_sentiment_trend(spark, d).collect()}
+    assert len(got) == len(means)
+    for m in means.itertuples():
+        row = got[(m.snapshot_id, m.rank)]
+        prev = prev_of.get(m.snapshot_id)
+        assert row.prev_snapshot_id == prev
+        if prev is not None and (prev, m.title) in weighted.index:
+            w = weighted.loc[(prev, m.title)]
+            assert math.isclose(row.prev_mean_score, w.w / w.n_posts, rel_tol=1e-12)
+            assert math.isclose(row.change, m.mean_score - row.prev_mean_score, rel_tol=1e-9, abs_tol=1e-12)
+        else:
+            assert row.prev_mean_score is None and row.change is None

@@ -9,7 +9,7 @@ their rows feed both the outputs and the quarantine of failing pages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicpulse.functions.text import DEFAULT_SENTENCE_DELIMITERS
@@ -243,3 +243,32 @@ def pages_to_score_events(spark: SparkSession, data_dir: str, publish_dir: str |
     if kafka_servers:
         publish_to_kafka(published, kafka_servers, kafka_topic)
     return published
+
+
+def topic_sentiment_trend(spark: SparkSession, data_dir: str,
+                          model: nb.NaiveBayesModel | None = None) -> DataFrame:
+    """Each kept topic's mean post score next to its mean in the previous list fetch.
+
+    ``snapshot_id, fetched_at, rank, title, n_posts, mean_score,
+    prev_snapshot_id, prev_mean_score, change``. The previous fetch is the
+    list fetch just before this one in fetch time (ties by snapshot_id);
+    the previous values are null when the title had no scored posts there.
+    Fetches are ordered as their own small table (one row per fetch), and
+    topics meet their previous values through an equi-join on (title,
+    fetch), so no title's history is gathered in one task.
+    """
+    means = topic_mean_score(spark, data_dir, model)
+    fetches = load_table(spark, data_dir, "list_pages").select("snapshot_id", "fetched_at").distinct()
+    order = Window.orderBy("fetched_at", "snapshot_id")
+    chain = fetches.select(
+        "snapshot_id", "fetched_at", F.lag("snapshot_id").over(order).alias("prev_snapshot_id")
+    )
+    current = means.join(chain, "snapshot_id", "inner")
+    previous = means.groupBy("snapshot_id", "title").agg(
+        (F.sum(F.col("mean_score") * F.col("n_posts")) / F.sum("n_posts")).alias("prev_mean_score")
+    ).withColumnRenamed("snapshot_id", "prev_snapshot_id")
+    joined = current.join(previous, ["prev_snapshot_id", "title"], "left")
+    return joined.select(
+        "snapshot_id", "fetched_at", "rank", "title", "n_posts", "mean_score", "prev_snapshot_id",
+        "prev_mean_score", (F.col("mean_score") - F.col("prev_mean_score")).alias("change"),
+    )
