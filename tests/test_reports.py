@@ -71,3 +71,28 @@ def test_topic_sentiment_trend_matches_pandas(spark, data_root):
             assert math.isclose(row.change, m.mean_score - row.prev_mean_score, rel_tol=1e-9, abs_tol=1e-12)
         else:
             assert row.prev_mean_score is None and row.change is None
+
+
+def test_model_drift_shares(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    rows = collection.model_drift(spark, d).toPandas()
+    events = collection.pages_to_score_events(spark, d).toPandas()
+    per = events.groupby("snapshot_id").size()
+    assert set(rows.snapshot_id) == set(per.index)
+    for sid, group in rows.groupby("snapshot_id"):
+        assert (group.n_posts == per[sid]).all()
+        assert group.n_predicted.sum() == per[sid]
+        assert math.isclose(group.share.sum(), 1.0)
+        assert math.isclose(group.prior.sum(), 1.0)
+
+
+def test_page_layout_changes(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    layout = {r.snapshot_id: r for r in collection.page_layout_changes(spark, d).collect()}
+    rows = collection.extract_trending(spark, d).toPandas()
+    rejects = {r.id: r.reason for r in collection.page_rejects(spark, d).collect() if r.source == "list"}
+    for sid, r in layout.items():
+        mine = rows[rows.snapshot_id == sid]
+        assert r.n_rows == len(mine) and r.has_rows == (len(mine) > 0)
+        assert r.n_kept == mine.hot_score.notna().sum()
+        assert r.reason == rejects.get(sid)

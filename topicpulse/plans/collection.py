@@ -272,3 +272,55 @@ def topic_sentiment_trend(spark: SparkSession, data_dir: str,
         "snapshot_id", "fetched_at", "rank", "title", "n_posts", "mean_score", "prev_snapshot_id",
         "prev_mean_score", (F.col("mean_score") - F.col("prev_mean_score")).alias("change"),
     )
+
+
+def model_drift(spark: SparkSession, data_dir: str, model: nb.NaiveBayesModel | None = None) -> DataFrame:
+    """Per list fetch and class: the share of its topics' posts predicted as that class, beside the prior.
+
+    ``snapshot_id, fetched_at, label, n_posts, n_predicted, share, prior,
+    share_minus_prior``. Posts are those of the kept topics (producer
+    rules); every class of the model has a row, also with no prediction.
+    A share far from the training prior flags collected text that no
+    longer looks like the training corpus.
+    """
+    model = model or trained_model(spark, data_dir)
+    pairs = _producer_topic_posts(spark, data_dir, parsed_search_pages(spark, data_dir))
+    scored = _scored(model, pairs, ["snapshot_id", "rank", "post_pos"])
+    per_fetch = scored.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("n_posts"))
+    counts = scored.groupBy("snapshot_id", F.col("prediction").alias("label")).agg(
+        F.count(F.lit(1)).alias("n_predicted")
+    )
+    priors = model.classes(spark).select("label", F.exp("log_prior").alias("prior"))
+    fetches = load_table(spark, data_dir, "list_pages").select("snapshot_id", "fetched_at").distinct()
+    grid = per_fetch.select(
+        "snapshot_id", "n_posts", F.explode(F.array(*[F.lit(c) for c in model.labels])).alias("label")
+    )
+    rows = grid.join(counts, ["snapshot_id", "label"], "left").join(F.broadcast(priors), "label", "inner")
+    n = F.coalesce(F.col("n_predicted"), F.lit(0)).cast("long")
+    return rows.join(fetches, "snapshot_id", "inner").select(
+        "snapshot_id", "fetched_at", F.col("label").cast("int").alias("label"), "n_posts",
+        n.alias("n_predicted"), (n / F.col("n_posts")).alias("share"), "prior",
+        (n / F.col("n_posts") - F.col("prior")).alias("share_minus_prior"),
+    )
+
+
+def page_layout_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per list fetch: whether list rows were found, and how many rows, kept rows and adverts.
+
+    ``snapshot_id, fetched_at, status, has_rows, n_rows, n_kept, n_promoted,
+    reason``. A fetch whose page lost its list rows (login wall, error page
+    or changed layout) shows ``has_rows`` false and its reject reason.
+    """
+    parsed = parsed_list_pages(spark, data_dir)
+    per_fetch = parsed.groupBy("snapshot_id").agg(
+        F.first("status", ignorenulls=True).alias("status"),
+        F.count("row_pos").alias("n_rows"),
+        F.count(F.when(F.col("row_pos").isNotNull() & F.col("hot_score").isNotNull(), 1)).alias("n_kept"),
+        F.count(F.when(F.col("row_pos").isNotNull() & F.col("hot_score").isNull(), 1)).alias("n_promoted"),
+        F.max("reason").alias("reason"),
+    )
+    fetches = load_table(spark, data_dir, "list_pages").select("snapshot_id", "fetched_at").distinct()
+    return per_fetch.join(fetches, "snapshot_id", "inner").select(
+        "snapshot_id", "fetched_at", "status", (F.col("n_rows") > 0).alias("has_rows"),
+        "n_rows", "n_kept", "n_promoted", "reason",
+    )
