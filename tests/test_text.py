@@ -21,7 +21,7 @@ def one(spark, col_fn, value, schema="t string"):
         ("a @bob\nnext x", "a @bob\nnext x"),
         ("a @b\rc d", "a  d"),
         ("#话题#", "#话题#"),
-        ("a​b", "a b"),
+        ("a\u200bb", "a b"),
     ],
 )
 def test_clean_text(spark, raw, cleaned):
@@ -65,8 +65,8 @@ def test_negator_parameter(spark):
 
 
 def test_strip_unicode_keeps_zero_width(spark):
-    assert one(spark, T.strip_unicode, "　\t x y \n") == "x y"
-    assert one(spark, T.strip_unicode, "﻿a​") == "﻿a​"
+    assert one(spark, T.strip_unicode, "\u3000\t x y \n") == "x y"
+    assert one(spark, T.strip_unicode, "\ufeffa\u200b") == "\ufeffa\u200b"
 
 
 def test_split_sentences(spark):

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from topicpulse.functions.text import Preprocessing, vectorizer_terms
 from topicpulse.operators.text_jobs import explode_terms
-from topicpulse.session import DEFAULT_BROADCAST_ROWS, row_count_at_most
+from topicpulse.session import DEFAULT_BROADCAST_ROWS
 
 # A model with more class labels than this is not a sentiment model; refuse it.
 MAX_CLASSES = 10_000
@@ -67,12 +67,17 @@ class NaiveBayesModel:
         return spark.createDataFrame(self.class_rows, CLASS_SCHEMA)
 
     def save(self, path: str) -> None:
-        """Write classes, terms, stop words and preprocessing settings under ``path``."""
+        """Write classes, terms, weight vectors, stop words and preprocessing settings under ``path``.
+
+        The weight vectors are gathered from the term table as written, so the
+        term weights are computed once.
+        """
         spark = self.terms.sparkSession
         self.classes(spark).coalesce(1).write.mode("errorifexists").parquet(f"{path}/classes")
         self.terms.write.mode("errorifexists").parquet(f"{path}/terms")
+        stored = NaiveBayesModel(self.class_rows, spark.read.parquet(f"{path}/terms"), self.stopwords, self.prep)
+        stored.weight_vectors().write.mode("errorifexists").parquet(f"{path}/vectors")
         self.stopwords.write.mode("errorifexists").parquet(f"{path}/stopwords")
-        self.weight_vectors().write.mode("errorifexists").parquet(f"{path}/vectors")
         settings = [
             ("tokenizer", self.prep.tokenizer),
             ("negator", self.prep.negator),
@@ -85,10 +90,10 @@ class NaiveBayesModel:
     @staticmethod
     def load(spark: SparkSession, path: str) -> "NaiveBayesModel":
         """Read a model written by :meth:`save`."""
-        classes = spark.read.parquet(f"{path}/classes")
-        if not row_count_at_most(classes, MAX_CLASSES):
+        rows = spark.read.parquet(f"{path}/classes").limit(MAX_CLASSES + 1).collect()
+        if len(rows) > MAX_CLASSES:
             raise ValueError(f"model at {path} has more than {MAX_CLASSES} classes")
-        rows = sorted(classes.collect(), key=lambda r: r.label)
+        rows = sorted(rows, key=lambda r: r.label)
         settings = {r.key: r.value for r in spark.read.parquet(f"{path}/settings").collect()}
         return NaiveBayesModel(
             class_rows=[Row(**r.asDict()) for r in rows],
