@@ -1,6 +1,8 @@
 import json
 import math
 import os
+import random
+from decimal import ROUND_HALF_EVEN, Decimal
 from datetime import datetime, timedelta, timezone
 
 import pandas as pd
@@ -112,3 +114,14 @@ def test_score_label_ties(spark):
     df = spark.createDataFrame([(x,) for x in [0.125, 0.615, 0.285, 0.5, 1.0, 0.30395972952288486, 0.0]], "x double")
     got = [r.l for r in df.select(score_label(F.col("x")).alias("l")).collect()]
     assert got == ["0.12", "0.62", "0.28", "0.5", "1.0", "0.3", "0.0"]
+
+
+def test_score_label_matches_decimal_rounding(spark):
+    rng = random.Random(7)
+    values = [rng.random() for _ in range(3000)] + [k / 1000 for k in range(1001)] + [k / 200 + 1e-17 for k in range(200)]
+    values += [2.82879384806159e17 / 1e18, 0.30000000000000004, 1e-05, 0.009999999999999998]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, x double")
+    got = {r.i: r.l for r in df.select("i", score_label(F.col("x")).alias("l")).collect()}
+    for i, v in enumerate(values):
+        want = repr(float(Decimal(repr(v)).quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN)))
+        assert got[i] == want, (v, got[i], want)

@@ -6,6 +6,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def shortest_decimal(x: Column) -> Column:
+    """The shortest decimal that reads back as the same double, as ``decimal(38, 18)``.
+
+    A double is identified by its correctly rounded 17 significant digits;
+    when 15 or 16 digits already read back as the same double, the shortest
+    such decimal is that rounding (digits are padded with zeros, which does
+    not change the value). ``%.Ng`` rounds the exact binary value, so this
+    does not depend on how the JVM prints doubles.
+    """
+    def digits(n: int) -> Column:
+        return F.format_string(f"%.{n}g", x)
+
+    chosen = (
+        F.when(digits(15).try_cast("double") == x, digits(15))
+        .when(digits(16).try_cast("double") == x, digits(16))
+        .otherwise(digits(17))
+    )
+    return chosen.try_cast("decimal(38,18)")
+
+
 def score_label(score: Column, digits: int = 2) -> Column:
     """The score rounded to ``digits`` decimals as short text: ``0.5``, ``1.0``, ``0.62``.
 
@@ -13,5 +33,4 @@ def score_label(score: Column, digits: int = 2) -> Column:
     0.125 gives 0.12, 0.615 gives 0.62 and 0.285 gives 0.28. The result is
     written as the shortest text of the rounded double, without padding.
     """
-    exact = score.cast("string").try_cast("decimal(38,18)")
-    return F.bround(exact, digits).cast("double").cast("string")
+    return F.bround(shortest_decimal(score), digits).cast("double").cast("string")
