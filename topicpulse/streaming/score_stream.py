@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -57,15 +58,24 @@ def _start(df: DataFrame, root: str, handler: Callable[[DataFrame, int], None],
 
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame | None:
     """All batches written so far to ``<root>/<table>``, or None before the first batch."""
-    path = f"{root}/{table}"
     try:
-        return spark.read.parquet(path)
-    except Exception as exc:  # the folder does not exist before the first batch
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+        return spark.read.parquet(f"{root}/{table}")
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
 
 
+def _read_batch(spark: SparkSession, root: str, table: str, batch_id: int) -> DataFrame | None:
+    """One batch's folder of ``<root>/<table>``, or None when that batch wrote none."""
+    if batch_id < 0:
+        return None
+    try:
+        return spark.read.parquet(_batch_path(root, table, batch_id))
+    except AnalysisException:
+        return None
+
+
 def decoded_stream(records: DataFrame) -> DataFrame:
     """Records once each, with decoded fields and ``reason``. State holds the record keys."""
     return ev.decode_records(records.dropDuplicates(RECORD_KEY))
@@ -120,14 +130,13 @@ def _batch_clock(spark: SparkSession, root: str, batch: DataFrame, batch_id: int
         now = spark.range(1).select(F.current_timestamp().alias("as_of"))
     else:
         ends = batch.select((F.col("window_end") - F.make_interval(secs=F.lit(length))).alias("as_of"))
-        before = read_table(spark, root, "clock")
+        # Each batch stores the running maximum, so the previous batch's row is enough.
+        before = _read_batch(spark, root, "clock", batch_id - 1)
         if before is not None:
-            ends = ends.unionByName(before.where(F.col("batch_id") < batch_id).select("as_of"))
+            ends = ends.unionByName(before.select("as_of"))
         now = ends.agg(F.max("as_of").alias("as_of"))
     _write_batch(now, root, "clock", batch_id)
-    return read_table(spark, root, "clock").where(F.col("batch_id") == batch_id).select(
-        F.max("as_of")
-    ).scalar()
+    return spark.read.parquet(_batch_path(root, "clock", batch_id)).select(F.max("as_of")).scalar()
 
 
 def snapshot_body(rows: DataFrame, offset_hours: int = LOCAL_OFFSET_HOURS) -> DataFrame:
