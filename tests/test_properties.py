@@ -104,3 +104,25 @@ def test_scores_do_not_depend_on_partitioning(spark, data_root):
     assert one.keys() == many.keys()
     for k in one:
         assert math.isclose(one[k].score, many[k].score, rel_tol=1e-12) and one[k].prediction == many[k].prediction
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_root):
+    from topicpulse.plans import collection, score_stream, snapshots
+
+    d = os.path.join(data_root, "sf0.001")
+    shanghai = spark.newSession()
+    shanghai.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+
+    def rows(job, session, cols):
+        return sorted(tuple(r) for r in job(session, d).select(*cols).collect())
+
+    for job, cols in [
+        (collection.pages_to_score_events, ["snapshot_id", "rank", "post_pos", "time"]),
+        (score_stream.title_daily_sentiment, ["day", "title", "n_events"]),
+        (score_stream.encode_score_events, ["offset", "time"]),
+        (snapshots.parse_snapshot_files, ["file_id", "row_idx", "window_start", "window_end"]),
+    ]:
+        assert rows(job, spark, cols) == rows(job, shanghai, cols), job.__name__
+    utc = [(r.window_start.timestamp(), r.title) for r in score_stream.leaderboard(spark, d).collect()]
+    local = [(r.window_start.timestamp(), r.title) for r in score_stream.leaderboard(shanghai, d).collect()]
+    assert sorted(utc) == sorted(local)
