@@ -125,3 +125,43 @@ def test_score_label_matches_decimal_rounding(spark):
     for i, v in enumerate(values):
         want = repr(float(Decimal(repr(v)).quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN)))
         assert got[i] == want, (v, got[i], want)
+
+
+def random_payload(rng):
+    """A made-up payload: valid, truncated, with trailing text, repeated keys, or the wrong shape."""
+    obj = {}
+    if rng.random() < 0.8:
+        obj["title"] = rng.choice(["A", "好", None, 7, True, ""])
+    if rng.random() < 0.8:
+        obj["sentiment_score"] = rng.choice([0.25, "0.5", None, "n/a", True, 3, "1e-3", " 0.7 ", [0.1], {"a": 1}, -0.0])
+    text = json.dumps(obj)
+    r = rng.random()
+    if r < 0.1:
+        text += " x"
+    elif r < 0.15:
+        text = text[: rng.randrange(len(text))]
+    elif r < 0.2 and "title" in obj:
+        text = text.replace("{", '{"title": "first", ', 1)
+    elif r < 0.25:
+        text = json.dumps([obj])
+    elif r < 0.3:
+        text = "null"
+    if rng.random() < 0.7:
+        text = json.dumps(text)
+    return text.encode()
+
+
+def test_decode_matches_python_on_generated_payloads(spark):
+    rng = random.Random(11)
+    values = [random_payload(rng) for _ in range(2000)] + [None]
+    df = spark.createDataFrame(
+        [("t", 0, i, None, v) for i, v in enumerate(values)],
+        "topic string, partition int, offset long, timestamp timestamp, value binary",
+    )
+    got = {r.offset: r for r in ev.decode_records(df).collect()}
+    for i, v in enumerate(values):
+        reason, title, score = brute_decode(v)
+        r = got[i]
+        assert r.reason == reason, (v, r)
+        if reason is None:
+            assert (r.title, r.sentiment_score) == (title, score), (v, r)

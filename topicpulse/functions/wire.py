@@ -32,9 +32,23 @@ _DECIMAL_TEXT = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 _NUMERIC_KIND = r"^(DOUBLE|FLOAT|DECIMAL|BIGINT|INT|SMALLINT|TINYINT)"
 
 
+# One JSON value and nothing else around it but JSON white space. Spark's parser
+# stops after the first value and ignores the rest, so trailing text such as
+# '{"a": 1} x' is caught by this shape check.
+_ONE_JSON_VALUE = (
+    r'(?s)\A[ \t\n\r]*+(?:\{.*\}|\[.*\]|"(?:[^"\\]++|\\.)*+"'
+    r"|-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+|true|false|null)[ \t\n\r]*+\z"
+)
+
+
+def parse_one_json(text: Column) -> Column:
+    """``text`` parsed into a VARIANT when it is exactly one JSON value, else null."""
+    return F.when(text.rlike(_ONE_JSON_VALUE), F.try_parse_json(text))
+
+
 def outer_json(value: Column) -> Column:
     """The record value parsed once as JSON into a VARIANT (null when it is not JSON)."""
-    return F.try_parse_json(value.cast("string"))
+    return parse_one_json(value.cast("string"))
 
 
 def is_wrapped(value: Column) -> Column:
@@ -44,7 +58,33 @@ def is_wrapped(value: Column) -> Column:
 
 def inner_json(outer: Column, wrapped: Column) -> Column:
     """The payload object: the parsed value, or the parsed content of its top-level string."""
-    return F.when(wrapped, F.try_parse_json(F.try_variant_get(outer, "$", "string"))).otherwise(outer)
+    return F.when(wrapped, parse_one_json(F.try_variant_get(outer, "$", "string"))).otherwise(outer)
+
+
+def _score_number(kind: Column, text: Column, number: Column) -> Column:
+    return F.when(kind == "STRING", F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))).when(
+        kind.rlike(_NUMERIC_KIND), number
+    )
+
+
+def _fields_with_repeated_keys(text: Column) -> dict[str, Column]:
+    """Fields of an object text whose keys repeat: the last value of a key wins.
+
+    Spark's VARIANT parser rejects repeated keys; its row parser accepts
+    them and keeps the last value, so such objects are read with
+    ``from_json`` and ``json_object_keys`` instead.
+    """
+    keys = F.json_object_keys(text)
+    fields = F.from_json(text, "title STRING, sentiment_score STRING")
+    raw = fields["sentiment_score"]
+    has_score = F.array_contains(keys, "sentiment_score")
+    number = F.when(raw.rlike(_DECIMAL_TEXT), raw.try_cast("double"))
+    reason = F.when(keys.isNull(), F.lit("not_object")).when(has_score & number.isNull(), F.lit("bad_score"))
+    return {
+        "reason": reason,
+        "title": F.coalesce(fields["title"], F.lit("")),
+        "sentiment_score": F.when(has_score, number).otherwise(F.lit(DEFAULT_SCORE)),
+    }
 
 
 def payload_fields(value: Column, outer: Column, wrapped: Column, inner: Column) -> dict[str, Column]:
@@ -53,25 +93,38 @@ def payload_fields(value: Column, outer: Column, wrapped: Column, inner: Column)
     ``reason`` is null for a valid record, else the first of ``null_value``,
     ``not_json``, ``not_object`` and ``bad_score`` that applies. Fields are
     read with ``variant_get``, which navigates the parsed value instead of
-    parsing text again. A payload whose object repeats a key is not JSON.
+    parsing text again. An object with repeated keys, which the VARIANT
+    parser rejects, is read with the row parser (last value wins).
     """
     is_object = F.schema_of_variant(inner).startswith("OBJECT")
     raw_score = F.try_variant_get(inner, "$.sentiment_score", "variant")
     score_kind = F.schema_of_variant(raw_score)
-    score_text = F.try_variant_get(raw_score, "$", "string")
-    number = (
-        F.when(score_kind == "STRING", F.when(score_text.rlike(_DECIMAL_TEXT), score_text.try_cast("double")))
-        .when(score_kind.rlike(_NUMERIC_KIND), F.try_variant_get(raw_score, "$", "double"))
+    number = _score_number(
+        score_kind, F.try_variant_get(raw_score, "$", "string"), F.try_variant_get(raw_score, "$", "double")
     )
+    text = value.cast("string")
+    inner_text = F.try_variant_get(outer, "$", "string")
+    repeated = (
+        F.when(outer.isNull() & ~wrapped & F.get_json_object(text, "$").isNotNull(), text)
+        .when(wrapped & outer.isNotNull() & inner.isNull() & F.get_json_object(inner_text, "$").isNotNull()
+              & inner_text.rlike(_ONE_JSON_VALUE), inner_text)
+    )
+    fallback = _fields_with_repeated_keys(repeated)
+    use_fallback = repeated.isNotNull() & text.rlike(_ONE_JSON_VALUE)
     reason = (
         F.when(value.isNull(), F.lit("null_value"))
+        .when(use_fallback, fallback["reason"])
         .when(outer.isNull(), F.lit("not_json"))
         .when(wrapped & inner.isNull(), F.lit("not_json"))
         .when(~is_object, F.lit("not_object"))
         .when(raw_score.isNotNull() & number.isNull(), F.lit("bad_score"))
     )
-    title = F.coalesce(F.try_variant_get(inner, "$.title", "string"), F.lit(""))
-    score = F.when(raw_score.isNull(), F.lit(DEFAULT_SCORE)).otherwise(number)
+    title = F.when(use_fallback, fallback["title"]).otherwise(
+        F.coalesce(F.try_variant_get(inner, "$.title", "string"), F.lit(""))
+    )
+    score = F.when(use_fallback, fallback["sentiment_score"]).otherwise(
+        F.when(raw_score.isNull(), F.lit(DEFAULT_SCORE)).otherwise(number)
+    )
     return {"reason": reason, "title": title, "sentiment_score": score}
 
 
