@@ -1,6 +1,7 @@
 """The text pipeline and the model against a plain-Python implementation on every corpus line."""
 
 import math
+import random
 import os
 import re
 from collections import Counter, defaultdict
@@ -109,3 +110,13 @@ def test_model_scores(spark, corpus):
         assert got[k][1] == pred, k
     vocab_rows = tr.fit_vocabulary(spark, d).count()
     assert vocab_rows == len(vocab)
+
+
+def test_generated_lines_parse_like_python(spark, table_dir):
+    rng = random.Random(9)
+    pieces = ["7", ",", "1", "-3", "+2", " ", "　", "x", "1.0", "99999999999", "", "好", "\t"]
+    lines = ["".join(rng.choice(pieces) for _ in range(rng.randrange(0, 7))) for _ in range(500)]
+    d = table_dir(corpus_lines=([(i, "train", s) for i, s in enumerate(lines)], "line_id long, split string, line string"))
+    got = {r.line_id: (r.label, r.text) for r in tr.parse_labeled_corpus(spark, d).collect()}
+    want = {i: parse(s) for i, s in enumerate(lines) if parse(s) is not None}
+    assert got == want

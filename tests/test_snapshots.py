@@ -2,6 +2,7 @@ import csv
 import io
 import math
 import os
+import random
 import re
 from datetime import datetime
 
@@ -90,3 +91,35 @@ def test_latest_snapshot_skips_cut_files(spark, data_root):
     got = sp.latest_snapshot_leaderboard(spark, d).orderBy("rank").collect()
     assert [r.title for r in got] == [r[3] for r in expected]
     assert all(math.isclose(a.avg_score, b[4]) for a, b in zip(got, expected))
+
+
+def random_body(rng):
+    """A made-up snapshot body: quoted titles with commas, quotes and line breaks; sometimes cut short."""
+    lines = [HEADER]
+    for i in range(rng.randrange(0, 6)):
+        title = "".join(rng.choice(['a', '好', ',', '"', '\n', ' ', 'None']) for _ in range(rng.randrange(0, 5)))
+        field = '"' + title.replace('"', '""') + '"' if any(c in title for c in ',"\n') else title
+        second = rng.choice(["", ", 5", ", 5, 120"])
+        window = f'"Row(start=datetime.datetime(2026, 3, 9, 22, 8{second}), end=datetime.datetime(2026, 3, 9, 22, 9))"'
+        lines.append(f"{i},{window},{field},{rng.choice(['0.5', '1.0', '0.125', '1e-05', 'x'])}")
+    body = "\n".join(lines) + "\n"
+    return body[: rng.randrange(len(body))] if rng.random() < 0.3 else body
+
+
+def test_generated_bodies_match_python(spark, table_dir):
+    rng = random.Random(5)
+    bodies = [random_body(rng) for _ in range(300)]
+    t = datetime(2026, 3, 9, 14, 0, 0)
+    d = table_dir(snapshot_files=([(i, t, b) for i, b in enumerate(bodies)], "file_id long, written_at timestamp, body string"))
+    got = {(r.file_id, r.row_idx): (r.window_start, r.window_end, r.title, r.avg_score)
+           for r in sp.parse_snapshot_files(spark, d).collect()}
+    rejected = {r.file_id for r in sp.snapshot_rejects(spark, d).collect()}
+    want, want_rejected = {}, set()
+    for i, b in enumerate(bodies):
+        rows = brute_parse(b)
+        if rows is None:
+            want_rejected.add(i)
+        for r in rows or []:
+            want[(i, r[0])] = r[1:]
+    assert rejected == want_rejected
+    assert got == want
