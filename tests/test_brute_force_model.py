@@ -1,8 +1,8 @@
 """The text pipeline and the model against a plain-Python implementation on every corpus line."""
 
 import math
-import random
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
