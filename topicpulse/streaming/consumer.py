@@ -41,8 +41,10 @@ def main(argv: list[str] | None = None) -> None:
         return kafka_stream(spark, args.bootstrap_servers, sub)
 
     trigger = {"processingTime": args.interval}
-    ingest = ss.start_ingest(records(), f"{args.root}/ingest", trigger)
-    windows = ss.start_live_windows(records(), f"{args.root}/windows", trigger, clock="wall")
+    # Kafka delivers each offset once under the checkpoint; landed files may hold copies.
+    dedupe = bool(args.landed)
+    ingest = ss.start_ingest(records(), f"{args.root}/ingest", trigger, dedupe=dedupe)
+    windows = ss.start_live_windows(records(), f"{args.root}/windows", trigger, clock="wall", dedupe=dedupe)
     try:
         spark.streams.awaitAnyTermination()
     finally:

@@ -76,12 +76,21 @@ def _read_batch(spark: SparkSession, root: str, table: str, batch_id: int) -> Da
         return None
 
 
-def decoded_stream(records: DataFrame) -> DataFrame:
-    """Records once each, with decoded fields and ``reason``. State holds the record keys."""
-    return ev.decode_records(records.dropDuplicates(RECORD_KEY))
+def decoded_stream(records: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Records once each, with decoded fields and ``reason``.
+
+    With ``dedupe`` copies landed more than once are dropped by record key;
+    the state then holds every key seen. A Kafka source with checkpointed
+    offsets delivers each offset once, so live consumers pass ``dedupe=False``
+    and keep no such state.
+    """
+    if dedupe:
+        records = records.dropDuplicates(RECORD_KEY)
+    return ev.decode_records(records)
 
 
-def start_ingest(records: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
+def start_ingest(records: DataFrame, root: str, trigger: dict | None = None,
+                 dedupe: bool = True) -> StreamingQuery:
     """Land decoded events in ``<root>/events`` and undecodable records in ``<root>/rejects``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -90,13 +99,13 @@ def start_ingest(records: DataFrame, root: str, trigger: dict | None = None) ->
         _write_batch(ev.rejected_records(batch), root, "rejects", batch_id)
         batch.unpersist()
 
-    return _start(decoded_stream(records), root, handle, "append", trigger)
+    return _start(decoded_stream(records, dedupe), root, handle, "append", trigger)
 
 
 def window_updates(records: DataFrame, length: int = win.DEFAULT_LENGTH_SECONDS,
-                   slide: int = win.DEFAULT_SLIDE_SECONDS) -> DataFrame:
+                   slide: int = win.DEFAULT_SLIDE_SECONDS, dedupe: bool = True) -> DataFrame:
     """Sliding-window means of valid events; in update mode each batch emits the changed windows."""
-    return win.sliding_mean(ev.valid_events(decoded_stream(records)), length, slide)
+    return win.sliding_mean(ev.valid_events(decoded_stream(records, dedupe)), length, slide)
 
 
 def live_window_table(spark: SparkSession, root: str, where: Column | None = None) -> DataFrame | None:
@@ -179,7 +188,7 @@ def snapshot_body(rows: DataFrame, offset_hours: int = LOCAL_OFFSET_HOURS) -> Da
 def start_live_windows(
     records: DataFrame, root: str, trigger: dict | None = None, clock: str = "wall",
     length: int = win.DEFAULT_LENGTH_SECONDS, slide: int = win.DEFAULT_SLIDE_SECONDS,
-    snapshots: bool = True,
+    snapshots: bool = True, dedupe: bool = True,
 ) -> StreamingQuery:
     """Keep the live window table and, per batch, the latest closed window and its CSV snapshot.
 
@@ -211,7 +220,7 @@ def start_live_windows(
             body.unpersist()
         latest.unpersist()
 
-    updates = window_updates(records, length, slide)
+    updates = window_updates(records, length, slide, dedupe)
     return _start(updates, root, handle, "update", trigger)
 
 
