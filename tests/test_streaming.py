@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from topicpulse.plans import collection
 from topicpulse.plans import score_stream as batch
 from topicpulse.sources import snapshots as snap
-from topicpulse.streaming import jobs
+from topicpulse.streaming import consumer, jobs
 from topicpulse.streaming import score_stream as ss
 
 RECORD_TYPES = pa.schema([
@@ -133,3 +133,20 @@ def test_stream_pages_publish_once_across_restart(spark, data_root, tmp_path):
     got = {tuple(r[:3]) + (round(r[3], 9),) for r in final.select(*key, "sentiment_score").collect()}
     want = {tuple(r[:3]) + (round(r[3], 9),) for r in expected.select(*key, "sentiment_score").collect()}
     assert got == want
+
+
+def test_consumer_command_replays_landed_files(spark, data_root, tmp_path):
+    folder = str(tmp_path / "tables")
+    raw = pd.read_parquet(os.path.join(data_root, "sf0.001", "wire_records.parquet"))
+    write_parts(raw, folder, 2)
+    root = str(tmp_path / "live")
+    landed = os.path.join(folder, "wire_records.parquet")
+    consumer.main(["unused:9092", "subscribe", "topic_sentiment", "--root", root, "--landed", landed,
+                   "--available-now"], spark)
+    events = ss.read_table(spark, f"{root}/ingest", "events")
+    assert events.count() == batch.decode_score_events(spark, os.path.join(data_root, "sf0.001")).count()
+    assert ss.read_table(spark, f"{root}/ingest", "rejects").count() > 0
+    assert as_set(ss.live_window_table(spark, f"{root}/windows")) == as_set(
+        batch.sliding_topic_mean(spark, os.path.join(data_root, "sf0.001"))
+    )
+    assert ss.read_table(spark, f"{root}/windows", "snapshots").count() >= 1

@@ -27,12 +27,14 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--root", required=True, help="shared folder for checkpoints and tables")
     parser.add_argument("--landed", help="read records landed as Parquet under this path instead of Kafka")
     parser.add_argument("--interval", default="10 seconds", help="micro-batch and snapshot interval")
+    parser.add_argument("--available-now", action="store_true",
+                        help="process what is available, then stop (for replays of landed files)")
     return parser
 
 
-def main(argv: list[str] | None = None) -> None:
+def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> None:
     args = build_parser().parse_args(argv)
-    spark = SparkSession.builder.appName("topicpulse-consumer").getOrCreate()
+    spark = spark or SparkSession.builder.appName("topicpulse-consumer").getOrCreate()
     sub = Subscription(args.subscribe_type, args.topics)
 
     def records():
@@ -40,13 +42,17 @@ def main(argv: list[str] | None = None) -> None:
             return landed_stream(spark, args.landed, sub)
         return kafka_stream(spark, args.bootstrap_servers, sub)
 
-    trigger = {"processingTime": args.interval}
+    trigger = {"availableNow": True} if args.available_now else {"processingTime": args.interval}
     # Kafka delivers each offset once under the checkpoint; landed files may hold copies.
     dedupe = bool(args.landed)
     ingest = ss.start_ingest(records(), f"{args.root}/ingest", trigger, dedupe=dedupe)
     windows = ss.start_live_windows(records(), f"{args.root}/windows", trigger, clock="wall", dedupe=dedupe)
     try:
-        spark.streams.awaitAnyTermination()
+        if args.available_now:
+            ingest.awaitTermination()
+            windows.awaitTermination()
+        else:
+            spark.streams.awaitAnyTermination()
     finally:
         for query in (ingest, windows):
             if query.isActive:
