@@ -9,6 +9,7 @@ checkpoint: records already processed are not counted again.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -129,8 +130,8 @@ def stream_pages_to_events(spark: SparkSession, data_dir: str, root: str | None
     root = root or new_work_dir(spark, "stream_pages")
     model = trained_model(spark, data_dir)
     ranked = rank_kept_topics(spark, data_dir).select("snapshot_id", "rank", "row_pos", "title")
-    ranked_path = f"{root}/kept_topics"
-    ranked.write.mode("overwrite").parquet(ranked_path)
+    ranked_path = f"{root}/kept_topics/{uuid.uuid4().hex}"
+    ranked.write.mode("errorifexists").parquet(ranked_path)
     reader = spark.readStream.schema(SEARCH_PAGE_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
