@@ -93,3 +93,8 @@ def test_topic_jobs(spark, page_tables):
     assert rejects == {("list", 2): "missing", ("search", 13): "no_container"}
     urls = {r.title: r.search_url for r in co.trending_topics(spark, d).collect()}
     assert urls["P"] == "https://search.example/posts?q=%23P%23&Refer=top"
+
+
+def test_self_closing_slash_does_not_close_div():
+    html = SEARCH_PAGE.replace('<div class="m-con-l">', '<div class="m-con-l"><div class="x"/>')
+    assert feed_posts(html) == (None, [(" #A# x & y ", None), ("short", "longtext")])

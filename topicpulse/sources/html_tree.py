@@ -117,9 +117,8 @@ class _Builder(HTMLParser):
             self.stack.append(el)
 
     def handle_startendtag(self, tag, attrs):
+        # As in browsers, a trailing slash does not close a non-void element.
         self.handle_starttag(tag, attrs)
-        if tag not in VOID and self.stack[-1].tag == tag:
-            self.stack.pop()
 
     def handle_endtag(self, tag):
         for i in range(len(self.stack) - 1, 0, -1):
