@@ -165,3 +165,13 @@ def test_decode_matches_python_on_generated_payloads(spark):
         assert r.reason == reason, (v, r)
         if reason is None:
             assert (r.title, r.sentiment_score) == (title, score), (v, r)
+
+
+def test_latest_window_at_a_given_time_equals_full_history(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    as_of = datetime(2026, 3, 8, 10, 0, 7, tzinfo=timezone.utc)
+    got = {(r.title, r.n_events, round(r.avg_score, 12)) for r in ss.latest_closed_window(spark, d, as_of).collect()}
+    end = datetime(2026, 3, 8, 10, 0, 0)
+    full = ss.sliding_topic_mean(spark, d).where(F.col("window_end") == F.lit(end.replace(tzinfo=timezone.utc)))
+    want = {(r.title, r.n_events, round(r.avg_score, 12)) for r in full.collect()}
+    assert got == want
