@@ -37,7 +37,7 @@ _TYPED = (
 
 def _records(body: Column) -> Column:
     """The record lines after the header, each with its line feed."""
-    rest = F.substring(body, len(HEADER) + 2, 1 << 30)
+    rest = F.substr(body, F.lit(len(HEADER) + 2))
     return F.regexp_extract_all(rest, F.lit(_RECORD), 0)
 
 
