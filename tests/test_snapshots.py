@@ -123,3 +123,14 @@ def test_generated_bodies_match_python(spark, table_dir):
             want[(i, r[0])] = r[1:]
     assert rejected == want_rejected
     assert got == want
+
+
+def test_long_snapshot_body(spark, table_dir):
+    # A made-up snapshot of one window with many titles, some quoted.
+    w = '"Row(start=datetime.datetime(2026, 3, 9, 22, 8, 50), end=datetime.datetime(2026, 3, 9, 22, 9, 20))"'
+    lines = [f'{i},{w},"t,{i}",0.{i % 97:02d}' if i % 3 == 0 else f"{i},{w},t{i},0.5" for i in range(20000)]
+    body = HEADER + "\n" + "\n".join(lines) + "\n"
+    t = datetime(2026, 3, 9, 14, 0, 0)
+    d = table_dir(snapshot_files=([(1, t, body), (2, t, body[:-1])], "file_id long, written_at timestamp, body string"))
+    assert sp.parse_snapshot_files(spark, d).count() == 20000
+    assert {r.file_id for r in sp.snapshot_rejects(spark, d).collect()} == {2}

@@ -24,7 +24,6 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _PLAIN = r'[^",\r\n]*+'
 _FIELD = rf"(?:{_QUOTED}|{_PLAIN})"
 _RECORD = rf"{_FIELD},{_FIELD},{_FIELD},{_FIELD}\n"
-_BODY = r"\A,window,title,avg\(sentiment_score\)\n" + rf"(?:{_RECORD})*+\z"
 
 _DT_ARGS = r"[0-9]+, [0-9]+, [0-9]+, [0-9]+, [0-9]+(?:, [0-9]+(?:, [0-9]+)?)?"
 _NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
@@ -35,15 +34,29 @@ _TYPED = (
 )
 
 
+def _rest(body: Column) -> Column:
+    return F.substr(body, F.lit(len(HEADER) + 2))
+
+
 def _records(body: Column) -> Column:
     """The record lines after the header, each with its line feed."""
-    rest = F.substr(body, F.lit(len(HEADER) + 2))
-    return F.regexp_extract_all(rest, F.lit(_RECORD), 0)
+    return F.regexp_extract_all(_rest(body), F.lit(_RECORD), 0)
 
 
 def is_complete(body: Column) -> Column:
-    """True when the body is a whole snapshot file: header, typed records, final line feed."""
-    return body.rlike(_BODY) & F.forall(_records(body), lambda r: r.rlike(_TYPED))
+    """True when the body is a whole snapshot file: header, typed records, final line feed.
+
+    The records found after the header must tile the rest of the body
+    exactly, so nothing is skipped or left over, and each must be a typed
+    record. Every pattern is applied to one record at a time, which keeps
+    the regex engine's work per match bounded however long the file is.
+    """
+    records = _records(body)
+    return (
+        body.startswith(HEADER + "\n")
+        & (F.array_join(records, "") == _rest(body))
+        & F.forall(records, lambda r: r.rlike(_TYPED))
+    )
 
 
 def _naive_time(args: Column) -> Column:
