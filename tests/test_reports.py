@@ -5,6 +5,7 @@ import os
 from collections import Counter
 
 import pandas as pd
+import regex
 
 from topicpulse.plans import collection, quality, score_stream, snapshots, training
 
@@ -96,3 +97,20 @@ def test_page_layout_changes(spark, data_root):
         assert r.n_rows == len(mine) and r.has_rows == (len(mine) > 0)
         assert r.n_kept == mine.hot_score.notna().sum()
         assert r.reason == rejects.get(sid)
+
+
+def test_post_language_mix_matches_python(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    texts = collection.post_texts(spark, d).toPandas()
+    got = {r.snapshot_id: r for r in collection.post_language_mix(spark, d).collect()}
+    for sid, group in texts.groupby("snapshot_id"):
+        joined = "".join(group.text)
+        n = len(joined)
+        han = len(regex.findall(r"\p{Han}", joined))
+        latin = len(regex.findall(r"\p{Latin}", joined))
+        digit = len(regex.findall(r"\p{Nd}", joined))
+        r = got[sid]
+        assert r.n_posts == len(group) and r.n_chars == n
+        assert math.isclose(r.han_share, han / n) and math.isclose(r.latin_share, latin / n)
+        assert math.isclose(r.digit_share, digit / n)
+        assert math.isclose(r.other_share, (n - han - latin - digit) / n, abs_tol=1e-12)

@@ -324,3 +324,41 @@ def page_layout_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         "snapshot_id", "fetched_at", "status", (F.col("n_rows") > 0).alias("has_rows"),
         "n_rows", "n_kept", "n_promoted", "reason",
     )
+
+
+def post_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per list fetch: how much of its posts' text is Han, Latin letters, digits or other characters.
+
+    ``snapshot_id, n_posts, n_chars, han_share, latin_share, digit_share,
+    other_share`` over every post of the fetch's passing search pages. It
+    shows what the tokenizer is fed: Han text becomes one token per
+    character, other letters and digits become word runs. Counts are
+    summed per fetch with partial aggregation.
+    """
+    texts = post_texts(spark, data_dir)
+
+    def count(pattern: str):
+        return F.length(F.regexp_replace("text", pattern, ""))
+
+    per_post = texts.select(
+        "snapshot_id",
+        F.length("text").alias("n"),
+        count(r"\P{IsHan}").alias("han"),
+        count(r"\P{IsLatin}").alias("latin"),
+        count(r"\P{Nd}").alias("digit"),
+    )
+    sums = per_post.groupBy("snapshot_id").agg(
+        F.count(F.lit(1)).alias("n_posts"), F.sum("n").alias("n_chars"),
+        F.sum("han").alias("han"), F.sum("latin").alias("latin"), F.sum("digit").alias("digit"),
+    )
+    total = F.col("n_chars")
+
+    def share(col):
+        return F.when(total > 0, col / total)
+
+    return sums.select(
+        "snapshot_id", "n_posts", F.col("n_chars").cast("long").alias("n_chars"),
+        share(F.col("han")).alias("han_share"), share(F.col("latin")).alias("latin_share"),
+        share(F.col("digit")).alias("digit_share"),
+        share(total - F.col("han") - F.col("latin") - F.col("digit")).alias("other_share"),
+    )
