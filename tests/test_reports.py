@@ -114,3 +114,18 @@ def test_post_language_mix_matches_python(spark, data_root):
         assert math.isclose(r.han_share, han / n) and math.isclose(r.latin_share, latin / n)
         assert math.isclose(r.digit_share, digit / n)
         assert math.isclose(r.other_share, (n - han - latin - digit) / n, abs_tol=1e-12)
+
+
+def test_topic_lifetime_matches_pandas(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    ranked = collection.rank_kept_topics(spark, d).toPandas()
+    fetches = pd.read_parquet(os.path.join(d, "list_pages.parquet"))[["snapshot_id", "fetched_at"]].drop_duplicates()
+    per = ranked.merge(fetches, on="snapshot_id").groupby(["title", "snapshot_id", "fetched_at"])["rank"].min().reset_index()
+    want = per.groupby("title").agg(first=("fetched_at", "min"), last=("fetched_at", "max"),
+                                    n=("snapshot_id", "count"), best=("rank", "min"))
+    got = {r.title: r for r in collection.topic_lifetime(spark, d).collect()}
+    assert set(got) == set(want.index)
+    for title, w in want.iterrows():
+        r = got[title]
+        assert (r.n_fetches, r.best_rank) == (w.n, w.best)
+        assert pd.Timestamp(r.first_seen) == pd.Timestamp(w["first"]).tz_localize(None)

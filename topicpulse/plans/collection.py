@@ -362,3 +362,23 @@ def post_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         share(F.col("digit")).alias("digit_share"),
         share(total - F.col("han") - F.col("latin") - F.col("digit")).alias("other_share"),
     )
+
+
+def topic_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per title: when it first and last trended as a kept topic, in how many list fetches, and its best rank.
+
+    ``title, first_seen, last_seen, n_fetches, best_rank, median_rank``.
+    A title kept twice in one fetch counts that fetch once. One grouped
+    aggregate with map-side combining, so a title on every fetch is no
+    burden on one task.
+    """
+    ranked = rank_kept_topics(spark, data_dir)
+    fetches = load_table(spark, data_dir, "list_pages").select("snapshot_id", "fetched_at").distinct()
+    per_fetch = ranked.join(fetches, "snapshot_id", "inner").groupBy("title", "snapshot_id", "fetched_at").agg(
+        F.min("rank").alias("rank")
+    )
+    return per_fetch.groupBy("title").agg(
+        F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"),
+        F.count(F.lit(1)).alias("n_fetches"), F.min("rank").alias("best_rank"),
+        F.percentile_approx("rank", 0.5, 10_000).alias("median_rank"),
+    )
