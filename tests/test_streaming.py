@@ -150,3 +150,15 @@ def test_consumer_command_replays_landed_files(spark, data_root, tmp_path):
         batch.sliding_topic_mean(spark, os.path.join(data_root, "sf0.001"))
     )
     assert ss.read_table(spark, f"{root}/windows", "snapshots").count() >= 1
+
+
+def test_compacted_window_table_equals_batch(spark, data_root, tmp_path):
+    raw = pd.read_parquet(os.path.join(data_root, "sf0.001", "wire_records.parquet"))
+    folder = str(tmp_path / "tables")
+    root = str(tmp_path / "job")
+    write_parts(raw, folder, 5)
+    table = jobs.stream_sliding_topic_mean(spark, folder, root=root, max_files=1, compact_every=2)
+    expected = as_set(batch.sliding_topic_mean(spark, os.path.join(data_root, "sf0.001")))
+    assert as_set(table) == expected
+    bases = spark.read.text(f"{root}/window_base/*/*/complete").count()
+    assert bases == 2

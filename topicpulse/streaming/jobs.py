@@ -58,19 +58,20 @@ def ingest_score_stream(spark: SparkSession, data_dir: str, root: str | None = N
     return _or_empty(events, spark, schema).select(*ev.EVENT_COLUMNS)
 
 
-def _live(spark, data_dir, root, sub, max_files, snapshots, clock="arrival"):
+def _live(spark, data_dir, root, sub, max_files, snapshots, clock="arrival", compact_every=100):
     _run(ss.start_live_windows(_records(spark, data_dir, sub, max_files), root, clock=clock,
-                               snapshots=snapshots))
+                               snapshots=snapshots, compact_every=compact_every))
 
 
 WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, title string, avg_score double, n_events bigint"
 
 
 def stream_sliding_topic_mean(spark: SparkSession, data_dir: str, root: str | None = None,
-                              sub: Subscription | None = None, max_files: int | None = None) -> DataFrame:
+                              sub: Subscription | None = None, max_files: int | None = None,
+                              compact_every: int = 100) -> DataFrame:
     """The live window table after the whole stream: every (window, title) mean, nothing evicted."""
     root = root or new_work_dir(spark, "live_windows")
-    _live(spark, data_dir, root, sub, max_files, snapshots=False)
+    _live(spark, data_dir, root, sub, max_files, snapshots=False, compact_every=compact_every)
     return _or_empty(ss.live_window_table(spark, root), spark, WINDOW_SCHEMA)
 
 

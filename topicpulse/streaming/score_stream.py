@@ -22,6 +22,7 @@ Folders under a job's ``root``:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -108,21 +109,55 @@ def window_updates(records: DataFrame, length: int = win.DEFAULT_LENGTH_SECONDS,
     return win.sliding_mean(ev.valid_events(decoded_stream(records, dedupe)), length, slide)
 
 
-def live_window_table(spark: SparkSession, root: str, where: Column | None = None) -> DataFrame | None:
+def _complete_base(spark: SparkSession, root: str) -> tuple[int, str] | None:
+    """(upto, folder) of the newest completely written compacted base, or None."""
+    try:
+        marks = spark.read.text(f"{root}/window_base/*/*/complete").select(F.input_file_name().alias("f"))
+        folders = {r.f.rsplit("/complete/", 1)[0] for r in marks.collect()}
+    except AnalysisException:
+        return None
+    found = sorted((int(f.split("/upto=")[1].split("/")[0]), f) for f in folders)
+    return found[-1] if found else None
+
+
+def live_window_table(spark: SparkSession, root: str, where: Column | None = None,
+                      upto: int | None = None) -> DataFrame | None:
     """The current mean of every (window, title): the row from the latest batch that updated it.
 
-    ``where`` filters the stored changes before they are merged, so a
-    caller that needs one window reads only that window's rows.
+    Reads the newest compacted base (if any) and only the change folders
+    of later batches; ``where`` filters rows before they are merged, so a
+    caller that needs one window reads only that window's rows. ``upto``
+    limits the merge to batches up to that id.
     """
     changes = read_table(spark, root, "window_changes")
     if changes is None:
         return None
+    base = _complete_base(spark, root)
+    if base is not None and (upto is None or base[0] <= upto):
+        changes = changes.where(F.col("batch_id") > base[0]).unionByName(
+            spark.read.parquet(base[1]).withColumn("batch_id", F.lit(base[0]))
+        )
+    if upto is not None:
+        changes = changes.where(F.col("batch_id") <= upto)
     if where is not None:
         changes = changes.where(where)
     latest = F.max_by(F.struct(*win.WINDOW_COLUMNS), F.col("batch_id"))
     return changes.groupBy(*WINDOW_KEY).agg(latest.alias("w")).select("w.*")
 
 
+def compact_window_changes(spark: SparkSession, root: str, upto: int) -> str:
+    """Write the merged window table of batches up to ``upto`` as a new base, then its marker.
+
+    Later reads merge this base with the changes of later batches only.
+    Nothing is deleted: a base written by a failed attempt has no marker
+    and is never read.
+    """
+    folder = f"{root}/window_base/upto={upto}/{uuid.uuid4().hex}"
+    live_window_table(spark, root, upto=upto).write.mode("errorifexists").parquet(folder)
+    spark.createDataFrame([("complete",)], "value string").coalesce(1).write.text(f"{folder}/complete")
+    return folder
+
+
 CLOCKS = ("wall", "arrival")
 
 
@@ -188,7 +223,7 @@ def snapshot_body(rows: DataFrame, offset_hours: int = LOCAL_OFFSET_HOURS) -> Da
 def start_live_windows(
     records: DataFrame, root: str, trigger: dict | None = None, clock: str = "wall",
     length: int = win.DEFAULT_LENGTH_SECONDS, slide: int = win.DEFAULT_SLIDE_SECONDS,
-    snapshots: bool = True, dedupe: bool = True,
+    snapshots: bool = True, dedupe: bool = True, compact_every: int = 100,
 ) -> StreamingQuery:
     """Keep the live window table and, per batch, the latest closed window and its CSV snapshot.
 
@@ -197,7 +232,8 @@ def start_live_windows(
     each batch the latest closed window (against the batch clock: ``wall``
     time, or ``arrival``, the newest window end seen) is written to
     ``latest`` and, with ``snapshots``, as a CSV file plus a row of the
-    ``snapshots`` table.
+    ``snapshots`` table. Every ``compact_every`` batches the table is
+    compacted into a new base, so reads do not grow with the run's length.
     """
     spark = records.sparkSession
     if clock not in CLOCKS:
@@ -205,6 +241,8 @@ def start_live_windows(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, root, "window_changes", batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact_window_changes(spark, root, batch_id)
         as_of = _batch_clock(spark, root, batch, batch_id, clock, length)
         end = win.closed_boundary(as_of, slide)
         table = live_window_table(spark, root, F.col("window_end") == end)
