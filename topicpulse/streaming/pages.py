@@ -60,8 +60,11 @@ def start_publishing(
         decided = candidates.groupBy("snapshot_id", "rank", "row_pos", "title").agg(
             first_fetch["page_id"].alias("page_id"), first_fetch["fetched_at"].alias("fetched_at")
         )
-        _write_batch(decided, root, "decided", batch_id)
+        # Partitioned by list fetch: later batches join on it, so only the
+        # fetches a batch touches are read back (dynamic partition pruning).
+        _write_batch(decided, root, "decided", batch_id, partition_by=["snapshot_id"])
         decided = read_table(spark, root, "decided").where(F.col("batch_id") == batch_id).drop("batch_id")
+        decided = decided.select("snapshot_id", "rank", "row_pos", "title", "page_id", "fetched_at")
         texts = tp.post_texts(pg.posts_from_parsed(parsed)).select("page_id", "post_pos", "text")
         pairs = decided.join(texts, "page_id", "inner")
         _write_batch(score_events(model, pairs), root, "published", batch_id)

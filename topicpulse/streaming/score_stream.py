@@ -43,8 +43,12 @@ def _batch_path(root: str, table: str, batch_id: int) -> str:
     return f"{root}/{table}/batch_id={batch_id}"
 
 
-def _write_batch(df: DataFrame, root: str, table: str, batch_id: int, fmt: str = "parquet") -> None:
-    df.write.mode("overwrite").format(fmt).save(_batch_path(root, table, batch_id))
+def _write_batch(df: DataFrame, root: str, table: str, batch_id: int, fmt: str = "parquet",
+                 partition_by: list[str] | None = None) -> None:
+    writer = df.write.mode("overwrite").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(_batch_path(root, table, batch_id))
 
 
 def _start(df: DataFrame, root: str, handler: Callable[[DataFrame, int], None], output_mode: str,
