@@ -306,7 +306,8 @@ def prepared_corpus(spark: SparkSession, data_dir: str, prep: Preprocessing | No
     return materialize(prepared, "corpus_prepared")
 
 
-def _split_words(spark, data_dir, split, prep, prepared=None):
+def _split_words(spark: SparkSession, data_dir: str, split: str, prep: Preprocessing | None,
+                 prepared: DataFrame | None = None) -> DataFrame:
     prepared = prepared if prepared is not None else prepared_corpus(spark, data_dir, prep)
     return prepared.where(F.col("reason").isNull() & (F.col("split") == split)).select(
         "line_id", "split", "label", "words"

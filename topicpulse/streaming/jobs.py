@@ -14,6 +14,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from topicpulse.operators import events as ev
 from topicpulse.operators import windows as win
@@ -40,7 +41,7 @@ def _records(spark: SparkSession, data_dir: str, sub: Subscription | None,
     return landed_stream(spark, table_files(data_dir, "wire_records"), sub, max_files)
 
 
-def _run(query) -> None:
+def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
 
 
@@ -58,7 +59,8 @@ def ingest_score_stream(spark: SparkSession, data_dir: str, root: str | None = N
     return _or_empty(events, spark, schema).select(*ev.EVENT_COLUMNS)
 
 
-def _live(spark, data_dir, root, sub, max_files, snapshots, clock="arrival", compact_every=100):
+def _live(spark: SparkSession, data_dir: str, root: str, sub: Subscription | None, max_files: int | None,
+          snapshots: bool, clock: str = "arrival", compact_every: int = 100) -> None:
     _run(ss.start_live_windows(_records(spark, data_dir, sub, max_files), root, clock=clock,
                                snapshots=snapshots, compact_every=compact_every))
 
