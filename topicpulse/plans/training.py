@@ -231,6 +231,20 @@ SAVE_LOAD_MODEL_SQL = (
 )
 
 
+# The 20 terms whose log weight most exceeds their best weight in any other class, per class.
+CLASS_TOP_TERMS_SQL = r"""
+WITH w AS (""" + NB_TERM_WEIGHTS_SQL + r"""),
+m AS (
+  SELECT a.label, a.term, a.n, a.log_prob,
+         a.log_prob - coalesce((SELECT max(b.log_prob) FROM w b WHERE b.term = a.term AND b.label <> a.label),
+                               a.log_prob) AS margin
+  FROM w a
+)
+SELECT label, rank, term, n, log_prob, margin FROM (
+  SELECT *, row_number() OVER (PARTITION BY label ORDER BY margin DESC, term) AS rank FROM m
+) r WHERE rank <= 20
+"""
+
 def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ensure_partitions(load_table(spark, data_dir, "corpus_lines"), "line_id")
 
