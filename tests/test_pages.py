@@ -1,8 +1,10 @@
+import os
 from datetime import datetime
 
 import pytest
 
 from topicpulse.plans import collection as co
+from topicpulse.sources import pages
 from topicpulse.sources.pages import feed_posts, trending_rows
 
 LIST_PAGE = """<div id="pl_top_realtimehot"><table><tbody>
@@ -98,3 +100,12 @@ def test_topic_jobs(spark, page_tables):
 def test_self_closing_slash_does_not_close_div():
     html = SEARCH_PAGE.replace('<div class="m-con-l">', '<div class="m-con-l"><div class="x"/>')
     assert feed_posts(html) == (None, [(" #A# x & y ", None), ("short", "longtext")])
+
+
+def test_output_chunks_do_not_change_rows(spark, data_root, monkeypatch):
+    d = os.path.join(data_root, "sf0.01")
+    whole = sorted(tuple(r) for r in co.extract_posts(spark, d).collect())
+    trending = sorted(tuple(r) for r in co.extract_trending(spark, d).collect())
+    monkeypatch.setattr(pages, "PAGES_PER_OUTPUT", 3)
+    assert sorted(tuple(r) for r in co.extract_posts(spark, d).collect()) == whole
+    assert sorted(tuple(r) for r in co.extract_trending(spark, d).collect()) == trending

@@ -26,6 +26,9 @@ from topicpulse.sources.html_tree import Element, first, parse_html
 
 LIST_ROOT_ID = "pl_top_realtimehot"
 
+# Pages parsed before their rows are handed back to Spark, bounding worker memory.
+PAGES_PER_OUTPUT = 500
+
 TRENDING_SCHEMA = (
     "snapshot_id bigint, row_pos int, title string, hot_score string, href string, "
     "status int, reason string"
@@ -122,16 +125,20 @@ def _trending_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
     cols = ["snapshot_id", "row_pos", "title", "hot_score", "href", "status", "reason"]
     for pdf in batches:
         out = []
-        for sid, status, html in zip(pdf["snapshot_id"], _status(pdf), pdf["html"]):
+        for n, (sid, status, html) in enumerate(zip(pdf["snapshot_id"], _status(pdf), pdf["html"]), 1):
             if html is None:
                 out.append((sid, None, None, None, None, status, "missing"))
-                continue
-            rows = trending_rows(html)
-            if not rows:
-                out.append((sid, None, None, None, None, status, "no_rows"))
-            for pos, (title, hot, href) in enumerate(rows):
-                out.append((sid, pos, title, hot, href, status, None))
-        yield pd.DataFrame(out, columns=cols)
+            else:
+                rows = trending_rows(html)
+                if not rows:
+                    out.append((sid, None, None, None, None, status, "no_rows"))
+                for pos, (title, hot, href) in enumerate(rows):
+                    out.append((sid, pos, title, hot, href, status, None))
+            if n % PAGES_PER_OUTPUT == 0:
+                yield pd.DataFrame(out, columns=cols)
+                out = []
+        if out:
+            yield pd.DataFrame(out, columns=cols)
 
 
 def _posts_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -140,17 +147,21 @@ def _posts_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = []
         rows = zip(pdf["page_id"], pdf["snapshot_id"], pdf["title"], pdf["fetched_at"], _status(pdf), pdf["html"])
-        for pid, sid, title, at, status, html in rows:
+        for n, (pid, sid, title, at, status, html) in enumerate(rows, 1):
             if html is None:
                 out.append((pid, sid, title, at, None, None, None, status, "missing"))
-                continue
-            reason, posts = feed_posts(html)
-            if reason or not posts:
-                # A page with containers and no post is empty, not rejected.
-                out.append((pid, sid, title, at, None, None, None, status, reason))
-            for pos, (short, full) in enumerate(posts):
-                out.append((pid, sid, title, at, pos, short, full, status, None))
-        yield pd.DataFrame(out, columns=cols)
+            else:
+                reason, posts = feed_posts(html)
+                if reason or not posts:
+                    # A page with containers and no post is empty, not rejected.
+                    out.append((pid, sid, title, at, None, None, None, status, reason))
+                for pos, (short, full) in enumerate(posts):
+                    out.append((pid, sid, title, at, pos, short, full, status, None))
+            if n % PAGES_PER_OUTPUT == 0:
+                yield pd.DataFrame(out, columns=cols)
+                out = []
+        if out:
+            yield pd.DataFrame(out, columns=cols)
 
 
 def _ship_parsers() -> None:
