@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 #: Characters of text that one step inside a Python task holds unpacked.
-STEP_CHARS = 16_000_000
+STEP_CHARS = 8_000_000
 
 
 def with_fields(df: DataFrame, fields: str) -> StructType:
