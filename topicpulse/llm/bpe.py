@@ -27,7 +27,7 @@ _SPACE = "".join(f"\\u{c:04x}" for c in SPACES)
 SPLIT = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 
 #: Distinct pieces, and pairs of tokens, that one worker remembers; when there are more, it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 
 
 class PrefixEncoder:
