@@ -31,6 +31,9 @@ STEPS = 4000
 #: Bits of a successor's hash within its context.
 SUCCESSOR_BITS = 40
 
+#: Bytes of text in a block; pairs of tokens take more room than the text itself.
+BLOCK_BYTES = 12_000_000
+
 #: The successors of a context are spread over one more part for each so many occurrences.
 PART_COUNT = 2_000_000
 
@@ -237,7 +240,7 @@ def score(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame:
     empty text is its end alone. With nothing to learn from, both scores take
     every token as the unknown one.
     """
-    blocks, shards = deal(docs.withColumn("_learn", F.coalesce(learn, F.lit(False))), text)
+    blocks, shards = deal(docs.withColumn("_learn", F.coalesce(learn, F.lit(False))), text, BLOCK_BYTES)
 
     def read(table: pa.Table) -> Block:
         return Block(binary(table[text].combine_chunks()), table["_learn"].to_numpy())
