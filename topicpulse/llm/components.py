@@ -9,7 +9,7 @@ from topicpulse.session import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """The smallest node reachable from each node that has a link: ``node`` and ``root``.
+    """``node`` and ``root``, the smallest node it can reach, for every node that can reach a smaller one.
 
     ``links`` has two columns of longs, ``a`` and ``b``. In each round every
     node hangs its larger neighbours, then its smaller ones, below the
