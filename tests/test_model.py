@@ -118,3 +118,18 @@ def test_model_store_reuses_by_inputs(spark, worked, tmp_path):
     c = tr.stored_model(spark, other, SEG)
     assert c.terms.inputFiles() != a.terms.inputFiles()
     assert sorted(c.labels) == [0, 1]
+
+
+def test_scores_do_not_depend_on_the_join(spark):
+    rows = [(i, i % 2, " ".join(f"w{(i * j) % 37}x{i}" if j == 1 else f"w{(i * j) % 37}" for j in range(1, 30))) for i in range(40)]
+    train = spark.createDataFrame(rows, "line_id long, label int, words string")
+    model = nb.fit(train, spark.createDataFrame([], "word string"))
+    repeated = spark.createDataFrame([(100 * i + k, i, w) for i, _, w in rows for k in range(5)], "id long, line long, words string")
+    terms = repeated.repartition(7).select("id", "line", F.explode(vectorizer_terms(F.col("words"))).alias("term"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        small, large = ({tuple(r) for r in nb.score_terms(model, terms, ["id", "line"], limit).collect()} for limit in (10**6, 0))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert small == large
+    assert len({(line, score) for _, line, score, _ in large}) == len(rows)

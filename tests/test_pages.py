@@ -5,6 +5,7 @@ import pytest
 
 from topicpulse.plans import collection as co
 from topicpulse.sources import pages
+from topicpulse.sources.html_tree import parse_html
 from topicpulse.sources.pages import feed_posts, trending_rows
 
 LIST_PAGE = """<div id="pl_top_realtimehot"><table><tbody>
@@ -109,3 +110,9 @@ def test_output_chunks_do_not_change_rows(spark, data_root, monkeypatch):
     monkeypatch.setattr(pages, "PAGES_PER_OUTPUT", 3)
     assert sorted(tuple(r) for r in co.extract_posts(spark, d).collect()) == whole
     assert sorted(tuple(r) for r in co.extract_trending(spark, d).collect()) == trending
+
+
+def test_text_handed_over_in_pieces_is_one_node():
+    html = '<table><tr><td><a>AT&amp;T <3 you</a></td><td><a>one<!-- x -->two</a></td></tr></table>'
+    links = [el for el in parse_html(html).descendants() if el.tag == "a"]
+    assert [el.children for el in links] == [["AT&T <3 you"], ["one", "two"]]

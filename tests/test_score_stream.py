@@ -175,3 +175,13 @@ def test_latest_window_at_a_given_time_equals_full_history(spark, data_root):
     full = ss.sliding_topic_mean(spark, d).where(F.col("window_end") == F.lit(end.replace(tzinfo=timezone.utc)))
     want = {(r.title, r.n_events, round(r.avg_score, 12)) for r in full.collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("title, text", [("100.0", "100.0"), ("7", "7"), ("true", "true"), ('"a"', "a"), ("null", "")])
+@pytest.mark.parametrize("wrapped", [True, False])
+def test_title_keeps_its_json_text(spark, title, text, wrapped):
+    payload = '{"title": %s, "sentiment_score": 0.5}' % title
+    value = json.dumps(payload) if wrapped else payload
+    row = (0, "t", 0, b"k", bytearray(value.encode()), datetime(2026, 3, 1), 0)
+    records = spark.createDataFrame([row], "offset long, topic string, partition int, key binary, value binary, timestamp timestamp, timestampType int")
+    assert ev.decode_records(records).first().title == text

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta, timezone
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from topicpulse.plans import collection
 from topicpulse.plans import score_stream as batch
@@ -93,6 +94,8 @@ def test_exported_snapshots_read_back(spark, data_root, tmp_path):
     files = jobs.export_window_snapshots(spark, folder, root=root, max_files=1)
     assert files.count() == 2
     assert snap.snapshot_rejects(files).count() == 0
+    on_disk = spark.read.text(f"{root}/snapshot_csv", wholetext=True)
+    assert on_disk.count() == 2 and on_disk.where(~snap.is_complete(F.col("value"))).count() == 0
     parsed = snap.parse_snapshot_files(files)
     latest = spark.read.parquet(f"{root}/latest")
     assert parsed.count() == latest.count()

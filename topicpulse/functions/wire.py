@@ -120,7 +120,7 @@ def payload_fields(value: Column, outer: Column, wrapped: Column, inner: Column)
         .when(raw_score.isNotNull() & number.isNull(), F.lit("bad_score"))
     )
     title = F.when(use_fallback, fallback["title"]).otherwise(
-        F.coalesce(F.try_variant_get(inner, "$.title", "string"), F.lit(""))
+        F.coalesce(_title_text(inner, F.when(wrapped, inner_text).otherwise(text)), F.lit(""))
     )
     score = F.when(use_fallback, fallback["sentiment_score"]).otherwise(
         F.when(raw_score.isNull(), F.lit(DEFAULT_SCORE)).otherwise(number)
@@ -128,6 +128,13 @@ def payload_fields(value: Column, outer: Column, wrapped: Column, inner: Column)
     return {"reason": reason, "title": title, "sentiment_score": score}
 
 
+def _title_text(parsed: Column, json: Column) -> Column:
+    """The title as text; a number keeps its JSON text (``100.0`` stays ``100.0``)."""
+    kind = F.schema_of_variant(F.try_variant_get(parsed, "$.title", "variant"))
+    number = kind.rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    return F.when(number, F.from_json(json, "title STRING")["title"]).otherwise(F.try_variant_get(parsed, "$.title", "string"))
+
+
 def decode_payload(value: Column) -> dict[str, Column]:
     """``reason``, ``title`` and ``sentiment_score`` of a binary value, as plain expressions.
 

@@ -210,9 +210,10 @@ def score_terms(model: NaiveBayesModel, exploded: DataFrame, keys: Sequence[str]
         salted = exploded.withColumn("_salt", salt)
         copies = w.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
         joined = salted.join(copies, ["term", "_salt"], "left").drop("_salt")
-    sums = joined.groupBy(*keys).agg(
-        *[F.sum(F.coalesce(F.col("w")[i], F.lit(0.0))).alias(f"_s{i}") for i in range(k)]
-    )
+    # Decimal sums do not depend on the order of the rows, so equal texts get
+    # equal scores whichever join was chosen.
+    weight = [F.coalesce(F.col("w")[i], F.lit(0.0)).cast("decimal(28,18)") for i in range(k)]
+    sums = joined.groupBy(*keys).agg(*[F.sum(x).cast("double").alias(f"_s{i}") for i, x in enumerate(weight)])
     joints = [F.lit(r.log_prior) + F.col(f"_s{i}") for i, r in enumerate(rows)]
     top = F.greatest(*joints) if k > 1 else joints[0]
     if k >= 2:

@@ -85,6 +85,7 @@ class _Builder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("#document", {}, None)
         self.stack = [self.root]
+        self.after_comment = False
 
     def _close_to(self, index: int) -> None:
         del self.stack[index:]
@@ -127,8 +128,16 @@ class _Builder(HTMLParser):
                 return
 
     def handle_data(self, data):
-        if data:
-            self.stack[-1].children.append(data)
+        # The parser may hand one run of text over in several pieces.
+        children = self.stack[-1].children
+        if children and isinstance(children[-1], str) and not self.after_comment:
+            children[-1] += data
+        elif data:
+            children.append(data)
+        self.after_comment = False
+
+    def handle_comment(self, data):
+        self.after_comment = True
 
 
 def parse_html(html: str) -> Element:

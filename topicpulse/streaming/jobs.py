@@ -117,9 +117,12 @@ def export_window_snapshots(spark: SparkSession, data_dir: str, root: str | None
     )
 
 
-def stream_latest_window(spark: SparkSession, data_dir: str, root: str | None = None, clock: str = "arrival",
+def stream_latest_window(spark: SparkSession, data_dir: str, root: str | None = None, clock: str = "wall",
                          max_files: int | None = None) -> DataFrame:
-    """The latest closed window each micro-batch saw against its clock (``arrival`` or ``wall``)."""
+    """The latest closed window each micro-batch saw against its processing time.
+
+    With ``clock="arrival"``, history is replayed against the newest window end seen so far.
+    """
     root = root or new_work_dir(spark, "latest_window")
     _live(spark, data_dir, root, None, max_files, snapshots=False, clock=clock)
     latest = ss.read_table(spark, root, "latest")

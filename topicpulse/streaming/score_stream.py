@@ -254,7 +254,8 @@ def start_live_windows(
         _write_batch(latest.withColumn("as_of", as_of), root, "latest", batch_id)
         if snapshots:
             body = snapshot_body(latest).persist()
-            _write_batch(body, root, "snapshot_csv", batch_id, fmt="text")
+            # The text writer ends the file with a line feed of its own.
+            _write_batch(body.select(F.regexp_replace("body", r"\n\z", "").alias("body")), root, "snapshot_csv", batch_id, fmt="text")
             stored = body.select(
                 F.lit(batch_id).cast("long").alias("file_id"), F.current_timestamp().alias("written_at"), "body"
             )
