@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from topicpulse.llm.columns import release_memory
+
 #: Bytes of text in a block, on average. A longer text makes a larger block.
 BLOCK_BYTES = 16_000_000
 
@@ -55,16 +57,26 @@ def ask(blocks: DataFrame, question: Callable[[pa.Table], pa.Table], answer: Cal
     gets what the block was told before. ``answer`` turns all messages to one
     shard into messages back.
     """
+
+    def reply(messages: pa.Table) -> pa.Table:
+        release_memory()
+        return answer(messages)
+
     if heard is None:
         questions = blocks.groupBy("_block").applyInArrow(question, MESSAGE)
     else:
         questions = told(blocks, heard, question, MESSAGE)
-    return questions.groupBy("to").applyInArrow(answer, MESSAGE)
+    return questions.groupBy("to").applyInArrow(reply, MESSAGE)
 
 
 def told(blocks: DataFrame, heard: DataFrame, run: Callable[[pa.Table, pa.Table], pa.Table], schema) -> DataFrame:
     """Apply ``run`` to each block together with the messages it got."""
-    return blocks.groupBy("_block").cogroup(heard.groupBy("to")).applyInArrow(run, schema)
+
+    def visit(block: pa.Table, messages: pa.Table) -> pa.Table:
+        release_memory()
+        return run(block, messages)
+
+    return blocks.groupBy("_block").cogroup(heard.groupBy("to")).applyInArrow(visit, schema)
 
 
 def split_by_shard(keys: np.ndarray, shards: int) -> np.ndarray:

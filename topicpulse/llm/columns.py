@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -13,6 +14,14 @@ from pyspark.sql.types import StructType
 STEP_CHARS = 8_000_000
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: a Python worker outlives its task and waits beside the next one's."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def with_fields(df: DataFrame, fields: str) -> StructType:
     """The schema of ``df`` plus ``fields`` (DDL); an input column of the same name gives way."""
     new = StructType.fromDDL(fields)
@@ -28,10 +37,12 @@ def steps(batches: Iterator[pa.RecordBatch], column: str, size: int = STEP_CHARS
         for i, n in enumerate(lengths):
             if total + n > size and i > start:
                 yield batch.slice(start, i - start)
+                release_memory()
                 start, total = i, 0
             total += n
         if batch.num_rows > start:
             yield batch.slice(start)
+            release_memory()
 
 
 def extend(batch: pa.RecordBatch, new: dict[str, pa.Array]) -> pa.RecordBatch:
