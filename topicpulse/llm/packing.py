@@ -70,7 +70,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(MergingEncoder, definition.value)
-        for batch in steps(batches, text):
+        for batch in steps(batches, text, 4_000_000):
             rows, out = [], []
             flat, sizes = encoder.encode(batch[text])
             for row, found in enumerate(np.split(flat, np.cumsum(sizes)[:-1])):

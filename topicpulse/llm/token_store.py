@@ -129,7 +129,7 @@ def write(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, key: str
             row = {"part": part, "segment": number, "n_tokens": total, "keys": keys, "ends": ends.tolist(), "codes": encode_levels(np.concatenate(ids))}
             return pa.RecordBatch.from_pylist([row], schema=layout)
 
-        for batch in steps(batches, "text"):
+        for batch in steps(batches, "text", 4_000_000):
             flat, sizes = encoder.encode(batch["text"])
             for k, found in zip(batch["key"].to_pylist(), np.split(flat, np.cumsum(sizes)[:-1])):
                 keys.append(k)
