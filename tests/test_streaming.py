@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from topicpulse.plans import collection
 from topicpulse.plans import score_stream as batch
+from topicpulse.plans import training
 from topicpulse.sources import snapshots as snap
 from topicpulse.streaming import consumer, jobs
 from topicpulse.streaming import score_stream as ss
@@ -138,6 +139,51 @@ def test_stream_pages_publish_once_across_restart(spark, data_root, tmp_path):
     assert got == want
 
 
+def page_tables(src, folder):
+    """Copy the training tables; returns the search pages, newest first, and the list pages."""
+    os.makedirs(os.path.join(folder, "search_pages.parquet"))
+    os.makedirs(os.path.join(folder, "list_pages.parquet"))
+    for name in ("corpus_lines", "stopwords"):
+        pq.write_table(pq.read_table(os.path.join(src, f"{name}.parquet")), os.path.join(folder, f"{name}.parquet"))
+    pages = pq.read_table(os.path.join(src, "search_pages.parquet"))
+    return pages.sort_by([("fetched_at", "descending")]), pq.read_table(os.path.join(src, "list_pages.parquet"))
+
+
+def event_rows(events):
+    return sorted((r.snapshot_id, r.rank, r.post_pos, r.time, r.sentiment_score) for r in events.collect())
+
+
+def test_pages_in_reverse_order_and_late_list_fetches_give_the_batch_result(spark, data_root, tmp_path):
+    src, folder, root = os.path.join(data_root, "sf0.01"), str(tmp_path / "tables"), str(tmp_path / "job")
+    pages, lists = page_tables(src, folder)
+    third = len(pages) // 3 + 1
+    for i in range(3):
+        pq.write_table(pages.slice(i * third, third), os.path.join(folder, "search_pages.parquet", f"part-{i}.parquet"))
+    half = len(lists) // 2
+    pq.write_table(lists.slice(0, half), os.path.join(folder, "list_pages.parquet", "part-0.parquet"))
+    model_dir = str(tmp_path / "model")
+    training.store_model(spark, src, model_dir)
+    first = jobs.stream_pages_to_events(spark, folder, root, max_files=1, model_dir=model_dir).count()
+    pq.write_table(lists.slice(half), os.path.join(folder, "list_pages.parquet", "part-1.parquet"))
+    final = event_rows(jobs.stream_pages_to_events(spark, folder, root, max_files=1, model_dir=model_dir))
+    assert 0 < first < len(final)
+    assert final == event_rows(collection.pages_to_score_events(spark, src, model_dir=model_dir))
+    assert event_rows(jobs.stream_pages_to_events(spark, folder, root, model_dir=model_dir)) == final
+
+
+def test_settled_topics_are_published_while_the_stream_runs(spark, data_root, tmp_path):
+    src, folder, root = os.path.join(data_root, "sf0.001"), str(tmp_path / "tables"), str(tmp_path / "job")
+    pages, lists = page_tables(src, folder)
+    pq.write_table(lists, os.path.join(folder, "list_pages.parquet", "part-0.parquet"))
+    pq.write_table(pages, os.path.join(folder, "search_pages.parquet", "part-0.parquet"))
+    publisher = jobs.page_publisher(spark, folder, root)
+    publisher.start(jobs.landed_pages(spark, folder), timedelta(hours=1)).awaitTermination()
+    assert ss.read_table(spark, root, "published").count() == 0
+    pq.write_table(pages.slice(0, 1), os.path.join(folder, "search_pages.parquet", "part-1.parquet"))
+    publisher.start(jobs.landed_pages(spark, folder), timedelta(0)).awaitTermination()
+    assert event_rows(ss.read_table(spark, root, "published")) == event_rows(collection.pages_to_score_events(spark, src))
+
+
 def test_consumer_command_replays_landed_files(spark, data_root, tmp_path):
     folder = str(tmp_path / "tables")
     raw = pd.read_parquet(os.path.join(data_root, "sf0.001", "wire_records.parquet"))

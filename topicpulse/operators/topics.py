@@ -47,10 +47,13 @@ def search_url(title, prefix: str = DEFAULT_SEARCH_PREFIX):
     return F.concat(F.lit(prefix + "%23"), title, F.lit("%23&Refer=top"))
 
 
-def post_texts(posts: DataFrame) -> DataFrame:
-    """One text per post: the full text if present, else the short one, stripped of white space."""
+def post_texts(posts: DataFrame, *more: str) -> DataFrame:
+    """One text per post: the full text if present, else the short one, stripped of white space.
+
+    Columns named in ``more`` are kept as well.
+    """
     text = strip_unicode(F.coalesce(F.col("full_text"), F.col("short_text")))
-    return posts.select("page_id", "snapshot_id", "title", "post_pos", text.alias("text"))
+    return posts.select("page_id", "snapshot_id", "title", "post_pos", text.alias("text"), *more)
 
 
 def chosen_pages(passing: DataFrame) -> DataFrame:

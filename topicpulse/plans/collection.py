@@ -120,9 +120,12 @@ def split_sentences(spark: SparkSession, data_dir: str,
     return tj.explode_sentences(post_texts(spark, data_dir), ["page_id", "post_pos"], "text", delimiters)
 
 
-def trained_model(spark: SparkSession, data_dir: str) -> nb.NaiveBayesModel:
-    """The stored model of this folder's corpus, loaded once for this run (trained if not stored yet)."""
-    return stored_model(spark, data_dir)
+def trained_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> nb.NaiveBayesModel:
+    """The model saved in ``model_dir``; by default that of this folder's corpus (trained if not stored yet).
+
+    With ``model_dir``, the corpus isn't read.
+    """
+    return nb.NaiveBayesModel.load(spark, model_dir) if model_dir else stored_model(spark, data_dir)
 
 
 def _scored(model: nb.NaiveBayesModel, df: DataFrame, keys: list[str], text_col: str = "text") -> DataFrame:
@@ -187,14 +190,15 @@ def _quarantine(spark: SparkSession, data_dir: str, parsed: DataFrame, run: str)
     rejects.write.mode("errorifexists").parquet(f"{run}/page_rejects")
 
 
-def topic_report(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def topic_report(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                 model_dir: str | None = None) -> DataFrame:
     """The crawler's report: mean post score per kept topic, skipping row 0 and adverts.
 
-    Failing pages are written to ``<run_dir>/page_rejects``; the model is
-    trained, stored and loaded once.
+    Failing pages are written to ``<run_dir>/page_rejects``. The model is that
+    of ``model_dir``, or else of the folder's own corpus.
     """
     run = run_dir or new_work_dir(spark, "topic_report")
-    model = trained_model(spark, data_dir)
+    model = trained_model(spark, data_dir, model_dir)
     parsed = parsed_search_pages(spark, data_dir)
     _quarantine(spark, data_dir, parsed, run)
     kept = tp.drop_promoted(tp.drop_pinned(extract_trending(spark, data_dir))).select(
@@ -223,18 +227,18 @@ def score_events(model: nb.NaiveBayesModel, pairs: DataFrame) -> DataFrame:
 
 def pages_to_score_events(spark: SparkSession, data_dir: str, publish_dir: str | None = None,
                           run_dir: str | None = None, kafka_servers: str | None = None,
-                          kafka_topic: str = DEFAULT_TOPIC) -> DataFrame:
+                          kafka_topic: str = DEFAULT_TOPIC, model_dir: str | None = None) -> DataFrame:
     """The producer: one scored, encoded event per post of each kept topic.
 
     Events are published to ``publish_dir`` (Kafka's record columns
     ``key, value`` plus their fields, as Parquet) and, with
     ``kafka_servers``, also to the Kafka topic; failing pages go to
-    ``<run_dir>/page_rejects``. The result is read back from the published
-    folder.
+    ``<run_dir>/page_rejects``. The model is that of ``model_dir``, or else of
+    the folder's own corpus. The result is read back from the published folder.
     """
     run = run_dir or new_work_dir(spark, "pages_to_events")
     publish_dir = publish_dir or f"{run}/published"
-    model = trained_model(spark, data_dir)
+    model = trained_model(spark, data_dir, model_dir)
     parsed = parsed_search_pages(spark, data_dir)
     _quarantine(spark, data_dir, parsed, run)
     events = score_events(model, _producer_topic_posts(spark, data_dir, parsed))

@@ -201,15 +201,15 @@ def posts_from_parsed(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("post_pos").isNotNull()).drop("reason", "status")
 
 
-def passing_pages(parsed: DataFrame) -> DataFrame:
-    """``page_id, snapshot_id, title, fetched_at`` of the search pages that passed extraction.
+def passing_pages(parsed: DataFrame, *more: str) -> DataFrame:
+    """``page_id, snapshot_id, title, fetched_at`` (and ``more``) of the search pages that passed extraction.
 
     A passing page has exactly one row with post_pos 0 (its first post) or
     null (no post), so no de-duplication shuffle is needed.
     """
     one_row = F.col("post_pos").isNull() | (F.col("post_pos") == 0)
     return parsed.where(F.col("reason").isNull() & one_row).select(
-        "page_id", "snapshot_id", "title", "fetched_at"
+        "page_id", "snapshot_id", "title", "fetched_at", *more
     )
 
 

@@ -9,8 +9,7 @@ checkpoint: records already processed are not counted again.
 
 from __future__ import annotations
 
-import uuid
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from topicpulse.session import new_work_dir
 from topicpulse.sources import snapshots as snap
 from topicpulse.sources.wire import Subscription, landed_stream
 from topicpulse.streaming import score_stream as ss
-from topicpulse.streaming.pages import start_publishing
+from topicpulse.streaming.pages import PagePublisher
 
 SEARCH_PAGE_SCHEMA = (
     "page_id bigint, snapshot_id bigint, fetched_at timestamp, title string, url string, "
@@ -130,19 +129,41 @@ def stream_latest_window(spark: SparkSession, data_dir: str, root: str | None =
     return _or_empty(latest, spark, schema).select("batch_id", "as_of", *win.WINDOW_COLUMNS)
 
 
-def stream_pages_to_events(spark: SparkSession, data_dir: str, root: str | None = None,
-                           max_files: int | None = None) -> DataFrame:
-    """The producer over search pages arriving as a stream; returns every published event."""
-    root = root or new_work_dir(spark, "stream_pages")
-    model = trained_model(spark, data_dir)
-    ranked = rank_kept_topics(spark, data_dir).select("snapshot_id", "rank", "row_pos", "title")
-    ranked_path = f"{root}/kept_topics/{uuid.uuid4().hex}"
-    ranked.write.mode("errorifexists").parquet(ranked_path)
+def page_publisher(spark: SparkSession, data_dir: str, root: str, model_dir: str | None = None,
+                   kafka_servers: str | None = None) -> PagePublisher:
+    """A publisher for the list pages of ``data_dir``, which it reads again at each publication."""
+
+    def kept_topics() -> DataFrame:
+        return rank_kept_topics(spark, data_dir).select("snapshot_id", "rank", "row_pos", "title")
+
+    return PagePublisher(spark, kept_topics, trained_model(spark, data_dir, model_dir), root, kafka_servers)
+
+
+def landed_pages(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    """The search pages of ``data_dir`` as a stream of files."""
     reader = spark.readStream.schema(SEARCH_PAGE_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    pages = reader.parquet(table_files(data_dir, "search_pages"))
-    _run(start_publishing(spark, pages, spark.read.parquet(ranked_path), model, root))
+    return reader.parquet(table_files(data_dir, "search_pages"))
+
+
+def keep_publishing(spark: SparkSession, data_dir: str, root: str, settle: timedelta = timedelta(minutes=10),
+                    every: str = "10 seconds", model_dir: str | None = None, kafka_servers: str | None = None) -> StreamingQuery:
+    """Start the producer and keep it running: each topic is published ``settle`` after its first page was seen."""
+    publisher = page_publisher(spark, data_dir, root, model_dir, kafka_servers)
+    return publisher.start(landed_pages(spark, data_dir), settle, {"processingTime": every})
+
+
+def stream_pages_to_events(spark: SparkSession, data_dir: str, root: str | None = None,
+                           max_files: int | None = None, model_dir: str | None = None) -> DataFrame:
+    """The producer over the search pages at hand, read as a stream; returns every published event.
+
+    Topics are held until all pages are read, so their order doesn't matter.
+    """
+    root = root or new_work_dir(spark, "stream_pages")
+    publisher = page_publisher(spark, data_dir, root, model_dir)
+    _run(publisher.start(landed_pages(spark, data_dir, max_files), settle=None))
+    publisher.publish_rest()
     published = ss.read_table(spark, root, "published")
     schema = ("snapshot_id bigint, rank int, title string, post_pos int, sentiment_score double, "
               "time string, key binary, value binary")

@@ -1,20 +1,23 @@
 """The collect-score-publish job over search pages that arrive as a stream.
 
-List pages are a table; search pages arrive as files. Each micro-batch
-parses its pages, quarantines failing ones, and decides the topics whose
-first passing page it holds: for each kept topic without a decision, the
-earliest-fetched passing page of the batch (ties to the smallest page_id)
-is chosen, and that page's posts are scored and published. A decided topic
-is never published again, so each event is published once, also across
-restarts (a replayed batch overwrites its own output folders).
-
-Pages of one topic are expected to arrive in fetch order (retries come
-later). If an earlier-fetched page of an already decided topic arrives
-later, the decision stands and the page is recorded in ``late_pages``.
+Search pages arrive as files, in any order; list pages are a table that
+grows beside them. Each micro-batch parses its pages, quarantines failing
+ones and stores the rest. A topic is published once it has settled, that is,
+when its first passing page was seen some time ago, so that an
+earlier-fetched page that arrives a little later can still be chosen: for
+each kept topic the earliest-fetched passing page (ties to the smallest
+page_id). Pages wait until their list fetch is there.
+
+A published topic is never published again. If an earlier-fetched page
+arrives after that, the decision stands and the page is recorded in
+``late_pages``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,51 +25,81 @@ from pyspark.sql.streaming import StreamingQuery
 from topicpulse.operators import naive_bayes as nb
 from topicpulse.operators import topics as tp
 from topicpulse.plans.collection import score_events
+from topicpulse.session import materialize
 from topicpulse.sources import pages as pg
+from topicpulse.sources.wire import DEFAULT_TOPIC, publish_to_kafka
 from topicpulse.streaming.score_stream import _start, _write_batch, read_table
 
+TOPIC = ["snapshot_id", "rank"]
+
 
-def start_publishing(
-    spark: SparkSession, pages: DataFrame, ranked_topics: DataFrame, model: nb.NaiveBayesModel,
-    root: str, trigger: dict | None = None,
-) -> StreamingQuery:
-    """Publish scored events for the topics decided by each batch of ``pages``.
+class PagePublisher:
+    """Publishes scored events for the topics of stored pages, each topic once.
 
-    ``ranked_topics`` holds the kept topics ``snapshot_id, rank, row_pos,
-    title`` of the list pages; ``model`` is loaded once for the whole run.
-    Outputs under ``root``: ``published`` (the events), ``decided``
-    (topic -> page), ``page_rejects`` and ``late_pages``.
+    ``kept_topics`` returns the kept topics ``snapshot_id, rank, row_pos,
+    title`` of the list pages; it is called at each publication, so list
+    fetches stored after the start count too. Outputs under ``root``:
+    ``published`` (the events), ``decided`` (topic -> page), ``page_rejects``
+    and ``late_pages``. With ``kafka_servers``, events also go to the Kafka
+    topic; after a crash, those of the interrupted batch may be sent again.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed_path = f"{root}/parsed/batch_id={batch_id}"
-        pg.parse_search_pages(batch).write.mode("overwrite").parquet(parsed_path)
-        parsed = spark.read.parquet(parsed_path)
-        _write_batch(pg.rejects_from_parsed(None, parsed), root, "page_rejects", batch_id)
+    def __init__(self, spark: SparkSession, kept_topics: Callable[[], DataFrame], model: nb.NaiveBayesModel, root: str,
+                 kafka_servers: str | None = None, kafka_topic: str = DEFAULT_TOPIC):
+        self.spark, self.kept_topics, self.model, self.root = spark, kept_topics, model, root
+        self.kafka_servers, self.kafka_topic = kafka_servers, kafka_topic
+
+    def start(self, pages: DataFrame, settle: timedelta | None, trigger: dict | None = None) -> StreamingQuery:
+        """Store the pages of each micro-batch and publish the topics first seen ``settle`` ago or earlier.
+
+        With ``settle=None``, nothing is published until :meth:`publish_rest`.
+        """
 
-        candidates = ranked_topics.join(pg.passing_pages(parsed), ["snapshot_id", "title"], "inner")
-        earlier = read_table(spark, root, "decided")
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            now = datetime.now(timezone.utc)
+            parsed = pg.parse_search_pages(batch).withColumn("seen_at", F.lit(now))
+            _write_batch(parsed, self.root, "parsed", batch_id)
+            stored = self.spark.read.parquet(f"{self.root}/parsed/batch_id={batch_id}")
+            _write_batch(pg.rejects_from_parsed(None, stored), self.root, "page_rejects", batch_id)
+            if settle is not None:
+                self._publish(batch_id, now - settle)
+
+        return _start(pages, self.root, handle, "append", trigger)
+
+    def publish_rest(self) -> None:
+        """Publish every topic that still waits, for the end of a run over the pages at hand."""
+        decided = read_table(self.spark, self.root, "decided")
+        last = decided.agg(F.min("batch_id")).first()[0] if decided is not None else None
+        # Negative numbers keep these steps apart from the micro-batches. An
+        # interrupted step has no decisions yet, so the next one overwrites it.
+        self._publish(min(last or 0, 0) - 1, None)
+
+    def _publish(self, step: int, seen_until: datetime | None) -> None:
+        parsed = read_table(self.spark, self.root, "parsed")
+        if parsed is None:
+            return
+        pages = pg.passing_pages(parsed, "seen_at", "batch_id")
+        candidates = self.kept_topics().join(pages, ["snapshot_id", "title"], "inner")
+        earlier = read_table(self.spark, self.root, "decided")
         if earlier is not None:
-            earlier = earlier.where(F.col("batch_id") < batch_id).select("snapshot_id", "rank", "page_id",
-                                                                        F.col("fetched_at").alias("chosen_at"))
-            late = candidates.join(earlier.drop("page_id"), ["snapshot_id", "rank"], "inner").where(
-                F.col("fetched_at") < F.col("chosen_at")
-            )
-            _write_batch(late.select("snapshot_id", "rank", "title", "page_id", "fetched_at"),
-                         root, "late_pages", batch_id)
-            candidates = candidates.join(earlier.select("snapshot_id", "rank"), ["snapshot_id", "rank"],
-                                         "left_anti")
-        first_fetch = F.min(F.struct("fetched_at", "page_id"))
-        decided = candidates.groupBy("snapshot_id", "rank", "row_pos", "title").agg(
-            first_fetch["page_id"].alias("page_id"), first_fetch["fetched_at"].alias("fetched_at")
+            earlier = earlier.where(F.col("batch_id") != step).select(*TOPIC, F.col("fetched_at").alias("chosen_at"))
+            candidates = materialize(candidates, "candidates")
+            late = candidates.join(earlier, TOPIC, "inner").where(F.col("fetched_at") < F.col("chosen_at"))
+            _write_batch(late.select(*TOPIC, "title", "page_id", "fetched_at"), self.root, "late_pages", step)
+            candidates = candidates.join(earlier, TOPIC, "left_anti")
+        first = F.min(F.struct("fetched_at", "page_id", "batch_id"))
+        chosen = candidates.groupBy(*TOPIC, "row_pos", "title").agg(first.alias("first"), F.min("seen_at").alias("seen_at"))
+        if seen_until is not None:
+            chosen = chosen.where(F.col("seen_at") <= F.lit(seen_until))
+        columns = [*TOPIC, "row_pos", "title", "first.page_id", "first.fetched_at", F.col("first.batch_id").alias("page_batch")]
+        decided = materialize(chosen.select(*columns), "decided")
+
+        # The batch number is part of the join, so only the folders that hold chosen pages are read.
+        texts = tp.post_texts(pg.posts_from_parsed(parsed), "batch_id").select(
+            "page_id", F.col("batch_id").alias("page_batch"), "post_pos", "text"
         )
-        # Partitioned by list fetch: later batches join on it, so only the
-        # fetches a batch touches are read back (dynamic partition pruning).
-        _write_batch(decided, root, "decided", batch_id, partition_by=["snapshot_id"])
-        decided = read_table(spark, root, "decided").where(F.col("batch_id") == batch_id).drop("batch_id")
-        decided = decided.select("snapshot_id", "rank", "row_pos", "title", "page_id", "fetched_at")
-        texts = tp.post_texts(pg.posts_from_parsed(parsed)).select("page_id", "post_pos", "text")
-        pairs = decided.join(texts, "page_id", "inner")
-        _write_batch(score_events(model, pairs), root, "published", batch_id)
-
-    return _start(pages, root, handle, "append", trigger)
+        events = score_events(self.model, decided.join(texts, ["page_id", "page_batch"], "inner"))
+        _write_batch(events, self.root, "published", step)
+        if self.kafka_servers:
+            publish_to_kafka(self.spark.read.parquet(f"{self.root}/published/batch_id={step}"), self.kafka_servers, self.kafka_topic)
+        _write_batch(decided, self.root, "decided", step)  # last: it marks the step's events as published
