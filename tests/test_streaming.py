@@ -139,6 +139,24 @@ def test_stream_pages_publish_once_across_restart(spark, data_root, tmp_path):
     assert got == want
 
 
+def test_snapshots_go_on_while_no_records_arrive(spark, tmp_path):
+    # Made-up records: two titles scored just now, then silence.
+    now = datetime.now(timezone.utc)
+    base = (now - datetime(2024, 1, 1, tzinfo=timezone.utc)).total_seconds()
+    folder, root = str(tmp_path / "tables"), str(tmp_path / "windows")
+    write_parts(records([(0, "a", base, 0.5), (1, "b", base + 1, 0.25)]), folder, 1)
+    jobs.stream_sliding_topic_mean(spark, folder, root=root)
+    query = ss.start_snapshots(spark, root, str(tmp_path / "boards"), every="2 seconds")
+    try:
+        query.awaitTermination(24)
+        assert query.exception() is None
+    finally:
+        query.stop()
+    boards = snap.parse_snapshot_files(ss.read_table(spark, str(tmp_path / "boards"), "snapshots")).collect()
+    assert len({r.window_end for r in boards if r.title == "a"}) >= 2
+    assert {(r.title, r.avg_score) for r in boards} == {("a", 0.5), ("b", 0.25)}
+
+
 def page_tables(src, folder):
     """Copy the training tables; returns the search pages, newest first, and the list pages."""
     os.makedirs(os.path.join(folder, "search_pages.parquet"))

@@ -83,14 +83,15 @@ def with_terms(
 ) -> DataFrame:
     """Add the ordered term list of each text after stop-word removal (may be empty).
 
-    The terms of one text are gathered back in position order; a group is
-    one text, so its size is bounded by that text's length.
+    The stop words enter as one array, so texts are neither exploded nor
+    shuffled. Those that a text holds are found once per text.
     """
-    exploded = explode_terms(df, keys, stopwords, words_col, keep_empty=True)
-    gathered = exploded.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.when(F.col("term").isNotNull(), F.struct("pos", "term")))).alias("_pt")
-    )
-    return gathered.select(*keys, F.transform("_pt", lambda s: s["term"]).alias(out))
+    terms = df.select(*keys, T.vectorizer_terms(F.col(words_col)).alias(out))
+    if stopwords is None:
+        return terms
+    stop = stopwords.agg(F.collect_set("word")).scalar()
+    held = terms.withColumn("_held", F.array_intersect(out, stop))
+    return held.select(*keys, F.filter(out, lambda t: ~F.array_contains("_held", t)).alias(out))
 
 
 def explode_sentences(

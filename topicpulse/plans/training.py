@@ -18,7 +18,7 @@ from topicpulse.operators import metrics
 from topicpulse.operators import naive_bayes as nb
 from topicpulse.operators import text_jobs as tj
 from topicpulse.session import (
-    checked_broadcast, ensure_partitions, load_table, materialize, new_work_dir, shared_dir,
+    ensure_partitions, load_table, materialize, new_work_dir, shared_dir,
 )
 from topicpulse.sources import corpus as src
 
@@ -337,9 +337,9 @@ def fit_vocabulary(spark: SparkSession, data_dir: str, prep: Preprocessing | Non
 def count_vectors(spark: SparkSession, data_dir: str, prep: Preprocessing | None = None) -> DataFrame:
     """Counts of known (training vocabulary) terms per corpus line, both splits."""
     stop = load_stopwords(spark, data_dir)
-    vocab = fit_vocabulary(spark, data_dir, prep).select("term")
-    tf = nb.term_counts(preprocess_corpus(spark, data_dir, prep), ["line_id"], stop)
-    return tf.join(checked_broadcast(vocab), "term", "left_semi").select("line_id", "term", "tf")
+    lines = prepared_corpus(spark, data_dir, prep).where(F.col("reason").isNull())
+    vocab = nb.term_label_counts(lines.where(F.col("split") == "train"), stop).select("term")
+    return nb.term_counts(lines, ["line_id"], stop).join(vocab, "term", "left_semi").select("line_id", "term", "tf")
 
 
 def train_model(spark: SparkSession, data_dir: str, prep: Preprocessing | None = None,

@@ -3,8 +3,10 @@
     consumer.py <bootstrap-servers> <subscribe|subscribePattern|assign> <topics> --root <shared folder>
 
 Starts two streaming queries on the Kafka topic(s): one lands decoded
-events and rejected records, the other keeps the live window table and,
-every 10 seconds, writes the latest closed window as a CSV snapshot.
+events and rejected records, the other keeps the live window table. A third
+one writes the latest closed window as a CSV snapshot every 10 seconds, under
+``<root>/snapshots``. A replay with ``--available-now`` writes one snapshot
+for each micro-batch instead, under ``<root>/windows``.
 Restarting with the same ``--root`` resumes from the checkpoints.
 ``--landed <path>`` replays records landed as Parquet instead of Kafka.
 """
@@ -46,7 +48,11 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
     # Kafka delivers each offset once under the checkpoint; landed files may hold copies.
     dedupe = bool(args.landed)
     ingest = ss.start_ingest(records(), f"{args.root}/ingest", trigger, dedupe=dedupe)
-    windows = ss.start_live_windows(records(), f"{args.root}/windows", trigger, clock="wall", dedupe=dedupe)
+    windows = ss.start_live_windows(records(), f"{args.root}/windows", trigger, clock="wall", dedupe=dedupe,
+                                    snapshots=args.available_now)
+    queries = [ingest, windows]
+    if not args.available_now:
+        queries.append(ss.start_snapshots(spark, f"{args.root}/windows", f"{args.root}/snapshots", args.interval))
     try:
         if args.available_now:
             ingest.awaitTermination()
@@ -54,7 +60,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
         else:
             spark.streams.awaitAnyTermination()
     finally:
-        for query in (ingest, windows):
+        for query in queries:
             if query.isActive:
                 query.stop()
 

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -224,6 +225,38 @@ def snapshot_body(rows: DataFrame, offset_hours: int = LOCAL_OFFSET_HOURS) -> Da
     return gathered.select(F.concat(F.lit(HEADER + "\n"), F.array_join(numbered, "")).alias("body"))
 
 
+def _write_snapshot(latest: DataFrame, root: str, batch_id: int) -> None:
+    """Write a window result as a CSV file and as a row of the table ``snapshots``."""
+    body = snapshot_body(latest).persist()
+    # The text writer ends the file with a line feed of its own.
+    _write_batch(body.select(F.regexp_replace("body", r"\n\z", "").alias("body")), root, "snapshot_csv", batch_id, fmt="text")
+    stored = body.select(F.lit(batch_id).cast("long").alias("file_id"), F.current_timestamp().alias("written_at"), "body")
+    _write_batch(stored, root, "snapshots", batch_id)
+    body.unpersist()
+
+
+def start_snapshots(spark: SparkSession, windows_root: str, root: str, every: str = "10 seconds",
+                    slide: int = win.DEFAULT_SLIDE_SECONDS) -> StreamingQuery:
+    """Write the latest closed window as a CSV snapshot by the clock, also while no records arrive.
+
+    Reads the live window table under ``windows_root``, up to the last
+    micro-batch that was stored in full, and writes under ``root``. Ticks of
+    a rate source drive it.
+    """
+
+    def handle(ticks: DataFrame, batch_id: int) -> None:
+        stored = read_table(spark, windows_root, "clock")
+        if stored is None:
+            return
+        now = F.lit(datetime.now(timezone.utc))
+        done = stored.agg(F.max("batch_id")).first()[0]
+        table = live_window_table(spark, windows_root, F.col("window_end") == win.closed_boundary(now, slide), upto=done)
+        _write_snapshot(win.latest_closed_window(table, now, slide), root, batch_id)
+
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+    return _start(ticks, root, handle, "append", {"processingTime": every})
+
+
 def start_live_windows(
     records: DataFrame, root: str, trigger: dict | None = None, clock: str = "wall",
     length: int = win.DEFAULT_LENGTH_SECONDS, slide: int = win.DEFAULT_SLIDE_SECONDS,
@@ -253,14 +286,7 @@ def start_live_windows(
         latest = win.latest_closed_window(table, as_of, slide).persist()
         _write_batch(latest.withColumn("as_of", as_of), root, "latest", batch_id)
         if snapshots:
-            body = snapshot_body(latest).persist()
-            # The text writer ends the file with a line feed of its own.
-            _write_batch(body.select(F.regexp_replace("body", r"\n\z", "").alias("body")), root, "snapshot_csv", batch_id, fmt="text")
-            stored = body.select(
-                F.lit(batch_id).cast("long").alias("file_id"), F.current_timestamp().alias("written_at"), "body"
-            )
-            _write_batch(stored, root, "snapshots", batch_id)
-            body.unpersist()
+            _write_snapshot(latest, root, batch_id)
         latest.unpersist()
 
     updates = window_updates(records, length, slide, dedupe)
