@@ -157,6 +157,17 @@ def test_snapshots_go_on_while_no_records_arrive(spark, tmp_path):
     assert {(r.title, r.avg_score) for r in boards} == {("a", 0.5), ("b", 0.25)}
 
 
+def test_closed_windows_by_value(spark, tmp_path):
+    folder = str(tmp_path / "tables")
+    write_parts(records([(0, "a", 0, 0.5), (1, "a", 5, 0.25), (2, "b", 25, 1.0)]), folder, 1)
+    latest = jobs.stream_latest_window(spark, folder, clock="arrival").collect()
+    assert [(r.window_end - r.window_start, r.title, r.avg_score, r.n_events) for r in latest] == [(timedelta(seconds=30), "a", 0.375, 2)]
+    # A record minutes later closes the windows of the others; its own stay open.
+    write_parts(records([(3, "c", 300, 1.0)]), folder, 1, start=1)
+    closed = jobs.sliding_topic_mean_watermarked(spark, folder).collect()
+    assert sorted((r.title, r.avg_score, r.n_events) for r in closed) == [("a", 0.375, 2)] * 3 + [("b", 1.0, 1)] * 3
+
+
 def page_tables(src, folder):
     """Copy the training tables; returns the search pages, newest first, and the list pages."""
     os.makedirs(os.path.join(folder, "search_pages.parquet"))

@@ -257,15 +257,18 @@ def topic_sentiment_trend(spark: SparkSession, data_dir: str,
     prev_snapshot_id, prev_mean_score, change``. The previous fetch is the
     list fetch just before this one in fetch time (ties by snapshot_id);
     the previous values are null when the title had no scored posts there.
-    Fetches are ordered as their own small table (one row per fetch), and
-    topics meet their previous values through an equi-join on (title,
-    fetch), so no title's history is gathered in one task.
+    Fetches are ordered within each day, and a table of one row per day links
+    the days. Topics meet their previous values through an equi-join on
+    (title, fetch), so no title's history is gathered in one task.
     """
     means = topic_mean_score(spark, data_dir, model)
     fetches = load_table(spark, data_dir, "list_pages").select("snapshot_id", "fetched_at").distinct()
-    order = Window.orderBy("fetched_at", "snapshot_id")
-    chain = fetches.select(
-        "snapshot_id", "fetched_at", F.lag("snapshot_id").over(order).alias("prev_snapshot_id")
+    fetches = fetches.withColumn("day", F.to_date("fetched_at"))
+    days = fetches.groupBy("day").agg(F.max(F.struct("fetched_at", "snapshot_id"))["snapshot_id"].alias("last"))
+    days = days.select("day", F.lag("last").over(Window.orderBy("day")).alias("last_before"))
+    within = F.lag("snapshot_id").over(Window.partitionBy("day").orderBy("fetched_at", "snapshot_id"))
+    chain = fetches.withColumn("within", within).join(days, "day", "inner").select(
+        "snapshot_id", "fetched_at", F.coalesce("within", "last_before").alias("prev_snapshot_id")
     )
     current = means.join(chain, "snapshot_id", "inner")
     previous = means.groupBy("snapshot_id", "title").agg(
