@@ -238,5 +238,19 @@ def test_compacted_window_table_equals_batch(spark, data_root, tmp_path):
     table = jobs.stream_sliding_topic_mean(spark, folder, root=root, max_files=1, compact_every=2)
     expected = as_set(batch.sliding_topic_mean(spark, os.path.join(data_root, "sf0.001")))
     assert as_set(table) == expected
-    bases = spark.read.text(f"{root}/window_base/*/*/complete").count()
-    assert bases == 2
+    assert sorted(os.listdir(f"{root}/window_base/parts")) == ["upto=2", "upto=4"]
+
+
+def test_compaction_writes_only_days_with_changes(spark, tmp_path):
+    folder, root = str(tmp_path / "tables"), str(tmp_path / "job")
+    day = 86_400
+    # Made-up records: two days at first, later only the second one, and a late copy of a title of the first.
+    for i, rows in enumerate([[(0, "a", 5, 0.5), (1, "a", day + 5, 0.5)], [(2, "b", day + 50, 0.25)],
+                              [(3, "a", day + 6, 1.0)], [(4, "c", day + 70, 1.0)], [(5, "a", 6, 1.0)]]):
+        write_parts(records(rows), folder, 1, start=i)
+        table = jobs.stream_sliding_topic_mean(spark, folder, root=root, compact_every=1)
+        assert as_set(table) == as_set(batch.sliding_topic_mean(spark, folder))
+        assert ss.newest_batch(spark, root) == i
+    runs = {d: len(os.listdir(f"{root}/window_base/rows/{d}")) for d in os.listdir(f"{root}/window_base/rows") if d.startswith("day=")}
+    # Batches 1 to 4 were merged: the first day with batches 1 and 4, the second with 1, 2 and 3.
+    assert sorted(runs.values()) == [2, 3]

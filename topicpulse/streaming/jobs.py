@@ -23,6 +23,7 @@ from topicpulse.sources import snapshots as snap
 from topicpulse.sources.wire import Subscription, landed_stream
 from topicpulse.streaming import score_stream as ss
 from topicpulse.streaming.pages import PagePublisher
+from topicpulse.streaming.score_stream import WINDOW_SCHEMA
 
 SEARCH_PAGE_SCHEMA = (
     "page_id bigint, snapshot_id bigint, fetched_at timestamp, title string, url string, "
@@ -59,17 +60,14 @@ def ingest_score_stream(spark: SparkSession, data_dir: str, root: str | None = N
 
 
 def _live(spark: SparkSession, data_dir: str, root: str, sub: Subscription | None, max_files: int | None,
-          snapshots: bool, clock: str = "arrival", compact_every: int = 100) -> None:
+          snapshots: bool, clock: str = "arrival", compact_every: int = 30) -> None:
     _run(ss.start_live_windows(_records(spark, data_dir, sub, max_files), root, clock=clock,
                                snapshots=snapshots, compact_every=compact_every))
 
 
-WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, title string, avg_score double, n_events bigint"
-
-
 def stream_sliding_topic_mean(spark: SparkSession, data_dir: str, root: str | None = None,
                               sub: Subscription | None = None, max_files: int | None = None,
-                              compact_every: int = 100) -> DataFrame:
+                              compact_every: int = 30) -> DataFrame:
     """The live window table after the whole stream: every (window, title) mean, nothing evicted."""
     root = root or new_work_dir(spark, "live_windows")
     _live(spark, data_dir, root, sub, max_files, snapshots=False, compact_every=compact_every)

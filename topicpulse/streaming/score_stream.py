@@ -15,6 +15,8 @@ Folders under a job's ``root``:
 * ``window_changes``: window means updated by each batch (update mode);
   :func:`live_window_table` merges them into the current value per
   (window, title);
+* ``window_base``: the merged windows up to some batch, by day;
+* ``clock``: each batch's time and the base it left, written after its changes;
 * ``snapshots``: one CSV snapshot of the latest closed window per batch,
   also kept as a table of ``file_id, written_at, body``;
 * ``latest``: the latest closed window seen by each batch.
@@ -38,6 +40,8 @@ from topicpulse.sources.snapshots import HEADER
 from topicpulse.sources.wire import RECORD_KEY
 
 WINDOW_KEY = ["window_start", "title"]
+WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, title string, avg_score double, n_events bigint"
+CLOCK_SCHEMA = "as_of timestamp, base int"
 
 
 def _batch_path(root: str, table: str, batch_id: int) -> str:
@@ -72,14 +76,35 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame | None:
         raise
 
 
-def _read_batch(spark: SparkSession, root: str, table: str, batch_id: int) -> DataFrame | None:
-    """One batch's folder of ``<root>/<table>``, or None when that batch wrote none."""
+def _read_clock(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    """The clock row of one batch, or None when that batch hasn't stored its changes yet."""
     if batch_id < 0:
         return None
     try:
-        return spark.read.parquet(_batch_path(root, table, batch_id))
-    except AnalysisException:
-        return None
+        return spark.read.schema(CLOCK_SCHEMA).parquet(_batch_path(root, "clock", batch_id))
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def newest_batch(spark: SparkSession, root: str) -> int:
+    """Id of the last batch that stored its changes; -1 before the first.
+
+    Batches are numbered without gaps, so a search by name finds it and no
+    folder is listed, however long the run.
+    """
+    missing = 1
+    while _read_clock(spark, root, missing - 1) is not None:
+        missing *= 2
+    low, high = missing // 2 - 1, missing - 1
+    while high - low > 1:
+        middle = (low + high) // 2
+        if _read_clock(spark, root, middle) is not None:
+            low = middle
+        else:
+            high = middle
+    return low
 
 
 def decoded_stream(records: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -114,61 +139,90 @@ def window_updates(records: DataFrame, length: int = win.DEFAULT_LENGTH_SECONDS,
     return win.sliding_mean(ev.valid_events(decoded_stream(records, dedupe)), length, slide)
 
 
-def _complete_base(spark: SparkSession, root: str) -> tuple[int, str] | None:
-    """(upto, folder) of the newest completely written compacted base, or None."""
-    try:
-        marks = spark.read.text(f"{root}/window_base/*/*/complete").select(F.input_file_name().alias("f"))
-        folders = {r.f.rsplit("/complete/", 1)[0] for r in marks.collect()}
-    except AnalysisException:
-        return None
-    found = sorted((int(f.split("/upto=")[1].split("/")[0]), f) for f in folders)
-    return found[-1] if found else None
+def _with_day(rows: DataFrame) -> DataFrame:
+    """Add ``day``: days from 1970 to the window's end, in UTC whatever the session's time zone."""
+    return rows.withColumn("day", _day_of(F.col("window_end")))
+
+
+def _day_of(time: Column) -> Column:
+    return F.floor(F.unix_seconds(time) / 86_400).cast("int")
 
 
-def live_window_table(spark: SparkSession, root: str, where: Column | None = None,
+def _base_of(spark: SparkSession, root: str, batch_id: int) -> int | None:
+    """The batch up to which the windows were merged when ``batch_id`` ended."""
+    clock = _read_clock(spark, root, batch_id)
+    return clock.first()["base"] if clock is not None else None
+
+
+def _base_parts(spark: SparkSession, root: str, base: int | None) -> dict[int, str]:
+    """The run that wrote each day of a base."""
+    if base is None:
+        return {}
+    return {p.day: p.run for p in spark.read.parquet(f"{root}/window_base/parts/upto={base}").collect()}
+
+
+def _changes_after(spark: SparkSession, root: str, base: int | None, upto: int) -> DataFrame:
+    """Changed windows of the batches after ``base``, read by their names."""
+    paths = [_batch_path(root, "window_changes", b) for b in range(0 if base is None else base + 1, upto + 1)]
+    schema = f"{WINDOW_SCHEMA}, batch_id int"
+    if not paths:
+        return _with_day(spark.createDataFrame([], schema))
+    return _with_day(spark.read.schema(schema).option("basePath", f"{root}/window_changes").parquet(*paths))
+
+
+def _merge(spark: SparkSession, root: str, parts: dict[int, str], changes: DataFrame, where: Column) -> DataFrame:
+    """The latest row of every (window, title) among the parts of a base and later changes."""
+    rows = changes.where(where)
+    if parts:
+        folder = f"{root}/window_base/rows"
+        reader = spark.read.schema(f"{WINDOW_SCHEMA}, day int, run string").option("basePath", folder)
+        base = reader.parquet(*[f"{folder}/day={day}/run={run}" for day, run in parts.items()])
+        rows = rows.unionByName(base.where(where).drop("run").withColumn("batch_id", F.lit(-1)))
+    latest = F.max_by(F.struct(*win.WINDOW_COLUMNS, "day"), F.col("batch_id"))
+    return rows.groupBy(*WINDOW_KEY).agg(latest.alias("w")).select("w.*")
+
+
+def live_window_table(spark: SparkSession, root: str, end: Column | None = None,
                       upto: int | None = None) -> DataFrame | None:
     """The current mean of every (window, title): the row from the latest batch that updated it.
 
-    Reads the newest compacted base (if any) and only the change folders
-    of later batches; ``where`` filters rows before they are merged, so a
-    caller that needs one window reads only that window's rows. ``upto``
-    limits the merge to batches up to that id.
+    Reads the newest base and the change folders of later batches only.
+    With ``end``, only windows that end then are read, from the base of
+    that day. ``upto`` gives the table as that batch left it.
     """
-    changes = read_table(spark, root, "window_changes")
-    if changes is None:
+    upto = newest_batch(spark, root) if upto is None else upto
+    if upto < 0:
         return None
-    base = _complete_base(spark, root)
-    if base is not None and (upto is None or base[0] <= upto):
-        changes = changes.where(F.col("batch_id") > base[0]).unionByName(
-            spark.read.parquet(base[1]).withColumn("batch_id", F.lit(base[0]))
-        )
-    if upto is not None:
-        changes = changes.where(F.col("batch_id") <= upto)
-    if where is not None:
-        changes = changes.where(where)
-    latest = F.max_by(F.struct(*win.WINDOW_COLUMNS), F.col("batch_id"))
-    return changes.groupBy(*WINDOW_KEY).agg(latest.alias("w")).select("w.*")
+    base = _base_of(spark, root, upto)
+    where = F.lit(True) if end is None else (F.col("window_end") == end) & (F.col("day") == _day_of(end))
+    return _merge(spark, root, _base_parts(spark, root, base), _changes_after(spark, root, base, upto), where).drop("day")
 
 
-def compact_window_changes(spark: SparkSession, root: str, upto: int) -> str:
-    """Write the merged window table of batches up to ``upto`` as a new base, then its marker.
+def compact_window_changes(spark: SparkSession, root: str, base: int | None, upto: int) -> None:
+    """Merge the changes after ``base`` up to batch ``upto`` into a new base.
 
-    Later reads merge this base with the changes of later batches only.
-    Nothing is deleted: a base written by a failed attempt has no marker
-    and is never read.
+    Only days with changes are written again; the new base refers to the
+    earlier files of all others. Nothing is deleted: files of a failed
+    attempt belong to no base and are never read.
     """
-    folder = f"{root}/window_base/upto={upto}/{uuid.uuid4().hex}"
-    live_window_table(spark, root, upto=upto).write.mode("errorifexists").parquet(folder)
-    spark.createDataFrame([("complete",)], "value string").coalesce(1).write.text(f"{folder}/complete")
-    return folder
+    parts = _base_parts(spark, root, base)
+    changes = _changes_after(spark, root, base, upto)
+    changed = {r.day for r in changes.select("day").distinct().collect()}
+    run = f"run-{uuid.uuid4().hex}"
+    merged = _merge(spark, root, {d: parts[d] for d in changed & parts.keys()}, changes, F.lit(True))
+    merged.withColumn("run", F.lit(run)).write.mode("append").partitionBy("day", "run").parquet(f"{root}/window_base/rows")
+    rows = sorted((parts | dict.fromkeys(changed, run)).items())
+    spark.createDataFrame(rows, "day int, run string").coalesce(1).write.mode("overwrite").parquet(
+        f"{root}/window_base/parts/upto={upto}"
+    )
 
 
 CLOCKS = ("wall", "arrival")
 
 
 def _batch_clock(spark: SparkSession, root: str, batch: DataFrame, batch_id: int, clock: str,
-                 length: int) -> Column:
-    """The time a batch runs at, kept in ``<root>/clock`` (one row per batch).
+                 length: int, base: int | None) -> Column:
+    """The time a batch runs at, kept in ``<root>/clock`` (one row per batch) with the newest base.
 
     ``wall``: the wall clock. ``arrival``: the slide boundary at or before
     the newest event seen so far (newest window end minus the length), so a
@@ -180,11 +234,11 @@ def _batch_clock(spark: SparkSession, root: str, batch: DataFrame, batch_id: int
     else:
         ends = batch.select((F.col("window_end") - F.make_interval(secs=F.lit(length))).alias("as_of"))
         # Each batch stores the running maximum, so the previous batch's row is enough.
-        before = _read_batch(spark, root, "clock", batch_id - 1)
+        before = _read_clock(spark, root, batch_id - 1)
         if before is not None:
             ends = ends.unionByName(before.select("as_of"))
         now = ends.agg(F.max("as_of").alias("as_of"))
-    _write_batch(now, root, "clock", batch_id)
+    _write_batch(now.withColumn("base", F.lit(base).cast("int")), root, "clock", batch_id)
     return spark.read.parquet(_batch_path(root, "clock", batch_id)).select(F.max("as_of")).scalar()
 
 
@@ -245,12 +299,10 @@ def start_snapshots(spark: SparkSession, windows_root: str, root: str, every: st
     """
 
     def handle(ticks: DataFrame, batch_id: int) -> None:
-        stored = read_table(spark, windows_root, "clock")
-        if stored is None:
-            return
         now = F.lit(datetime.now(timezone.utc))
-        done = stored.agg(F.max("batch_id")).first()[0]
-        table = live_window_table(spark, windows_root, F.col("window_end") == win.closed_boundary(now, slide), upto=done)
+        table = live_window_table(spark, windows_root, win.closed_boundary(now, slide))
+        if table is None:
+            return
         _write_snapshot(win.latest_closed_window(table, now, slide), root, batch_id)
 
     ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
@@ -260,7 +312,7 @@ def start_snapshots(spark: SparkSession, windows_root: str, root: str, every: st
 def start_live_windows(
     records: DataFrame, root: str, trigger: dict | None = None, clock: str = "wall",
     length: int = win.DEFAULT_LENGTH_SECONDS, slide: int = win.DEFAULT_SLIDE_SECONDS,
-    snapshots: bool = True, dedupe: bool = True, compact_every: int = 100,
+    snapshots: bool = True, dedupe: bool = True, compact_every: int = 30,
 ) -> StreamingQuery:
     """Keep the live window table and, per batch, the latest closed window and its CSV snapshot.
 
@@ -270,7 +322,8 @@ def start_live_windows(
     time, or ``arrival``, the newest window end seen) is written to
     ``latest`` and, with ``snapshots``, as a CSV file plus a row of the
     ``snapshots`` table. Every ``compact_every`` batches the table is
-    compacted into a new base, so reads do not grow with the run's length.
+    compacted into a new base; reads name the folders they need, so a
+    batch's cost does not grow with the run's length.
     """
     spark = records.sparkSession
     if clock not in CLOCKS:
@@ -278,11 +331,12 @@ def start_live_windows(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, root, "window_changes", batch_id)
+        base = _base_of(spark, root, batch_id - 1)
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            compact_window_changes(spark, root, batch_id)
-        as_of = _batch_clock(spark, root, batch, batch_id, clock, length)
-        end = win.closed_boundary(as_of, slide)
-        table = live_window_table(spark, root, F.col("window_end") == end)
+            compact_window_changes(spark, root, base, batch_id)
+            base = batch_id
+        as_of = _batch_clock(spark, root, batch, batch_id, clock, length, base)
+        table = live_window_table(spark, root, win.closed_boundary(as_of, slide), upto=batch_id)
         latest = win.latest_closed_window(table, as_of, slide).persist()
         _write_batch(latest.withColumn("as_of", as_of), root, "latest", batch_id)
         if snapshots:
