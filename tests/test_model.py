@@ -72,7 +72,7 @@ def test_report(spark, worked):
 def test_reload_gives_same_rows(spark, worked):
     reloaded = sorted(tuple(r) for r in tr.save_load_model(spark, worked, prep=SEG).collect())
     model = tr.train_model(spark, worked, SEG)
-    before = sorted(tuple(r) for r in tr.model_rows(model, spark).collect())
+    before = sorted(tuple(r) for r in tr.model_rows(model).collect())
     assert reloaded == before
 
 
@@ -96,7 +96,7 @@ def test_salted_join_scores_like_broadcast(spark, worked):
     exploded = test.select("line_id", F.explode_outer(vectorizer_terms(F.col("words"))).alias("term"))
     a = {r.line_id: (r.score, r.prediction) for r in nb.score_terms(model, exploded, ["line_id"]).collect()}
     b = {r.line_id: (r.score, r.prediction) for r in
-         nb.score_terms(model, exploded, ["line_id"], max_broadcast_terms=0, salt_buckets=3).collect()}
+         nb.score_terms(model, exploded, ["line_id"], max_broadcast_weights=0, salt_buckets=3).collect()}
     assert a.keys() == b.keys()
     for key in a:
         assert math.isclose(a[key][0], b[key][0], rel_tol=1e-12) and a[key][1] == b[key][1]
@@ -117,7 +117,7 @@ def test_model_store_reuses_by_inputs(spark, worked, tmp_path):
     assert tr.training_fingerprint(spark, other, SEG) != first
     c = tr.stored_model(spark, other, SEG)
     assert c.terms.inputFiles() != a.terms.inputFiles()
-    assert sorted(c.labels) == [0, 1]
+    assert sorted(r.label for r in c.classes.collect()) == [0, 1]
 
 
 def test_scores_do_not_depend_on_the_join(spark):
@@ -133,3 +133,36 @@ def test_scores_do_not_depend_on_the_join(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert small == large
     assert len({(line, score) for _, line, score, _ in large}) == len(rows)
+
+
+def test_any_number_of_classes(spark, worked):
+    # Made-up lines: class i has its own word twice and a word shared by all.
+    rows = [(i, 7 * i - 100, f"own{i} own{i} shared") for i in range(120)]
+    train = spark.createDataFrame(rows, "line_id long, label int, words string")
+    model = nb.fit(train, spark.createDataFrame([], "word string"))
+    texts = train.union(spark.createDataFrame([(999, 0, "unknown")], train.schema))
+    by_rows = {r.line_id: r for r in nb.score_words(model, texts, ["line_id"]).collect()}
+    assert {i: by_rows[i].prediction for i, _, _ in rows} == {i: label for i, label, _ in rows}
+    assert by_rows[999].prediction == -100 and math.isclose(by_rows[999].score, 1 / 120)
+    terms = texts.select("line_id", F.explode(vectorizer_terms(F.col("words"))).alias("term"))
+    by_columns = nb.score_terms(model, terms, ["line_id"], max_class_columns=200).collect()
+    assert {tuple(r) for r in by_columns} == {tuple(r) for r in by_rows.values()}
+
+
+def test_model_without_classes_gives_nulls(spark):
+    empty = spark.createDataFrame([], "line_id long, label int, words string")
+    model = nb.fit(empty, spark.createDataFrame([], "word string"))
+    texts = spark.createDataFrame([(1, "a b")], "line_id long, words string")
+    assert [tuple(r) for r in nb.score_words(model, texts, ["line_id"]).collect()] == [(1, None, None)]
+
+
+def test_own_tokenizer_in_training_and_scoring(spark, worked, tmp_path):
+    own = Preprocessing(tokenizer=lambda text: F.split(F.trim(text), " +"))
+    path = str(tmp_path / "model")
+    tr.store_model(spark, worked, path, own)
+    model = nb.NaiveBayesModel.load(spark, path, own)
+    got = {tuple(r) for r in tr.predict_test(spark, worked, model).collect()}
+    assert got == {tuple(r) for r in tr.predict_test(spark, worked, prep=SEG).collect()}
+    for other in (None, SEG):
+        with pytest.raises(ValueError):
+            nb.NaiveBayesModel.load(spark, path, other)

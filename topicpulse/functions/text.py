@@ -9,6 +9,7 @@ expressions.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -68,22 +69,34 @@ TOKENIZERS = ("script", "whitespace")
 
 @dataclass(frozen=True)
 class Preprocessing:
-    """Settings of the text preprocessing, stored with a model so scoring repeats them."""
+    """Settings of the text preprocessing, stored with a model so scoring repeats them.
 
-    tokenizer: str = "script"
+    ``tokenizer`` is a name from ``TOKENIZERS`` or a function from a cleaned
+    text to its array of words, such as a pandas UDF around a dictionary
+    segmenter. Words must not hold spaces.
+    """
+
+    tokenizer: str | Callable[[Column], Column] = "script"
     negator: str = DEFAULT_NEGATOR
 
     def __post_init__(self):
-        if self.tokenizer not in TOKENIZERS:
-            raise ValueError(f"unknown tokenizer {self.tokenizer!r}; use one of {TOKENIZERS}")
+        if not callable(self.tokenizer) and self.tokenizer not in TOKENIZERS:
+            raise ValueError(f"unknown tokenizer {self.tokenizer!r}; use one of {TOKENIZERS} or a function")
+
+    def tokenizer_text(self) -> str:
+        """The tokenizer's name, or the expression that its function makes; a UDF shows its name only."""
+        return str(self.tokenizer(F.col("text"))) if callable(self.tokenizer) else self.tokenizer
 
 
-def tokenize(col: Column, tokenizer: str = "script") -> Column:
+def tokenize(col: Column, tokenizer: str | Callable[[Column], Column] = "script") -> Column:
     """Ordered word tokens of a text.
 
     ``script``: each Han character, and each run of other letters or digits.
     ``whitespace``: the white-space separated words of pre-segmented text.
+    A function is applied as it is.
     """
+    if callable(tokenizer):
+        return tokenizer(col)
     if tokenizer == "whitespace":
         return F.filter(F.split(col, r"(?U)\s+"), lambda t: t != "")
     return F.regexp_extract_all(col, F.lit(TOKEN_PATTERN), 0)

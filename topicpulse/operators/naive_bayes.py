@@ -1,55 +1,44 @@
 """Multinomial Naive Bayes (McCallum and Nigam, 1998) as Spark aggregates.
 
-Training is two shuffles: term counts per (text, term), then per
-(term, label). The model is two tables:
+Training takes one shuffle of terms, to counts per (term, label). The model
+is two tables:
 
 * ``classes(label, n_docs, n_tokens, vocab_size, log_prior)``, one row per
   class label, with the unsmoothed empirical prior ``ln(n_docs / N)``;
 * ``terms(term, label, n, log_prob)``, one row per vocabulary term and
   class, with add-one smoothing ``ln((n + 1) / (n_tokens + V))``.
 
-The class table has one row per label and is held on the driver as well
-(like any classifier's prior vector); its size is checked. The term table
-stays distributed. Scoring joins each text's terms to a per-term weight
-vector (broadcast when the vocabulary is proven small, otherwise a shuffle
-join with AQE skew splitting), sums the weights per text with a partial
-aggregate, and applies a max-shifted softmax in plain expressions.
+Scoring joins each text's terms to a per-term weight vector (broadcast when
+terms times classes are proven few, otherwise a salted shuffle join), sums
+the weights per text exactly, and applies a max-shifted softmax. A few
+classes are summed in columns of their own, any number of them in rows; the
+results are the same.
 """
 
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from topicpulse.functions.text import Preprocessing, vectorizer_terms
-from topicpulse.operators.text_jobs import explode_terms
-from topicpulse.session import DEFAULT_BROADCAST_ROWS
+from topicpulse.functions.text import TOKENIZERS, Preprocessing, vectorizer_terms
+from topicpulse.operators.text_jobs import explode_terms, with_terms
 
-# A model with more class labels than this is not a sentiment model; refuse it.
-MAX_CLASSES = 10_000
+# Most weights (terms times classes) that are broadcast to every executor.
+MAX_BROADCAST_WEIGHTS = 4_000_000
 
-CLASS_SCHEMA = T.StructType(
-    [
-        T.StructField("label", T.IntegerType(), False),
-        T.StructField("n_docs", T.LongType(), False),
-        T.StructField("n_tokens", T.LongType(), False),
-        T.StructField("vocab_size", T.LongType(), False),
-        T.StructField("log_prior", T.DoubleType(), False),
-    ]
-)
+# Most classes that are summed in columns of their own.
+MAX_CLASS_COLUMNS = 50
 
 
 @dataclass
 class NaiveBayesModel:
-    """A fitted model: class rows (driver-side, small), term weights (distributed), stop words."""
+    """A fitted model: class rows, term weights, stop words and the preprocessing that both were made with."""
 
-    class_rows: list[Row]
+    classes: DataFrame
     terms: DataFrame
     stopwords: DataFrame
     prep: Preprocessing = Preprocessing()
@@ -59,13 +48,6 @@ class NaiveBayesModel:
         """``term, w``: stored with the model, or gathered from the term rows."""
         return self.vectors if self.vectors is not None else weight_vectors(self)
 
-    @property
-    def labels(self) -> list[int]:
-        return [r.label for r in self.class_rows]
-
-    def classes(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(self.class_rows, CLASS_SCHEMA)
-
     def save(self, path: str) -> None:
         """Write classes, terms, weight vectors, stop words and preprocessing settings under ``path``.
 
@@ -73,13 +55,13 @@ class NaiveBayesModel:
         term weights are computed once.
         """
         spark = self.terms.sparkSession
-        self.classes(spark).coalesce(1).write.mode("errorifexists").parquet(f"{path}/classes")
+        self.classes.coalesce(1).write.mode("errorifexists").parquet(f"{path}/classes")
         self.terms.write.mode("errorifexists").parquet(f"{path}/terms")
-        stored = NaiveBayesModel(self.class_rows, spark.read.parquet(f"{path}/terms"), self.stopwords, self.prep)
+        stored = NaiveBayesModel(self.classes, spark.read.parquet(f"{path}/terms"), self.stopwords, self.prep)
         stored.weight_vectors().write.mode("errorifexists").parquet(f"{path}/vectors")
         self.stopwords.write.mode("errorifexists").parquet(f"{path}/stopwords")
         settings = [
-            ("tokenizer", self.prep.tokenizer),
+            ("tokenizer", self.prep.tokenizer_text()),
             ("negator", self.prep.negator),
             ("format", json.dumps({"version": 1})),
         ]
@@ -88,22 +70,27 @@ class NaiveBayesModel:
         ).parquet(f"{path}/settings")
 
     @staticmethod
-    def load(spark: SparkSession, path: str) -> "NaiveBayesModel":
-        """Read a model written by :meth:`save`."""
-        rows = spark.read.parquet(f"{path}/classes").limit(MAX_CLASSES + 1).collect()
-        if len(rows) > MAX_CLASSES:
-            raise ValueError(f"model at {path} has more than {MAX_CLASSES} classes")
-        rows = sorted(rows, key=lambda r: r.label)
+    def load(spark: SparkSession, path: str, prep: Preprocessing | None = None) -> "NaiveBayesModel":
+        """Read a model written by :meth:`save`.
+
+        A model trained with a tokenizer function needs ``prep`` with that
+        function again, since only its text is stored. Settings other than
+        those of the training are refused.
+        """
         settings = {r.key: r.value for r in spark.read.parquet(f"{path}/settings").collect()}
+        tokenizer = settings.get("tokenizer", "script")
+        negator = settings.get("negator", Preprocessing().negator)
+        if prep is None and tokenizer not in TOKENIZERS:
+            raise ValueError(f"the model at {path} needs its tokenizer function: {tokenizer}")
+        prep = prep or Preprocessing(tokenizer=tokenizer, negator=negator)
+        if (prep.tokenizer_text(), prep.negator) != (tokenizer, negator):
+            raise ValueError(f"the model at {path} was trained with tokenizer {tokenizer} and negator {negator}")
         return NaiveBayesModel(
-            class_rows=[Row(**r.asDict()) for r in rows],
+            classes=spark.read.parquet(f"{path}/classes"),
             terms=spark.read.parquet(f"{path}/terms"),
             stopwords=spark.read.parquet(f"{path}/stopwords"),
             vectors=spark.read.parquet(f"{path}/vectors"),
-            prep=Preprocessing(
-                tokenizer=settings.get("tokenizer", "script"),
-                negator=settings.get("negator", Preprocessing().negator),
-            ),
+            prep=prep,
         )
 
 
@@ -115,10 +102,19 @@ def term_counts(lines: DataFrame, keys: Sequence[str], stopwords: DataFrame | No
 
 
 def term_label_counts(train: DataFrame, stopwords: DataFrame, words_col: str = "words") -> DataFrame:
-    """``term, label, n, n_docs`` over the training lines (``line_id, label, words``)."""
-    tf = term_counts(train, ["line_id", "label"], stopwords, words_col)
-    return tf.groupBy("term", "label").agg(
-        F.sum("tf").alias("n"), F.count(F.lit(1)).alias("n_docs")
+    """``term, label, n, n_docs`` over the training lines (``label, words``).
+
+    Each line gives a row for every occurrence of a term and one more for
+    every distinct term, so that one aggregate counts both.
+    """
+
+    def rows(terms: Column, n: int, n_docs: int) -> Column:
+        return F.transform(terms, lambda t: F.struct(t.alias("term"), F.lit(n).alias("n"), F.lit(n_docs).alias("n_docs")))
+
+    terms = with_terms(train, ["label"], stopwords, words_col)
+    counted = F.concat(rows(F.col("terms"), 1, 0), rows(F.array_distinct("terms"), 0, 1))
+    return terms.select("label", F.inline(counted)).groupBy("term", "label").agg(
+        F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs")
     )
 
 
@@ -138,43 +134,26 @@ def fit(train: DataFrame, stopwords: DataFrame, prep: Preprocessing | None = Non
     vocabulary, the class token totals and the weights all read them.
     """
     term_label = term_label_counts(train, stopwords, words_col).checkpoint()
-    doc_counts = train.groupBy("label").agg(F.count(F.lit(1)).alias("n_docs"))
-    counted = doc_counts.limit(MAX_CLASSES + 1).collect()
-    if len(counted) > MAX_CLASSES:
-        raise ValueError(f"training data has more than {MAX_CLASSES} class labels")
-    docs = {r.label: r.n_docs for r in counted}
-    per_label = term_label.groupBy("label").agg(F.sum("n").alias("n_tokens"))
-    tokens = {r.label: r.n_tokens for r in per_label.collect()}
     vocab = vocabulary(term_label)
-    vocab_size = vocab.count()
-    total = sum(docs.values())
-    class_rows = [
-        Row(label=int(c), n_docs=int(docs[c]), n_tokens=int(tokens.get(c, 0)),
-            vocab_size=int(vocab_size), log_prior=math.log(docs[c] / total))
-        for c in sorted(docs)
-    ]
-    terms = term_weights(vocab, term_label, class_rows)
-    return NaiveBayesModel(class_rows, terms, stopwords, prep or Preprocessing())
-
-
-def _label_lookup(class_rows: Sequence[Row], field: str) -> Column:
-    pairs = []
-    for r in class_rows:
-        pairs += [F.lit(r.label), F.lit(getattr(r, field))]
-    return F.create_map(*pairs)
-
-
-def term_weights(vocab: DataFrame, term_label: DataFrame, class_rows: Sequence[Row]) -> DataFrame:
+    docs = train.groupBy("label").agg(F.count(F.lit(1)).alias("n_docs")).checkpoint()
+    tokens = term_label.groupBy("label").agg(F.sum("n").alias("n_tokens"))
+    classes = docs.join(tokens, "label", "left").select(
+        F.col("label").cast("int").alias("label"),
+        "n_docs",
+        F.coalesce("n_tokens", F.lit(0)).cast("long").alias("n_tokens"),
+        F.lit(vocab.count()).cast("long").alias("vocab_size"),
+        F.log(F.col("n_docs") / docs.agg(F.sum("n_docs")).scalar()).alias("log_prior"),
+    ).checkpoint()
+    return NaiveBayesModel(classes, term_weights(vocab, term_label, classes), stopwords, prep or Preprocessing())
+
+
+def term_weights(vocab: DataFrame, term_label: DataFrame, classes: DataFrame) -> DataFrame:
     """``term, label, n, log_prob`` for every vocabulary term and class, zero counts included."""
-    labels = [r.label for r in class_rows]
-    vocab_size = class_rows[0].vocab_size if class_rows else 0
-    grid = vocab.select("term", F.explode(F.array(*[F.lit(c) for c in labels])).alias("label"))
-    counts = term_label.select("term", "label", "n")
+    per_class = classes.agg(F.collect_list(F.struct("label", (F.col("n_tokens") + F.col("vocab_size")).alias("total"))))
+    grid = vocab.select("term", per_class.scalar().alias("classes")).select("term", F.inline("classes"))
     n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
-    denom = _label_lookup(class_rows, "n_tokens")[F.col("label")] + F.lit(vocab_size)
-    return grid.join(counts, ["term", "label"], "left").select(
-        "term", F.col("label").cast("int").alias("label"), n.alias("n"),
-        F.log((n + 1) / denom).alias("log_prob"),
+    return grid.join(term_label.select("term", "label", "n"), ["term", "label"], "left").select(
+        "term", "label", n.alias("n"), F.log((n + 1) / F.col("total")).alias("log_prob")
     )
 
 
@@ -187,20 +166,21 @@ def weight_vectors(model: NaiveBayesModel) -> DataFrame:
 
 
 def score_terms(model: NaiveBayesModel, exploded: DataFrame, keys: Sequence[str],
-                max_broadcast_terms: int = DEFAULT_BROADCAST_ROWS, salt_buckets: int = 16) -> DataFrame:
+                max_broadcast_weights: int = MAX_BROADCAST_WEIGHTS, salt_buckets: int = 16,
+                max_class_columns: int = MAX_CLASS_COLUMNS) -> DataFrame:
     """Score texts given one row per term occurrence (``keys..., term``; a null term for none).
 
     Returns ``keys..., score, prediction``: score is the posterior of the
     second-smallest label (null with a single class), prediction the most
     probable label with ties to the smallest. Unknown terms weigh nothing,
-    so a text with no known term gets the prior.
+    so a text with no known term gets the prior. A model without classes
+    gives nulls.
     """
-    rows = model.class_rows
-    k = len(rows)
+    rows = model.classes.orderBy("label").limit(max_class_columns + 1).collect()
+    few = 0 < len(rows) <= max_class_columns
+    n_classes = len(rows) if few else model.classes.count()
     w = model.weight_vectors()
-    if rows and rows[0].vocab_size <= max_broadcast_terms:
-        # One weight row per vocabulary term; the model records the
-        # vocabulary size, so the broadcast side is known to be small.
+    if not rows or rows[0].vocab_size * n_classes <= max_broadcast_weights:
         joined = exploded.join(F.broadcast(w), "term", "left")
     else:
         # A shuffle join on term would send every occurrence of a frequent
@@ -210,10 +190,17 @@ def score_terms(model: NaiveBayesModel, exploded: DataFrame, keys: Sequence[str]
         salted = exploded.withColumn("_salt", salt)
         copies = w.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
         joined = salted.join(copies, ["term", "_salt"], "left").drop("_salt")
-    # Decimal sums do not depend on the order of the rows, so equal texts get
-    # equal scores whichever join was chosen.
-    weight = [F.coalesce(F.col("w")[i], F.lit(0.0)).cast("decimal(28,18)") for i in range(k)]
-    sums = joined.groupBy(*keys).agg(*[F.sum(x).cast("double").alias(f"_s{i}") for i, x in enumerate(weight)])
+    return _posterior_by_columns(joined, keys, rows) if few else _posterior_by_rows(joined, keys, model.classes)
+
+
+def _exact_sum(weight: Column) -> Column:
+    """A sum that does not depend on the order of the rows, so equal texts get equal scores."""
+    return F.sum(weight.cast("decimal(28,18)")).cast("double")
+
+
+def _posterior_by_columns(joined: DataFrame, keys: Sequence[str], rows: Sequence[Row]) -> DataFrame:
+    k = len(rows)
+    sums = joined.groupBy(*keys).agg(*[_exact_sum(F.coalesce(F.col("w")[i], F.lit(0.0))).alias(f"_s{i}") for i in range(k)])
     joints = [F.lit(r.log_prior) + F.col(f"_s{i}") for i, r in enumerate(rows)]
     top = F.greatest(*joints) if k > 1 else joints[0]
     if k >= 2:
@@ -225,6 +212,25 @@ def score_terms(model: NaiveBayesModel, exploded: DataFrame, keys: Sequence[str]
     return sums.select(*keys, score.alias("score"), prediction.cast("int").alias("prediction"))
 
 
+def _posterior_by_rows(joined: DataFrame, keys: Sequence[str], classes: DataFrame) -> DataFrame:
+    """The same for any number of classes: weights are summed per text and class, then gathered per text."""
+    weights = joined.select(*keys, F.posexplode_outer("w").alias("_i", "_w"))
+    sums = weights.groupBy(*keys, "_i").agg(_exact_sum(F.col("_w")).alias("_s"))
+    known = F.when(F.col("_i").isNotNull(), F.struct("_i", "_s"))
+    texts = sums.groupBy(*keys).agg(F.sort_array(F.collect_list(known)).alias("_sums"))
+    priors = classes.agg(F.sort_array(F.collect_list(F.struct("label", "log_prior")))).scalar()
+    texts = texts.withColumn("_classes", priors)
+    texts = texts.withColumn("_joint", F.transform(
+        "_classes", lambda c, i: c["log_prior"] + F.coalesce(F.get(F.col("_sums"), i)["_s"], F.lit(0.0))
+    )).withColumn("_top", F.array_max("_joint"))
+    total = F.aggregate("_joint", F.lit(0.0), lambda sofar, j: sofar + F.exp(j - F.col("_top")))
+    best = F.array_position("_joint", F.col("_top")).cast("int") - 1
+    return texts.select(
+        *keys, (F.exp(F.get("_joint", F.lit(1)) - F.col("_top")) / total).alias("score"),
+        F.get("_classes", best)["label"].alias("prediction"),
+    )
+
+
 def score_words(model: NaiveBayesModel, df: DataFrame, keys: Sequence[str],
                 words_col: str = "words") -> DataFrame:
     """Score preprocessed texts: ``keys..., score, prediction`` for every row of ``df``.

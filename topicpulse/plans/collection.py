@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topicpulse.functions.text import DEFAULT_SENTENCE_DELIMITERS
+from topicpulse.functions.text import DEFAULT_SENTENCE_DELIMITERS, Preprocessing
 from topicpulse.functions.text import split_sentences as split_pieces
 from topicpulse.functions.wire import encode_payload, local_time_text, producer_key
 from topicpulse.operators import naive_bayes as nb
@@ -120,12 +120,14 @@ def split_sentences(spark: SparkSession, data_dir: str,
     return tj.explode_sentences(post_texts(spark, data_dir), ["page_id", "post_pos"], "text", delimiters)
 
 
-def trained_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> nb.NaiveBayesModel:
+def trained_model(spark: SparkSession, data_dir: str, model_dir: str | None = None,
+                  prep: Preprocessing | None = None) -> nb.NaiveBayesModel:
     """The model saved in ``model_dir``; by default that of this folder's corpus (trained if not stored yet).
 
-    With ``model_dir``, the corpus isn't read.
+    With ``model_dir``, the corpus isn't read. A model with a tokenizer
+    function needs ``prep`` with that function.
     """
-    return nb.NaiveBayesModel.load(spark, model_dir) if model_dir else stored_model(spark, data_dir)
+    return nb.NaiveBayesModel.load(spark, model_dir, prep) if model_dir else stored_model(spark, data_dir, prep)
 
 
 def _scored(model: nb.NaiveBayesModel, df: DataFrame, keys: list[str], text_col: str = "text") -> DataFrame:
@@ -191,14 +193,14 @@ def _quarantine(spark: SparkSession, data_dir: str, parsed: DataFrame, run: str)
 
 
 def topic_report(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                 model_dir: str | None = None) -> DataFrame:
+                 model_dir: str | None = None, prep: Preprocessing | None = None) -> DataFrame:
     """The crawler's report: mean post score per kept topic, skipping row 0 and adverts.
 
     Failing pages are written to ``<run_dir>/page_rejects``. The model is that
     of ``model_dir``, or else of the folder's own corpus.
     """
     run = run_dir or new_work_dir(spark, "topic_report")
-    model = trained_model(spark, data_dir, model_dir)
+    model = trained_model(spark, data_dir, model_dir, prep)
     parsed = parsed_search_pages(spark, data_dir)
     _quarantine(spark, data_dir, parsed, run)
     kept = tp.drop_promoted(tp.drop_pinned(extract_trending(spark, data_dir))).select(
@@ -227,7 +229,8 @@ def score_events(model: nb.NaiveBayesModel, pairs: DataFrame) -> DataFrame:
 
 def pages_to_score_events(spark: SparkSession, data_dir: str, publish_dir: str | None = None,
                           run_dir: str | None = None, kafka_servers: str | None = None,
-                          kafka_topic: str = DEFAULT_TOPIC, model_dir: str | None = None) -> DataFrame:
+                          kafka_topic: str = DEFAULT_TOPIC, model_dir: str | None = None,
+                          prep: Preprocessing | None = None) -> DataFrame:
     """The producer: one scored, encoded event per post of each kept topic.
 
     Events are published to ``publish_dir`` (Kafka's record columns
@@ -238,7 +241,7 @@ def pages_to_score_events(spark: SparkSession, data_dir: str, publish_dir: str |
     """
     run = run_dir or new_work_dir(spark, "pages_to_events")
     publish_dir = publish_dir or f"{run}/published"
-    model = trained_model(spark, data_dir, model_dir)
+    model = trained_model(spark, data_dir, model_dir, prep)
     parsed = parsed_search_pages(spark, data_dir)
     _quarantine(spark, data_dir, parsed, run)
     events = score_events(model, _producer_topic_posts(spark, data_dir, parsed))
@@ -297,12 +300,11 @@ def model_drift(spark: SparkSession, data_dir: str, model: nb.NaiveBayesModel |
     counts = scored.groupBy("snapshot_id", F.col("prediction").alias("label")).agg(
         F.count(F.lit(1)).alias("n_predicted")
     )
-    priors = model.classes(spark).select("label", F.exp("log_prior").alias("prior"))
+    priors = model.classes.select("label", F.exp("log_prior").alias("prior"))
     fetches = load_table(spark, data_dir, "list_pages").select("snapshot_id", "fetched_at").distinct()
-    grid = per_fetch.select(
-        "snapshot_id", "n_posts", F.explode(F.array(*[F.lit(c) for c in model.labels])).alias("label")
-    )
-    rows = grid.join(counts, ["snapshot_id", "label"], "left").join(F.broadcast(priors), "label", "inner")
+    labels = model.classes.agg(F.collect_list("label")).scalar()
+    grid = per_fetch.withColumn("labels", labels).select("snapshot_id", "n_posts", F.explode("labels").alias("label"))
+    rows = grid.join(counts, ["snapshot_id", "label"], "left").join(priors, "label", "inner")
     n = F.coalesce(F.col("n_predicted"), F.lit(0)).cast("long")
     return rows.join(fetches, "snapshot_id", "inner").select(
         "snapshot_id", "fetched_at", F.col("label").cast("int").alias("label"), "n_posts",

@@ -352,7 +352,7 @@ def train_model(spark: SparkSession, data_dir: str, prep: Preprocessing | None =
 
 def nb_class_stats(spark: SparkSession, data_dir: str, prep: Preprocessing | None = None) -> DataFrame:
     """Documents, tokens, vocabulary size and log prior per class label."""
-    return train_model(spark, data_dir, prep).classes(spark)
+    return train_model(spark, data_dir, prep).classes
 
 
 def nb_term_weights(spark: SparkSession, data_dir: str, prep: Preprocessing | None = None) -> DataFrame:
@@ -424,7 +424,7 @@ def train_evaluate_model(
         spark.createDataFrame([("complete",)], "value string").coalesce(1).write.text(
             f"{model_dir}/{MODEL_COMPLETE}"
         )
-    stored = nb.NaiveBayesModel.load(spark, model_dir)
+    stored = nb.NaiveBayesModel.load(spark, model_dir, prep)
     test = _split_words(spark, data_dir, "test", prep, prepared)
     pred = nb.score_words(stored, test, ["line_id", "label"])
     return metrics.classification_report(pred).unionByName(metrics.accuracy_report_row(pred))
@@ -443,23 +443,23 @@ MODEL_COMPLETE = "complete"
 
 
 def training_fingerprint(spark: SparkSession, data_dir: str, prep: Preprocessing | None = None) -> str:
-    """A digest of the training inputs: every corpus line and stop word, and the preprocessing settings.
+    """A digest of the training inputs: names, sizes and times of their files, and the preprocessing settings.
 
-    Row hashes are summed (as decimals, so the sum cannot overflow), which
-    is independent of file layout and row order and still counts repeats.
+    No column is read, so finding a stored model costs little however large
+    the corpus. File hashes are summed as decimals, which cannot overflow.
     """
     prep = prep or Preprocessing()
 
-    def digest(df: DataFrame) -> str:
-        row = df.agg(
+    def digest(name: str) -> str:
+        file = [f"_metadata.{field}" for field in ("file_path", "file_size", "file_modification_time")]
+        files = load_table(spark, data_dir, name).select(*file).distinct()
+        row = files.agg(
             F.count(F.lit(1)).alias("n"),
-            F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h"),
+            F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)")).alias("h"),
         ).first()
         return f"{row.n}:{row.h}"
 
-    lines = load_table(spark, data_dir, "corpus_lines").select("line_id", "split", "line")
-    words = load_table(spark, data_dir, "stopwords").select("word")
-    text = "|".join([digest(lines), digest(words), prep.tokenizer, prep.negator, "v1"])
+    text = "|".join([digest("corpus_lines"), digest("stopwords"), prep.tokenizer_text(), prep.negator, "v2"])
     return hashlib.sha256(text.encode("utf-8")).hexdigest()[:32]
 
 
@@ -487,12 +487,12 @@ def stored_model(spark: SparkSession, data_dir: str, prep: Preprocessing | None
         path = f"{base}/{uuid.uuid4().hex}"
         train_model(spark, data_dir, prep).save(path)
         spark.createDataFrame([("complete",)], "value string").coalesce(1).write.text(f"{path}/{MODEL_COMPLETE}")
-    return nb.NaiveBayesModel.load(spark, path)
+    return nb.NaiveBayesModel.load(spark, path, prep)
 
 
-def model_rows(model: nb.NaiveBayesModel, spark: SparkSession) -> DataFrame:
+def model_rows(model: nb.NaiveBayesModel) -> DataFrame:
     """The model as one table: class rows (term null) and term rows."""
-    classes = model.classes(spark).select(
+    classes = model.classes.select(
         F.lit("class").alias("kind"), "label", F.lit(None).cast("string").alias("term"),
         F.col("n_docs").alias("n"), F.col("log_prior").alias("log_weight"),
     )
@@ -507,7 +507,7 @@ def save_load_model(spark: SparkSession, data_dir: str, model_dir: str | None =
     """Write the trained model and read it back in a separate session; returns the reloaded rows."""
     path = store_model(spark, data_dir, model_dir, prep)
     other = spark.newSession()
-    return model_rows(nb.NaiveBayesModel.load(other, path), other)
+    return model_rows(nb.NaiveBayesModel.load(other, path, prep))
 
 
 def class_top_terms(spark: SparkSession, data_dir: str, k: int = 20,
