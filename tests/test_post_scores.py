@@ -8,8 +8,10 @@ the other way round.
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from topicpulse.plans import collection as co
+from topicpulse.sources.pages import PageLayout
 
 T0 = datetime(2026, 3, 1, 8, 0, 0)
 
@@ -89,3 +91,25 @@ def test_topics(spark, tables):
     assert rows(events, "rank", "title", "post_pos", "sentiment_score") == close(
         (1, "P", 0, 1 / 3), *((rank, "A", *post) for rank in (2, 3) for post in posts)
     )
+
+
+def test_changed_page_layout(spark, tables, tmp_path):
+    folder = str(tmp_path / "renamed")
+    # The same pages with made-up new names in their markup.
+    new = PageLayout(list_root="hot", feed_path=("main", "feed"), post="item", post_action="post",
+                     post_path=("box", "words"), text="line", short_type="brief")
+    names = {"pl_top_realtimehot": "hot", "<div class='m-main'><div class='m-wrap'><div class='m-con-l'>": "<div class='main'><div class='feed'><div>",
+             "card-wrap": "item", "feed_list_item": "post", "class='card'": "class='box'", "class='content'": "class='words'",
+             "class='txt'": "class='line'", "feed_list_content": "brief"}
+    for name in ("corpus_lines", "stopwords", "list_pages", "search_pages"):
+        table = spark.read.parquet(f"{tables}/{name}.parquet")
+        if "html" in table.columns:
+            for old, changed in names.items():
+                table = table.withColumn("html", F.replace("html", F.lit(old), F.lit(changed)))
+        table.write.parquet(f"{folder}/{name}.parquet")
+    columns = ["rank", "title", "post_pos", "sentiment_score"]
+    published = rows(co.pages_to_score_events(spark, folder, layout=new), *columns)
+    assert published == rows(co.pages_to_score_events(spark, tables), *columns) and len(published) > 0
+    reported = rows(co.topic_report(spark, folder, layout=new), "title", "mean_score")
+    assert reported == rows(co.topic_report(spark, tables), "title", "mean_score")
+    assert co.extract_posts(spark, folder).count() == 0

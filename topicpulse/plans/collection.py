@@ -21,6 +21,7 @@ from topicpulse.operators import topics as tp
 from topicpulse.plans.training import stored_model
 from topicpulse.session import ensure_partitions, load_table, materialize, new_work_dir
 from topicpulse.sources import pages as pg
+from topicpulse.sources.pages import DEFAULT_LAYOUT, PageLayout
 from topicpulse.sources.wire import DEFAULT_TOPIC, publish_to_kafka
 
 
@@ -32,24 +33,25 @@ def _search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ensure_partitions(load_table(spark, data_dir, "search_pages"), "page_id")
 
 
-def parsed_list_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pg.parse_list_pages(_list_pages(spark, data_dir))
+def parsed_list_pages(spark: SparkSession, data_dir: str, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
+    return pg.parse_list_pages(_list_pages(spark, data_dir), layout)
 
 
-def parsed_search_pages(spark: SparkSession, data_dir: str, stored: bool = True) -> DataFrame:
+def parsed_search_pages(spark: SparkSession, data_dir: str, stored: bool = True,
+                        layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Parsed search pages; with ``stored`` they are written once to the shared folder."""
-    parsed = pg.parse_search_pages(_search_pages(spark, data_dir))
+    parsed = pg.parse_search_pages(_search_pages(spark, data_dir), layout)
     return materialize(parsed, "search_pages_parsed") if stored else parsed
 
 
-def extract_trending(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_trending(spark: SparkSession, data_dir: str, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Ordered title, heat text and link of every list row of every distinct list fetch."""
-    return pg.trending_from_parsed(parsed_list_pages(spark, data_dir))
+    return pg.trending_from_parsed(parsed_list_pages(spark, data_dir, layout))
 
 
-def extract_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_posts(spark: SparkSession, data_dir: str, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
     """One row per feed post of every search page that passes extraction."""
-    posts = pg.posts_from_parsed(parsed_search_pages(spark, data_dir, stored=False))
+    posts = pg.posts_from_parsed(parsed_search_pages(spark, data_dir, stored=False, layout=layout))
     return posts.select("page_id", "snapshot_id", "title", "post_pos", "short_text", "full_text")
 
 
@@ -70,9 +72,9 @@ def drop_pinned_row(spark: SparkSession, data_dir: str) -> DataFrame:
     return tp.drop_pinned(extract_trending(spark, data_dir))
 
 
-def rank_kept_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_kept_topics(spark: SparkSession, data_dir: str, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Kept topics numbered 1..n per list fetch, as the producer numbers them."""
-    return tp.rank_kept(extract_trending(spark, data_dir))
+    return tp.rank_kept(extract_trending(spark, data_dir, layout))
 
 
 def rank_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,8 +174,9 @@ def sentence_mean_score(spark: SparkSession, data_dir: str, model: nb.NaiveBayes
     )
 
 
-def _producer_topic_posts(spark: SparkSession, data_dir: str, parsed: DataFrame) -> DataFrame:
-    ranked = rank_kept_topics(spark, data_dir).select("snapshot_id", "rank", "row_pos", "title")
+def _producer_topic_posts(spark: SparkSession, data_dir: str, parsed: DataFrame,
+                          layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
+    ranked = rank_kept_topics(spark, data_dir, layout).select("snapshot_id", "rank", "row_pos", "title")
     return _topic_posts(parsed, ranked)
 
 
@@ -187,13 +190,14 @@ def topic_mean_score(spark: SparkSession, data_dir: str, model: nb.NaiveBayesMod
     )
 
 
-def _quarantine(spark: SparkSession, data_dir: str, parsed: DataFrame, run: str) -> None:
-    rejects = pg.rejects_from_parsed(parsed_list_pages(spark, data_dir), parsed)
+def _quarantine(spark: SparkSession, data_dir: str, parsed: DataFrame, run: str, layout: PageLayout) -> None:
+    rejects = pg.rejects_from_parsed(parsed_list_pages(spark, data_dir, layout), parsed)
     rejects.write.mode("errorifexists").parquet(f"{run}/page_rejects")
 
 
 def topic_report(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                 model_dir: str | None = None, prep: Preprocessing | None = None) -> DataFrame:
+                 model_dir: str | None = None, prep: Preprocessing | None = None,
+                 layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
     """The crawler's report: mean post score per kept topic, skipping row 0 and adverts.
 
     Failing pages are written to ``<run_dir>/page_rejects``. The model is that
@@ -201,9 +205,9 @@ def topic_report(spark: SparkSession, data_dir: str, run_dir: str | None = None,
     """
     run = run_dir or new_work_dir(spark, "topic_report")
     model = trained_model(spark, data_dir, model_dir, prep)
-    parsed = parsed_search_pages(spark, data_dir)
-    _quarantine(spark, data_dir, parsed, run)
-    kept = tp.drop_promoted(tp.drop_pinned(extract_trending(spark, data_dir))).select(
+    parsed = parsed_search_pages(spark, data_dir, layout=layout)
+    _quarantine(spark, data_dir, parsed, run, layout)
+    kept = tp.drop_promoted(tp.drop_pinned(extract_trending(spark, data_dir, layout))).select(
         "snapshot_id", "row_pos", "title"
     )
     pairs = _topic_posts(parsed, kept)
@@ -230,7 +234,7 @@ def score_events(model: nb.NaiveBayesModel, pairs: DataFrame) -> DataFrame:
 def pages_to_score_events(spark: SparkSession, data_dir: str, publish_dir: str | None = None,
                           run_dir: str | None = None, kafka_servers: str | None = None,
                           kafka_topic: str = DEFAULT_TOPIC, model_dir: str | None = None,
-                          prep: Preprocessing | None = None) -> DataFrame:
+                          prep: Preprocessing | None = None, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
     """The producer: one scored, encoded event per post of each kept topic.
 
     Events are published to ``publish_dir`` (Kafka's record columns
@@ -242,9 +246,9 @@ def pages_to_score_events(spark: SparkSession, data_dir: str, publish_dir: str |
     run = run_dir or new_work_dir(spark, "pages_to_events")
     publish_dir = publish_dir or f"{run}/published"
     model = trained_model(spark, data_dir, model_dir, prep)
-    parsed = parsed_search_pages(spark, data_dir)
-    _quarantine(spark, data_dir, parsed, run)
-    events = score_events(model, _producer_topic_posts(spark, data_dir, parsed))
+    parsed = parsed_search_pages(spark, data_dir, layout=layout)
+    _quarantine(spark, data_dir, parsed, run, layout)
+    events = score_events(model, _producer_topic_posts(spark, data_dir, parsed, layout))
     events.write.mode("errorifexists").parquet(publish_dir)
     published = spark.read.parquet(publish_dir)
     if kafka_servers:

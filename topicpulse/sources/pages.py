@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -24,7 +25,28 @@ from pyspark.sql import functions as F
 from topicpulse.sources import html_tree
 from topicpulse.sources.html_tree import Element, first, parse_html
 
-LIST_ROOT_ID = "pl_top_realtimehot"
+@dataclass(frozen=True)
+class PageLayout:
+    """Where the pages hold their content; change it when the site changes its markup.
+
+    ``list_root`` is the id of the element around the trending table.
+    Posts lie in nested ``div`` elements with the classes of ``feed_path``;
+    each is a ``div`` with the class ``post`` and the action type
+    ``post_action``, and its text lies below the classes of ``post_path``,
+    in paragraphs of the class ``text`` with the given node types.
+    """
+
+    list_root: str = "pl_top_realtimehot"
+    feed_path: tuple[str, ...] = ("m-main", "m-wrap", "m-con-l")
+    post: str = "card-wrap"
+    post_action: str = "feed_list_item"
+    post_path: tuple[str, ...] = ("card", "card-feed", "content")
+    text: str = "txt"
+    short_type: str = "feed_list_content"
+    full_type: str = "feed_list_content_full"
+
+
+DEFAULT_LAYOUT = PageLayout()
 
 # Pages parsed before their rows are handed back to Spark, bounding worker memory.
 PAGES_PER_OUTPUT = 500
@@ -39,11 +61,11 @@ POSTS_SCHEMA = (
 )
 
 
-def trending_rows(html: str) -> list[tuple[str | None, str | None, str | None]]:
+def trending_rows(html: str, layout: PageLayout = DEFAULT_LAYOUT) -> list[tuple[str | None, str | None, str | None]]:
     """(title, hot_score, href) for each list row of a trending-list page, in document order.
 
     Rows are ``tr`` children of a ``tbody`` child of a ``table`` child of the
-    element with id ``pl_top_realtimehot``. In the second ``td`` of a row,
+    element with the layout's root id. In the second ``td`` of a row,
     the title is the first direct text node of an ``a`` child and the heat
     the first direct text node of a ``span`` child; neither is trimmed.
     """
@@ -56,7 +78,7 @@ def trending_rows(html: str) -> list[tuple[str | None, str | None, str | None]]:
         table = tbody.parent
         if table is None or table.tag != "table" or table.parent is None:
             continue
-        if table.parent.attrs.get("id") != LIST_ROOT_ID:
+        if table.parent.attrs.get("id") != layout.list_root:
             continue
         cells = [c for c in tr.elements() if c.tag == "td"]
         title = hot = href = None
@@ -78,41 +100,41 @@ def trending_rows(html: str) -> list[tuple[str | None, str | None, str | None]]:
     return rows
 
 
-def _feed_container(root: Element) -> Element | None:
+def _feed_container(root: Element, path: tuple[str, ...]) -> Element | None:
     # A page without a <body> tag has an implied body holding its content.
     body = first(root.descendants(), "body") or root
     node = body
-    for cls in ("m-main", "m-wrap", "m-con-l"):
+    for cls in path:
         if node is None:
             return None
         node = first(node.descendants(), "div", cls)
     return node
 
 
-def feed_posts(html: str) -> tuple[str | None, list[tuple[str, str | None]]]:
+def feed_posts(html: str, layout: PageLayout = DEFAULT_LAYOUT) -> tuple[str | None, list[tuple[str, str | None]]]:
     """(reason, [(short_text, full_text), ...]) of a search page.
 
-    reason is ``no_container`` when m-main, m-wrap or m-con-l is
+    reason is ``no_container`` when an element of the feed's path is
     missing and ``bad_card`` when a feed post lacks its card, feed, content
     or short paragraph; then no post is returned.
     """
     root = parse_html(html)
-    container = _feed_container(root)
+    container = _feed_container(root, layout.feed_path)
     if container is None:
         return "no_container", []
     posts = []
     for item in container.descendants():
-        if item.tag != "div" or not item.has_class("card-wrap"):
+        if item.tag != "div" or not item.has_class(layout.post):
             continue
-        if item.attrs.get("action-type") != "feed_list_item":
+        if item.attrs.get("action-type") != layout.post_action:
             continue
         node = item
-        for cls in ("card", "card-feed", "content"):
+        for cls in layout.post_path:
             node = first(node.descendants(), "div", cls) if node is not None else None
-        short = first(node.descendants(), "p", "txt", node_type="feed_list_content") if node else None
+        short = first(node.descendants(), "p", layout.text, node_type=layout.short_type) if node else None
         if short is None:
             return "bad_card", []
-        full = first(node.descendants(), "p", "txt", node_type="feed_list_content_full")
+        full = first(node.descendants(), "p", layout.text, node_type=layout.full_type)
         posts.append((short.text(), full.text() if full is not None else None))
     return None, posts
 
@@ -121,7 +143,7 @@ def _status(pdf: pd.DataFrame) -> list[int | None]:
     return [None if pd.isna(v) else int(v) for v in pdf["status"]]
 
 
-def _trending_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _trending_batches(batches: Iterator[pd.DataFrame], layout: PageLayout) -> Iterator[pd.DataFrame]:
     cols = ["snapshot_id", "row_pos", "title", "hot_score", "href", "status", "reason"]
     for pdf in batches:
         out = []
@@ -129,7 +151,7 @@ def _trending_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
             if html is None:
                 out.append((sid, None, None, None, None, status, "missing"))
             else:
-                rows = trending_rows(html)
+                rows = trending_rows(html, layout)
                 if not rows:
                     out.append((sid, None, None, None, None, status, "no_rows"))
                 for pos, (title, hot, href) in enumerate(rows):
@@ -141,7 +163,7 @@ def _trending_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
             yield pd.DataFrame(out, columns=cols)
 
 
-def _posts_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _posts_batches(batches: Iterator[pd.DataFrame], layout: PageLayout) -> Iterator[pd.DataFrame]:
     cols = ["page_id", "snapshot_id", "title", "fetched_at", "post_pos", "short_text", "full_text",
             "status", "reason"]
     for pdf in batches:
@@ -151,7 +173,7 @@ def _posts_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if html is None:
                 out.append((pid, sid, title, at, None, None, None, status, "missing"))
             else:
-                reason, posts = feed_posts(html)
+                reason, posts = feed_posts(html, layout)
                 if reason or not posts:
                     # A page with containers and no post is empty, not rejected.
                     out.append((pid, sid, title, at, None, None, None, status, reason))
@@ -174,7 +196,7 @@ def _ship_parsers() -> None:
         cloudpickle.register_pickle_by_value(module)
 
 
-def parse_list_pages(pages: DataFrame) -> DataFrame:
+def parse_list_pages(pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
     """List rows of every distinct snapshot, with a reason row for pages without rows.
 
     A snapshot stored more than once is parsed once: copies are identical
@@ -183,14 +205,14 @@ def parse_list_pages(pages: DataFrame) -> DataFrame:
     """
     _ship_parsers()
     distinct = pages.select("snapshot_id", "status", "html").distinct()
-    return distinct.mapInPandas(_trending_batches, TRENDING_SCHEMA)
+    return distinct.mapInPandas(lambda batches: _trending_batches(batches, layout), TRENDING_SCHEMA)
 
 
-def parse_search_pages(pages: DataFrame) -> DataFrame:
+def parse_search_pages(pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Feed posts of every search page, with a row per page that has no post (reason null if empty)."""
     _ship_parsers()
     cols = ["page_id", "snapshot_id", "title", "fetched_at", "status", "html"]
-    return pages.select(*cols).mapInPandas(_posts_batches, POSTS_SCHEMA)
+    return pages.select(*cols).mapInPandas(lambda batches: _posts_batches(batches, layout), POSTS_SCHEMA)
 
 
 def trending_from_parsed(parsed: DataFrame) -> DataFrame:
