@@ -25,7 +25,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from topicpulse.functions.text import TOKENIZERS, Preprocessing, vectorizer_terms
-from topicpulse.operators.text_jobs import explode_terms, with_terms
+from topicpulse.operators.text_jobs import explode_terms
+from topicpulse.session import checked_broadcast
 
 # Most weights (terms times classes) that are broadcast to every executor.
 MAX_BROADCAST_WEIGHTS = 4_000_000
@@ -105,17 +106,16 @@ def term_label_counts(train: DataFrame, stopwords: DataFrame, words_col: str = "
     """``term, label, n, n_docs`` over the training lines (``label, words``).
 
     Each line gives a row for every occurrence of a term and one more for
-    every distinct term, so that one aggregate counts both.
+    every distinct term, so that one aggregate counts both. Stop words are
+    removed from the counts, which are far fewer than the occurrences.
     """
-
-    def rows(terms: Column, n: int, n_docs: int) -> Column:
-        return F.transform(terms, lambda t: F.struct(t.alias("term"), F.lit(n).alias("n"), F.lit(n_docs).alias("n_docs")))
-
-    terms = with_terms(train, ["label"], stopwords, words_col)
-    counted = F.concat(rows(F.col("terms"), 1, 0), rows(F.array_distinct("terms"), 0, 1))
-    return terms.select("label", F.inline(counted)).groupBy("term", "label").agg(
-        F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs")
+    terms = train.select("label", vectorizer_terms(F.col(words_col)).alias("terms"))
+    rows = terms.select(
+        "label", F.size("terms").alias("size"), F.posexplode(F.concat("terms", F.array_distinct("terms"))).alias("pos", "term")
     )
+    occurs = (F.col("pos") < F.col("size")).cast("long")
+    counts = rows.groupBy("term", "label").agg(F.sum(occurs).alias("n"), F.sum(1 - occurs).alias("n_docs"))
+    return counts.join(checked_broadcast(stopwords.select(F.col("word").alias("term"))), "term", "left_anti")
 
 
 def vocabulary(term_label: DataFrame) -> DataFrame:
