@@ -66,6 +66,22 @@ def test_language_model(stored, corpus):
     assert ngram_model.score(docs, F.lit(None).cast("boolean")).agg(F.max("train_tokens")).first()[0] == 0
 
 
+def test_language_model_knows_more_than_pairs(stored):
+    # Both held-out texts have only pairs of words that were learnt equally often.
+    learnt = ["a b c", "d b e"] * 20
+    docs = stored(list(enumerate([*learnt, "a b c", "a b e"])), "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in ngram_model.score(docs, F.col("doc_id") < len(learnt)).collect()}
+    tokens, kinds, cut = 160, 6, ngram_model.DISCOUNT
+    single = lambda n: (n + 0.5) / (tokens + 0.5 * (kinds + 1))
+    after = lambda n, total, followers, shorter: max(n - cut, 0) / total + cut * followers / total * shorter
+    a = after(20, 40, 2, single(20))
+    b = after(20, 20, 1, after(20, 20, 1, single(40)))
+    end = b  # follows the only pair of words that it was seen after, as b does
+    for doc_id, c in ((40, 20), (41, 0)):
+        want = math.log10(a * b * after(c, 20, 1, after(20, 40, 2, single(20))) * end)
+        assert math.isclose(scores[doc_id], want, abs_tol=0.005)
+
+
 def test_elias_fano():
     rng = np.random.default_rng(3)
     for n, universe in ((0, 1), (1, 1), (500, 300), (500, 1 << 45)):

@@ -1,10 +1,12 @@
 """Language-model scores from a compact n-gram trie spread over shards.
 
 The first level of the trie is the vocabulary, the second holds the words seen
-after each one. Successors are kept relative to their context as a rising
-sequence in Elias-Fano form, beside quantised smoothed probabilities.
-Probabilities use absolute discounting: what is taken from the seen successors
-of a word goes to all words in proportion to their own frequency.
+after each one, the third those seen after each pair of words. Successors are
+kept relative to their context as a rising sequence in Elias-Fano form, beside
+quantised smoothed probabilities. Probabilities use absolute discounting: what
+is taken from the seen successors of a context goes to all words in proportion
+to their probability after the shorter context, and in the end to their own
+frequency.
 
 The trie is never gathered in one place. Each shard builds the part for its
 contexts from the counts that the blocks of documents send, and answers the
@@ -22,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from topicpulse.llm.blocks import MESSAGE, ask, deal, hash_words, mix, pack_messages, split_by_shard, told, unpack
 from topicpulse.llm.columns import binary, with_fields
 
-#: Taken from the count of every seen pair of words.
+#: Taken from the count of every seen pair and triple of words.
 DISCOUNT = 0.75
 
 #: Steps of the quantised probabilities in a factor of ten.
@@ -31,12 +33,15 @@ STEPS = 4000
 #: Bits of a successor's hash within its context.
 SUCCESSOR_BITS = 40
 
-#: Bytes of text in a block; pairs of tokens take more room than the text itself.
+#: Bytes of text in a block; pairs and triples of tokens take more room than the text itself.
 BLOCK_BYTES = 12_000_000
 
 #: The successors of a context are spread over one more part for each so many occurrences.
 PART_COUNT = 2_000_000
 
+#: Kinds of messages about the successors of one word and of two.
+PAIRS, TRIPLES = 1, 3
+
 _START, _END = np.uint64(0x5354415254), np.uint64(0x454E44)
 
 
@@ -103,7 +108,7 @@ def restore(codes: np.ndarray) -> np.ndarray:
 
 
 class Trie:
-    """Two levels: contexts, and pointers to the successors of each."""
+    """Contexts of one length, and pointers to the successors of each."""
 
     def __init__(self, contexts: np.ndarray, totals: np.ndarray, owner: np.ndarray, successors: np.ndarray, counts: np.ndarray, parts: np.ndarray):
         """``owner`` and ``successors`` rise together; ``totals`` are the contexts' counts in the corpus."""
@@ -139,30 +144,45 @@ class Block:
         self.before = before
         self.starts = ends - self.counts
 
-    def pairs(self, known: np.ndarray, starts: int, shards: int):
-        """Distinct pairs of tokens as messages' parts for each shard, and the pair of each token.
+    def one_before(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The word before each token, or the start of its text, and how often the corpus has it.
+
+        ``known`` holds the corpus count of each of :attr:`words`.
+        """
+        total = np.append(0, known[self.word[:-1]])
+        total[self.starts] = known[np.searchsorted(self.words, _END)]  # every text ends once, so ends also count the starts
+        return self.before, total
+
+    def two_before(self, total: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pair before each token, which may begin with the start of the text, and how often the corpus has it.
+
+        The count is taken back from the pair's own probability ``seen`` and
+        its context's ``total``, so it is as exact as the quantised steps. The
+        first token of a text has no pair before it.
+        """
+        names = np.append(_START, mix(mix(self.before) + self.tokens)[:-1])
+        count = np.append(0, np.where(seen > 0, np.rint(seen * total + DISCOUNT), 0)[:-1]).astype(np.int64)
+        count[self.starts] = 0
+        return names, count
+
+    def successors(self, context: np.ndarray, total: np.ndarray, shards: int):
+        """Distinct tokens after each context as messages' parts for each shard, and the place of each token among them.
 
-        ``known`` holds the corpus count of each of :attr:`words`, ``starts``
-        the number of texts learnt from. Pairs whose context was never learnt
-        are not looked up.
+        ``context`` and ``total`` have the context of each token and its
+        corpus count. What follows a context that was never learnt is not
+        looked up.
         """
-        count = np.append(known, starts)
-        context = np.empty(len(self.tokens), np.int64)
-        context[1:] = self.word[:-1]
-        context[self.starts] = len(known)
-        total = count[context]
-        names = np.append(self.words, _START)
         parts = 1 + total // PART_COUNT
         slice_ = (mix(self.tokens) >> np.uint64(20)) % parts.astype(np.uint64)
-        group = mix(names[context] + slice_ * np.uint64(0x9E3779B97F4A7C15))
+        group = mix(context + slice_ * np.uint64(0x9E3779B97F4A7C15))
         successor = self.tokens & np.uint64((1 << SUCCESSOR_BITS) - 1)
         asked = np.flatnonzero(total > 0)
         order = asked[np.lexsort((successor[asked], group[asked]))]
         g, s = group[order], successor[order]
         new = np.append(True, (g[1:] != g[:-1]) | (s[1:] != s[:-1]))[: len(g)]
         first = np.flatnonzero(new)
-        pair = np.full(len(self.tokens), -1, np.int64)
-        pair[order] = np.cumsum(new) - 1
+        place = np.full(len(self.tokens), -1, np.int64)
+        place[order] = np.cumsum(new) - 1
         learnt = np.add.reduceat(self.learn[order].astype(np.int64), first) if len(first) else np.zeros(0, np.int64)
         g, s = g[first], s[first]
         heads = np.flatnonzero(np.append(True, g[1:] != g[:-1])[: len(g)])
@@ -178,10 +198,10 @@ class Block:
                 small = np.minimum(learnt[x:y], 255).astype("u1")
                 large = learnt[x:y][small == 255]
                 messages.append((shard, [g[heads[a:b]], totals[a:b], parts[a:b].astype("u4"), sizes[a:b].astype("u4"), low, high, small, large]))
-        return messages, pair, (heads, sizes)
+        return messages, place, sizes
 
 
-_PAIR_TYPES = ["u8", "i8", "u4", "u4", "u4", "u1", "u1", "i8"]
+_SUCCESSOR_TYPES = ["u8", "i8", "u4", "u4", "u4", "u1", "u1", "i8"]
 
 
 def _answer_words(messages: pa.Table) -> pa.Table:
@@ -195,8 +215,8 @@ def _answer_words(messages: pa.Table) -> pa.Table:
     return pack_messages(out)
 
 
-def _answer_pairs(messages: pa.Table) -> pa.Table:
-    sent = unpack(messages, 1, _PAIR_TYPES)
+def _answer_successors(messages: pa.Table, kind: int) -> pa.Table:
+    sent = unpack(messages, kind, _SUCCESSOR_TYPES)
     contexts = np.unique(np.concatenate([m[0] for m in sent.values()]))
     totals, parts = np.zeros(len(contexts), np.int64), np.ones(len(contexts), np.int64)
     keys, counts, asked = [], [], []
@@ -216,7 +236,7 @@ def _answer_pairs(messages: pa.Table) -> pa.Table:
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
     keys, counts = keys[first], np.add.reduceat(counts, first) if len(first) else counts
     trie = Trie(contexts, totals, (keys >> np.uint64(SUCCESSOR_BITS)).astype(np.int64), keys & np.uint64((1 << SUCCESSOR_BITS) - 1), counts, parts)
-    return pack_messages((block, shard, 1, [trie.look_up(owner, successor), trie.backoff[at]]) for (shard, block), (at, owner, successor) in zip(sent, asked))
+    return pack_messages((block, shard, kind, [trie.look_up(owner, successor), trie.backoff[at]]) for (shard, block), (at, owner, successor) in zip(sent, asked))
 
 
 def _tell_totals(words: DataFrame, blocks: int) -> DataFrame:
@@ -256,30 +276,44 @@ def score(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame:
         answers = unpack(messages, 0, ["i8"])
         return np.concatenate([np.zeros(0, np.int64), *(answers[k][0] for k in sorted(answers, key=lambda k: k[1]))])
 
+    def probabilities(block: Block, messages: pa.Table, kind: int, context: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of each token after its context, and what the context leaves to the shorter one."""
+        _, place, sizes = block.successors(context, total, shards)
+        answers = unpack(messages, kind, ["u2", "u2"])
+        in_order = [answers[k] for k in sorted(answers, key=lambda k: k[1])]
+        seen = restore(np.concatenate([np.zeros(0, np.uint16), *(a for a, _ in in_order)]))
+        left = np.repeat(restore(np.concatenate([np.zeros(0, np.uint16), *(b for _, b in in_order)])), sizes)
+        # Tokens that were not looked up have the last place: nothing seen, all left.
+        return np.append(seen, 0.0)[place], np.append(left, 1.0)[place]
+
     def ask_pairs(table: pa.Table, messages: pa.Table) -> pa.Table:
         if not table.num_rows:
             return pack_messages([])
-        block, known = read(table), corpus_counts(messages)
-        sender = table["_block"][0].as_py()
-        # Every text ends once, so ends also count the starts.
-        starts = int(known[np.searchsorted(block.words, _END)])
-        return pack_messages((shard, sender, 1, parts) for shard, parts in block.pairs(known, starts, shards)[0])
+        block, sender = read(table), table["_block"][0].as_py()
+        questions = block.successors(*block.one_before(corpus_counts(messages)), shards)[0]
+        return pack_messages((shard, sender, PAIRS, parts) for shard, parts in questions)
+
+    def ask_triples(table: pa.Table, messages: pa.Table) -> pa.Table:
+        if not table.num_rows:
+            return pack_messages([])
+        block, sender = read(table), table["_block"][0].as_py()
+        word, total = block.one_before(corpus_counts(messages))
+        seen, _ = probabilities(block, messages, PAIRS, word, total)
+        questions = block.successors(*block.two_before(total, seen), shards)[0]
+        return pack_messages((shard, sender, TRIPLES, parts) for shard, parts in questions)
 
     def finish(table: pa.Table, messages: pa.Table) -> pa.Table:
         if not table.num_rows:
             return empty
         block, known = read(table), corpus_counts(messages)
         tokens, distinct = (int(x) for x in unpack(messages, 2, ["i8"])[(table["_block"][0].as_py(), -1)][0])
-        starts = int(known[np.searchsorted(block.words, _END)])
-        _, pair, (heads, sizes) = block.pairs(known, starts, shards)
-        answers = unpack(messages, 1, ["u2", "u2"])
-        in_order = [answers[k] for k in sorted(answers, key=lambda k: k[1])]
-        seen = restore(np.concatenate([np.zeros(0, np.uint16), *(a for a, _ in in_order)]))
-        left = np.repeat(restore(np.concatenate([np.zeros(0, np.uint16), *(b for _, b in in_order)])), sizes)
         count = known[block.word]
         single = (count + 0.5) / (tokens + 0.5 * (distinct + 1))
-        # Pairs that were not looked up have the last place: nothing seen, all left.
-        probability = np.append(seen, 0.0)[pair] + np.append(left, 1.0)[pair] * single
+        word, total = block.one_before(known)
+        seen, left = probabilities(block, messages, PAIRS, word, total)
+        probability = seen + left * single
+        seen, left = probabilities(block, messages, TRIPLES, *block.two_before(total, seen))
+        probability = seen + left * probability
         add = lambda values: np.add.reduceat(values, block.starts)
         new = {
             "n_tokens": block.counts,
@@ -294,5 +328,6 @@ def score(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame:
     empty = to_arrow_schema(schema).empty_table()
     words = ask(blocks, ask_words, _answer_words)
     totals = _tell_totals(words, shards)
-    pairs = ask(blocks, ask_pairs, _answer_pairs, words)
-    return told(blocks, words.unionByName(pairs).unionByName(totals), finish, schema)
+    pairs = ask(blocks, ask_pairs, lambda messages: _answer_successors(messages, PAIRS), words)
+    triples = ask(blocks, ask_triples, lambda messages: _answer_successors(messages, TRIPLES), words.unionByName(pairs))
+    return told(blocks, words.unionByName(pairs).unionByName(triples).unionByName(totals), finish, schema)
