@@ -108,6 +108,26 @@ def test_simhash_groups(stored, corpus):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_dropping_copies_when_the_input_is_split_anew(stored, monkeypatch):
+    texts = [" ".join(random.Random(i).choices("abcdefghijklmnopqrstuvwxyz", k=60)) for i in range(20)]
+    docs = stored(list(enumerate(texts + texts)), "doc_id long, text string")
+    conf, find = docs.sparkSession.conf, simhash.connected_components
+    names = ("spark.sql.files.minPartitionNum", "spark.sql.files.openCostInBytes")
+
+    def find_with_other_splits(links):
+        for name in names:
+            conf.set(name, "1")
+        return find(links)
+
+    monkeypatch.setattr(simhash, "connected_components", find_with_other_splits)
+    try:
+        kept = sorted(r.doc_id for r in simhash.drop_near_duplicates(docs).collect())
+    finally:
+        for name in names:
+            conf.unset(name)
+    assert kept == list(range(20))
+
+
 def test_allowances_find_every_pair_of_a_dense_cluster(spark):
     rng = np.random.default_rng(4)
     centre = rng.integers(0, 1 << 63)

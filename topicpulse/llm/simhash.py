@@ -264,12 +264,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, key: s
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Keep one row of each group: that of the smallest ``key``, the first in the input if there are several.
 
-    ``docs`` must be read from storage, since its rows are told apart by their
-    position.
+    Rows are told apart by numbers that are stored with them, since a second
+    scan may split the input differently.
     """
-    placed = docs.withColumn("_row", F.monotonically_increasing_id())
-    groups = near_duplicates(placed.select(key, "_row", text), shingle, distance, key, text)
+    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(numbered.select(key, "_row", text), shingle, distance, key, text)
     # Null keys come last, so that they don't stand for a group with others.
     kept = groups.groupBy("fingerprint", "component_id").agg(F.min(F.struct(F.col(key).isNull(), key, "_row")).alias("best"))
     kept = kept.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint"))).agg(F.min("best")["_row"].alias("_row"))
-    return placed.join(kept.select("_row"), "_row", "left_semi").drop("_row")
+    return numbered.join(kept.select("_row"), "_row", "left_semi").drop("_row")
