@@ -108,6 +108,15 @@ def test_simhash_groups(stored, corpus):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_dropping_copies_keeps_a_row_of_each_group_whatever_the_keys(stored):
+    texts = [" ".join(random.Random(i).choices("abcdefghijklmnopqrstuvwxyz", k=60)) for i in range(6)]
+    rows = [(1, texts[0]), (1, texts[1]), (1, texts[2]), (2, texts[2]), (None, texts[3]), (None, texts[3]), (None, texts[4]), (3, texts[4]), (None, texts[5])]
+    # A copy that differs in white space only has the same fingerprint.
+    rows.append((None, texts[5].replace(" ", "  ")))
+    kept = simhash.drop_near_duplicates(stored(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, " ".join(r.text.split())) for r in kept) == sorted(zip([1, 1, 1, 0, 3, 0], texts))
+
+
 def test_dropping_copies_when_the_input_is_split_anew(stored, monkeypatch):
     texts = [" ".join(random.Random(i).choices("abcdefghijklmnopqrstuvwxyz", k=60)) for i in range(20)]
     docs = stored(list(enumerate(texts + texts)), "doc_id long, text string")

@@ -17,7 +17,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -244,6 +244,13 @@ def connecting_pairs(values: np.ndarray, distance: int) -> np.ndarray:
     return np.concatenate([np.zeros((0, 2), np.uint64), *found])
 
 
+def rooted(marked: DataFrame, first: Column, distance: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with the ``root`` of its group, a fingerprint too, and the smallest ``first`` of its rows."""
+    prints = materialize(marked.groupBy("fingerprint").agg(F.min(first).alias("_first")), "distinct-fingerprints")
+    roots = connected_components(links(prints, distance)).withColumnRenamed("node", "fingerprint")
+    return prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``distance`` bits.
 
@@ -253,23 +260,22 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, key: s
     group that has another one.
     """
     marked = materialize(with_fingerprints(docs, shingle, text).drop(text), "fingerprints")
-    prints = materialize(marked.groupBy("fingerprint").agg(F.min(key).alias("_first")), "distinct-fingerprints")
-    roots = connected_components(links(prints, distance)).withColumnRenamed("node", "fingerprint")
-    rooted = prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    named = rooted.groupBy("root").agg(F.min("_first").alias("component_id"))
-    groups = rooted.join(named, "root").select("fingerprint", "component_id")
+    prints = rooted(marked, F.col(key), distance)
+    named = prints.groupBy("root").agg(F.min("_first").alias("component_id"))
+    groups = prints.join(named, "root").select("fingerprint", "component_id")
     return marked.drop("component_id").join(groups, "fingerprint").select(*[c for c in marked.columns if c not in ("fingerprint", "component_id")], "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Keep one row of each group: that of the smallest ``key``, the first in the input if there are several.
 
-    Rows are told apart by numbers that are stored with them, since a second
-    scan may split the input differently.
+    Keys may be null or stand on several rows. Rows are told apart by numbers
+    that are stored with them, since a second scan may split the input
+    differently.
     """
     numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    groups = near_duplicates(numbered.select(key, "_row", text), shingle, distance, key, text)
-    # Null keys come last, so that they don't stand for a group with others.
-    kept = groups.groupBy("fingerprint", "component_id").agg(F.min(F.struct(F.col(key).isNull(), key, "_row")).alias("best"))
-    kept = kept.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint"))).agg(F.min("best")["_row"].alias("_row"))
+    marked = materialize(with_fingerprints(numbered.select(key, "_row", text), shingle, text).drop(text), "fingerprints")
+    # A row with a null key stands for its group only if no other row has one.
+    first = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.col("_row").alias("row"))
+    kept = rooted(marked, first, distance).groupBy("root").agg(F.min("_first")["row"].alias("_row"))
     return numbered.join(kept.select("_row"), "_row", "left_semi").drop("_row")
