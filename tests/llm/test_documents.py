@@ -218,3 +218,9 @@ def test_order_fingerprints(stored, corpus, monkeypatch):
             assert rows[i].near_edited == 1 and rows[i].fingerprint == rows[i].edited_fingerprint
     assert rows[0].fingerprint == rows[40].fingerprint
     assert order_minhash.compare_with_edit(docs.limit(0)).count() == 0
+
+
+def test_half_replaced_texts_stay_near(stored):
+    texts = [(i, " ".join(f"w{random.Random(1000 * i + j).randint(0, 10**6)}" for j in range(500))) for i in range(400)]
+    rows = order_minhash.compare_with_edit(stored(texts, "doc_id long, text string")).collect()
+    assert len(rows) == 400 and all(r.near_edited > r.near_next for r in rows)

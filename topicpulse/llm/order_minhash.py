@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Bins of a fingerprint as a power of two, runs selected from each, and words in a run.
-BIN_BITS, SELECTED, RUN = 5, 2, 2
+BIN_BITS, SELECTED, RUN = 7, 2, 2
 
 #: Low bits of a sorted value that hold the position of a run.
 POSITION_BITS = 26
