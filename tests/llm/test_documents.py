@@ -224,3 +224,11 @@ def test_half_replaced_texts_stay_near(stored):
     texts = [(i, " ".join(f"w{random.Random(1000 * i + j).randint(0, 10**6)}" for j in range(500))) for i in range(400)]
     rows = order_minhash.compare_with_edit(stored(texts, "doc_id long, text string")).collect()
     assert len(rows) == 400 and all(r.near_edited > r.near_next for r in rows)
+
+
+def test_fingerprints_tell_how_often_and_in_what_order_lines_repeat(spark):
+    one, other = (" ".join(f"{c}{i}" for i in range(40)) + " " for c in "ab")
+    pairs = [(one * 3, one * 300), (one * 50 + other * 50, (one + other) * 50), (one * 50, one * 50)]
+    df = order_minhash.with_signature(order_minhash.with_signature(spark.createDataFrame(pairs, "a string, b string"), "a", "x"), "b", "y")
+    often, order, same = (r[0] for r in df.select(order_minhash.likeness(F.col("x"), F.col("y"))).collect())
+    assert often < 0.2 and order < 0.85 and same == 1

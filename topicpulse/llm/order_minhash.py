@@ -1,9 +1,9 @@
 """Document fingerprints that reflect edit distance: Order MinHash, in SQL functions only.
 
-The words of a text are taken in overlapping runs of ``k``. Every run has a
-hash and, among equal ones, an occurrence number; hashes fall into a fixed
-number of bins. From each bin the smallest runs are selected, by hash and
-then by occurrence number, put back into text order and hashed together. So
+The words of a text are taken in overlapping runs of ``k``. Every run is hashed
+together with its occurrence number among equal ones; hashes fall into a fixed
+number of bins. From each bin the runs of the smallest hashes are selected, put
+back into text order and hashed together. So
 two texts share a bin's value if they share these runs in the same order,
 which edits and moved passages upset in proportion to their size.
 """
@@ -28,19 +28,32 @@ def with_signature(df: DataFrame, text: str, name: str) -> DataFrame:
 
     Runs of white space count as one; an empty text has one empty word.
     """
-    words, runs, chosen = f"_{name}_words", f"_{name}_runs", f"_{name}_chosen"
+    words, equal, heads, runs, chosen = (f"_{name}_{part}" for part in ("words", "equal", "heads", "runs", "chosen"))
     place = (1 << POSITION_BITS) - 1
 
+    def at_place(hashed: Column, i: Column) -> Column:
+        return F.shiftrightunsigned(hashed, 1).bitwiseAND(F.lit(~place)).bitwiseOR(i.cast("long"))
+
     def value(word: Column, i: Column) -> Column:
         following = [F.get(F.col(words), i + j) for j in range(1, RUN)]
-        return F.shiftrightunsigned(F.xxhash64(word, *following), 1).bitwiseAND(F.lit(~place)).bitwiseOR(i.cast("long"))
+        return at_place(F.xxhash64(word, *following), i)
+
+    def head(run: Column, i: Column) -> Column:
+        """The index of a run that is the first of its equals in sorted order."""
+        return F.when((i == 0) | (F.shiftright(F.get(F.col(equal), i - 1), POSITION_BITS) != F.shiftright(run, POSITION_BITS)), i)
+
+    def numbered(start: Column, i: Column) -> Column:
+        """Equal runs, each hashed again with its occurrence number."""
+        end = F.coalesce(F.get(F.col(heads), i + 1), F.size(equal))
+        run = lambda at: F.get(F.col(equal), at)
+        return F.transform(F.sequence(start, end - 1), lambda at: at_place(F.xxhash64(F.shiftright(run(at), POSITION_BITS), at - start), run(at).bitwiseAND(F.lit(place))))
 
     def bin_of(run: Column) -> Column:
         return F.shiftright(run, 63 - BIN_BITS)
 
     def combine(run: Column, i: Column) -> Column:
         """At the first run selected from a bin, the hash of all of them in text order."""
-        group = F.filter(F.slice(F.col(chosen), i + 1, SELECTED), lambda x: bin_of(x) == bin_of(run))
+        group = F.filter(F.array(*[F.get(F.col(chosen), i + j) for j in range(SELECTED)]), lambda x: bin_of(x) == bin_of(run))
         ordered = F.array_sort(F.transform(group, lambda x: F.struct(x.bitwiseAND(F.lit(place)).alias("at"), F.shiftright(x, POSITION_BITS).alias("run"))))
         hashed = F.shiftrightunsigned(F.xxhash64(F.transform(ordered, lambda x: x["run"])), 32 + BIN_BITS)
         first = (i == 0) | (bin_of(F.get(F.col(chosen), i - 1)) != bin_of(run))
@@ -51,8 +64,11 @@ def with_signature(df: DataFrame, text: str, name: str) -> DataFrame:
 
     return (
         df.withColumn(words, F.split(F.col(text), r"\s+"))
-        .withColumn(runs, F.sort_array(F.transform(words, value)))
+        .withColumn(equal, F.sort_array(F.transform(words, value)))
         .drop(words)
+        .withColumn(heads, F.array_compact(F.transform(equal, head)))
+        .withColumn(runs, F.sort_array(F.flatten(F.transform(heads, numbered))))
+        .drop(equal, heads)
         .withColumn(chosen, F.filter(runs, smallest))
         .drop(runs)
         .withColumn(name, F.array_compact(F.transform(chosen, combine)))
