@@ -7,7 +7,8 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 #: Characters of text that one step inside a Python task holds unpacked.
@@ -55,3 +56,10 @@ def extend(batch: pa.RecordBatch, new: dict[str, pa.Array]) -> pa.RecordBatch:
 def binary(column: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text; null gives empty bytes."""
     return [x or b"" for x in column.cast(pa.large_binary()).to_pylist()]
+
+
+def set_aside(df: DataFrame, new: set[str]) -> tuple[list[Column], list[Column]]:
+    """Columns of ``df`` under names that clash with nothing, and the way back; those in ``new`` give way."""
+    kept = [c for c in df.columns if c.lower() not in new]
+    quoted = ["`" + c.replace("`", "``") + "`" for c in kept]
+    return [F.col(q).alias(f"input {i}") for i, q in enumerate(quoted)], [F.col(f"`input {i}`").alias(c) for i, c in enumerate(kept)]

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicpulse.llm import bpe, language, line_quality, neighbours, ngram_model, order_minhash, packing, passages, simhash, token_store
+from topicpulse.llm import bpe, language, line_quality, mixing, neighbours, ngram_model, order_minhash, packing, passages, simhash, token_store
 from topicpulse.session import load_table, new_work_dir
 
 def fold(of: int) -> Column:
@@ -88,3 +88,10 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprint_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edit-sensitive fingerprints of every document and of an edited form of it, with their likeness."""
     return order_minhash.compare_with_edit(load_table(spark, data_dir, "documents"))
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix takes of each document when the sources weigh 1, 2 and 3 in turn."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    mixed = mixing.allot(docs, mixing.cycled_weights(docs, [1, 2, 3]), max_repeats=3)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", F.transform("draws", lambda d: d["shard"]).alias("shards"))
