@@ -20,6 +20,7 @@ from topicpulse.llm.blocks import mix
 from topicpulse.llm.columns import extend, steps, with_fields
 from topicpulse.llm.sampling import per_label
 from topicpulse.llm.tokens import LETTER, character_classes
+from topicpulse.session import materialize
 
 #: Characters in an n-gram; letters in lower case, anything else as a space.
 GRAM = 4
@@ -29,6 +30,9 @@ SHARE = 0.02
 
 PROBES = 3
 
+#: Characters of text judged at once; their n-grams take some fifty times the room.
+STEP_CHARS = 1_000_000
+
 #: What a text without letters gets.
 UNDETERMINED = "und"
 
@@ -92,13 +96,16 @@ class LanguageFilter:
 def learn(docs: DataFrame, label: str = "lang", text: str = "text", texts_per_language: int = 3000) -> LanguageFilter:
     """Learn the n-grams of each language from a sample of labelled texts of bounded size.
 
+    The sample is drawn from distinct texts, so a group of copies counts once.
     Rows with a null text or label are left out. What reaches the driver is
     bounded by the texts' mean length over :data:`SHARE`, per language.
     """
-    rows = per_label(docs.where(F.col(text).isNotNull() & F.col(label).isNotNull()).select(F.col(label).alias("label"), F.col(text).alias("text")), "label", F.col("text"), texts_per_language)
+    labelled = docs.where(F.col(text).isNotNull() & F.col(label).isNotNull()).select(F.col(label).alias("label"), F.xxhash64(text).alias("key"), F.col(text).alias("text"))
+    chosen = per_label(labelled.select("label", "key").distinct(), "label", F.col("key"), texts_per_language)
+    rows = materialize(labelled.join(F.broadcast(chosen), ["label", "key"], "left_semi").dropDuplicates(["label", "key"]), "language-sample")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in steps(batches, "text"):
+        for batch in steps(batches, "text", STEP_CHARS):
             labels, texts = np.array(batch["label"].to_pylist(), object), batch["text"].to_pylist()
             for name in sorted(set(labels)):
                 values, owner, _ = grams([texts[i] for i in np.flatnonzero(labels == name)])
@@ -124,7 +131,7 @@ def identify(docs: DataFrame, model: LanguageFilter, text: str = "text") -> Data
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in steps(batches, text):
+        for batch in steps(batches, text, STEP_CHARS):
             names, score = shared.value.predict(batch[text].to_pylist())
             yield extend(batch, {"lang_pred": pa.array(names, pa.string()), "score": pa.array(score)})
 

@@ -52,6 +52,7 @@ def line_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     begins = np.flatnonzero(~blank & np.append(True, blank[:-1]))
     stops_at = np.flatnonzero(~blank & np.append(blank[1:], True)) + 1
     size = stops_at - begins
+    # Words count as equal if their length and their first eight bytes agree.
     heads = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))[begins]
     heads = heads & np.where(size < 8, (np.uint64(1) << (8 * np.minimum(size, 7)).astype(np.uint64)) - np.uint64(1), ~np.uint64(0))
     line = np.searchsorted(ends, begins)
@@ -137,12 +138,13 @@ def fit(inputs: np.ndarray, counts: np.ndarray, labels: np.ndarray, rounds: int
     return model
 
 
-def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "quality", text: str = "text", texts_per_label: int = 2000, lines_per_text: int = 100) -> LineModel:
+def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "quality", text: str = "text", texts_per_label: int = 2000, chain_lines: int = 100) -> LineModel:
     """Fit a model to a bounded sample of labelled texts.
 
     ``labels`` has ``key`` and ``label`` (0 or 1); other values and nulls are
-    left out. Of a text with more lines than ``lines_per_text``, a run of that
-    many is used. Without both labels, the model knows nothing and gives 0.5.
+    left out. All lines of the sampled texts are used; those of a long text enter
+    as several chains of ``chain_lines``. Without both labels, the model knows
+    nothing and gives 0.5.
     """
     chosen = per_label(labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(key, F.col(label).cast("int").alias("_label")), "_label", F.col(key), texts_per_label)
     rows = docs.select(key, F.coalesce(text, F.lit("")).alias("text")).join(F.broadcast(chosen), key).select("text", "_label")  # bounded by the sample's size
@@ -150,11 +152,11 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, "text"):
             features, _, counts = line_features(binary(batch["text"]))
-            inputs, ends, out = with_neighbours(features, counts).astype(np.float32), np.cumsum(counts), []
-            for end, n in zip(ends, counts):
-                first = end - n + max(0, n - lines_per_text) // 2
-                out.append(inputs[first : min(end, first + lines_per_text)].tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary()), batch["_label"]], names=["inputs", "label"])
+            inputs, ends, out, label = with_neighbours(features, counts).astype(np.float32), np.cumsum(counts), [], []
+            for end, n, quality in zip(ends, counts, batch["_label"].to_pylist()):
+                chains = [inputs[i : min(end, i + chain_lines)].tobytes() for i in range(end - n, end, chain_lines)]
+                out, label = out + chains, label + [quality] * len(chains)
+            yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary()), pa.array(label, pa.int32())], names=["inputs", "label"])
 
     width = 3 * len(FEATURES) + 1
     sample = sorted((bytes(r["inputs"]), r["label"]) for r in rows.mapInArrow(run, "inputs binary, label int").collect())

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 def per_label(df: DataFrame, label: str, key: Column, size: int) -> DataFrame:
     """About ``size`` rows of each value of ``label`` (all of them, if fewer), chosen by a hash of ``key``."""
-    counts = {row[0]: row[1] for row in df.where(F.col(label).isNotNull()).groupBy(label).count().collect()}
-    share = F.lit(0.0)
-    for value, count in counts.items():
-        share = F.when(F.col(label) == F.lit(value), F.lit(min(1.0, size / count))).otherwise(share)
-    return df.where(F.pmod(F.xxhash64(key, F.lit(11)), F.lit(1_000_000)) < share * 1_000_000)
+    counts = df.groupBy(F.col(label).alias("_of")).agg(F.count("*").alias("_rows"))
+    chance = F.pmod(F.xxhash64(key, F.lit(11)), F.lit(1_000_000)) / 1_000_000
+    return df.join(counts, F.col(label) == F.col("_of")).where(chance * F.col("_rows") < size).drop("_of", "_rows")
