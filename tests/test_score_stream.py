@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from topicpulse.functions.labels import score_label
+from topicpulse.functions.labels import score_label, text_score_label
 from topicpulse.operators import events as ev
 from topicpulse.operators import windows as win
 from topicpulse.plans import score_stream as ss
@@ -28,8 +28,10 @@ def brute_decode(value):
         return "not_json", None, None
     if not isinstance(obj, dict):
         return "not_object", None, None
-    title = obj.get("title")
-    title = "" if title is None else (title if isinstance(title, str) else json.dumps(title))
+    title = obj.get("title", "")
+    if title is None or isinstance(title, bool):
+        title = str(title)
+    title = title if isinstance(title, str) else json.dumps(title)
     if "sentiment_score" not in obj:
         return None, title, 0.5
     s = obj["sentiment_score"]
@@ -110,20 +112,32 @@ def test_window_fixture(spark):
         assert [r.title for r in board.collect()] == titles
 
 
+def test_means_do_not_depend_on_the_order_of_events(spark):
+    at = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    for scores in ([0.1, 0.2, 0.3], [0.1, 0.2, 0.3, 1e-7, 0.7, 123456.5], [1 / 3] * 3 + [0.1] * 7):
+        means = set()
+        for values in (scores, scores[::-1], sorted(scores)):
+            df = spark.createDataFrame([("a", at, v) for v in values], "title string, event_time timestamp, sentiment_score double").coalesce(1)
+            means |= {r.avg_score for r in win.sliding_mean(df).collect()}
+        assert len(means) == 1 and math.isclose(means.pop(), math.fsum(scores) / len(scores), rel_tol=1e-15)
+
+
 def test_score_label_ties(spark):
-    df = spark.createDataFrame([(x,) for x in [0.125, 0.615, 0.285, 0.5, 1.0, 0.30395972952288486, 0.0]], "x double")
-    got = [r.l for r in df.select(score_label(F.col("x")).alias("l")).collect()]
-    assert got == ["0.12", "0.62", "0.28", "0.5", "1.0", "0.3", "0.0"]
+    df = spark.createDataFrame([(x,) for x in [0.125, 0.615, 0.285, 0.375, 0.5, 1.0, 0.30395972952288486, 0.0]], "x double")
+    rows = df.select(score_label(F.col("x")).alias("exact"), text_score_label(F.col("x")).alias("text")).collect()
+    assert [r.exact for r in rows] == ["0.12", "0.61", "0.28", "0.38", "0.5", "1.0", "0.3", "0.0"]
+    assert [r.text for r in rows] == ["0.12", "0.62", "0.28", "0.38", "0.5", "1.0", "0.3", "0.0"]
 
 
-def test_score_label_matches_decimal_rounding(spark):
+def test_score_labels_match_python(spark):
     rng = random.Random(7)
     values = [rng.random() for _ in range(3000)] + [k / 1000 for k in range(1001)] + [k / 200 + 1e-17 for k in range(200)]
+    values += [math.nextafter(k / 200, side) for k in range(200) for side in (0, 1)] + [7.005, 1234567.125, 99999.995]
     values += [2.82879384806159e17 / 1e18, 0.30000000000000004, 1e-05, 0.009999999999999998]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, x double")
-    got = {r.i: r.l for r in df.select("i", score_label(F.col("x")).alias("l")).collect()}
+    got = {r.i: (r.exact, r.text) for r in df.select("i", score_label(F.col("x")).alias("exact"), text_score_label(F.col("x")).alias("text")).collect()}
     for i, v in enumerate(values):
-        want = repr(float(Decimal(repr(v)).quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN)))
+        want = repr(round(v, 2)), repr(float(Decimal(repr(v)).quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN)))
         assert got[i] == want, (v, got[i], want)
 
 
@@ -177,7 +191,7 @@ def test_latest_window_at_a_given_time_equals_full_history(spark, data_root):
     assert got == want
 
 
-@pytest.mark.parametrize("title, text", [("100.0", "100.0"), ("7", "7"), ("true", "true"), ('"a"', "a"), ("null", "")])
+@pytest.mark.parametrize("title, text", [("100.0", "100.0"), ("7", "7"), ("true", "True"), ("false", "False"), ('"true"', "true"), ('"a"', "a"), ("null", "None")])
 @pytest.mark.parametrize("wrapped", [True, False])
 def test_title_keeps_its_json_text(spark, title, text, wrapped):
     payload = '{"title": %s, "sentiment_score": 0.5}' % title

@@ -26,11 +26,24 @@ def shortest_decimal(x: Column) -> Column:
     return chosen.try_cast("decimal(38,18)")
 
 
-def score_label(score: Column, digits: int = 2) -> Column:
-    """The score rounded to ``digits`` decimals as short text: ``0.5``, ``1.0``, ``0.62``.
+def text_score_label(score: Column, digits: int = 2) -> Column:
+    """The score as it was written, rounded half to even at ``digits`` decimals: 0.615 gives ``0.62``.
 
-    Rounding is half to even on the shortest decimal text of the double, so
-    0.125 gives 0.12, 0.615 gives 0.62 and 0.285 gives 0.28. The result is
-    written as the shortest text of the rounded double, without padding.
+    For scores that were read from text. Written without padding, like :func:`score_label`.
     """
     return F.bround(shortest_decimal(score), digits).cast("double").cast("string")
+
+
+def score_label(score: Column) -> Column:
+    """The score rounded to two decimals by its exact binary value, as short text: ``0.5``, ``1.0``, ``0.61``.
+
+    0.615 is stored slightly below that number and gives 0.61. Only a value
+    exactly between two labels, such as 0.125, goes to the even digit. The
+    score is split into two parts whose products with 200 are exact for
+    scores below 2 ** 24, so the side of the midpoint is never guessed.
+    """
+    below = F.floor(score * 100)
+    coarse = F.floor(score * (1 << 20)) / float(1 << 20)
+    side = (coarse * 200 - (2 * below + 1)) + (score - coarse) * 200
+    up = F.when(side > 0, 1).when(side < 0, 0).otherwise(below % 2)
+    return ((below + up) / 100).cast("string")

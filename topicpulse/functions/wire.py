@@ -3,8 +3,9 @@
 A record's value is UTF-8 JSON. The producer writes a JSON *string* whose
 content is the JSON object ``{title, time, sentiment_score}`` (the object
 is encoded twice); some producers write the object directly. Decoding
-accepts both, with the consumer's defaults: a missing or null title is the
-empty string, and a missing score is 0.5.
+accepts both, with the consumer's defaults: a missing title is the empty
+string, and a missing score is 0.5. Other titles become text as in Python, so
+null, true and false give None, True and False.
 
 All of it is built from Spark's JSON functions, so decoding runs in the JVM
 and works the same on a batch table and on a stream.
@@ -75,14 +76,14 @@ def _fields_with_repeated_keys(text: Column) -> dict[str, Column]:
     ``from_json`` and ``json_object_keys`` instead.
     """
     keys = F.json_object_keys(text)
-    fields = F.from_json(text, "title STRING, sentiment_score STRING")
+    fields = F.from_json(text, "title VARIANT, sentiment_score STRING")
     raw = fields["sentiment_score"]
     has_score = F.array_contains(keys, "sentiment_score")
     number = F.when(raw.rlike(_DECIMAL_TEXT), raw.try_cast("double"))
     reason = F.when(keys.isNull(), F.lit("not_object")).when(has_score & number.isNull(), F.lit("bad_score"))
     return {
         "reason": reason,
-        "title": F.coalesce(fields["title"], F.lit("")),
+        "title": _title_text(fields["title"], text),
         "sentiment_score": F.when(has_score, number).otherwise(F.lit(DEFAULT_SCORE)),
     }
 
@@ -120,7 +121,7 @@ def payload_fields(value: Column, outer: Column, wrapped: Column, inner: Column)
         .when(raw_score.isNotNull() & number.isNull(), F.lit("bad_score"))
     )
     title = F.when(use_fallback, fallback["title"]).otherwise(
-        F.coalesce(_title_text(inner, F.when(wrapped, inner_text).otherwise(text)), F.lit(""))
+        _title_text(F.try_variant_get(inner, "$.title", "variant"), F.when(wrapped, inner_text).otherwise(text))
     )
     score = F.when(use_fallback, fallback["sentiment_score"]).otherwise(
         F.when(raw_score.isNull(), F.lit(DEFAULT_SCORE)).otherwise(number)
@@ -128,11 +129,15 @@ def payload_fields(value: Column, outer: Column, wrapped: Column, inner: Column)
     return {"reason": reason, "title": title, "sentiment_score": score}
 
 
-def _title_text(parsed: Column, json: Column) -> Column:
-    """The title as text; a number keeps its JSON text (``100.0`` stays ``100.0``)."""
-    kind = F.schema_of_variant(F.try_variant_get(parsed, "$.title", "variant"))
-    number = kind.rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(number, F.from_json(json, "title STRING")["title"]).otherwise(F.try_variant_get(parsed, "$.title", "string"))
+def _title_text(title: Column, json: Column) -> Column:
+    """The VARIANT ``title`` of the object ``json`` as text; a number keeps its JSON text (``100.0`` stays ``100.0``)."""
+    kind = F.schema_of_variant(title)
+    text = F.try_variant_get(title, "$", "string")
+    return F.coalesce(
+        F.when(kind == "VOID", F.lit("None")).when(kind == "BOOLEAN", F.initcap(text))
+        .when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.from_json(json, "title STRING")["title"]).otherwise(text),
+        F.lit(""),
+    )
 
 
 def decode_payload(value: Column) -> dict[str, Column]:

@@ -22,13 +22,24 @@ DEFAULT_SLIDE_SECONDS = 10
 WINDOW_COLUMNS = ["window_start", "window_end", "title", "avg_score", "n_events"]
 
 
+def exact_mean(value: Column) -> Column:
+    """A mean that does not depend on the order of the rows.
+
+    Values are summed as decimals, with 24 digits after the point; only those
+    beyond ten thousand are summed as doubles.
+    """
+    exact = value.try_cast("decimal(28,24)")
+    total = F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.coalesce(F.sum(F.when(exact.isNull(), value)), F.lit(0.0))
+    return F.when(F.count(value) > 0, total / F.count(value))
+
+
 def sliding_mean(events: DataFrame, length: int = DEFAULT_LENGTH_SECONDS,
                  slide: int = DEFAULT_SLIDE_SECONDS, time_col: str = "event_time",
                  value_col: str = "sentiment_score", key_col: str = "title") -> DataFrame:
     """``window_start, window_end, title, avg_score, n_events`` per window and title with events."""
     w = F.window(F.col(time_col), f"{length} seconds", f"{slide} seconds")
     return events.groupBy(w.alias("window"), F.col(key_col).alias("title")).agg(
-        F.avg(value_col).alias("avg_score"), F.count(F.lit(1)).alias("n_events")
+        exact_mean(F.col(value_col)).alias("avg_score"), F.count(F.lit(1)).alias("n_events")
     ).select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
         "title", "avg_score", "n_events",

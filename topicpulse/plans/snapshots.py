@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topicpulse.functions.labels import score_label
+from topicpulse.functions.labels import text_score_label
 from topicpulse.session import load_table
 from topicpulse.sources import snapshots as src
 
@@ -106,7 +106,7 @@ def rank_snapshot_rows(rows: DataFrame) -> DataFrame:
     )
     return rows.select(
         "file_id", F.row_number().over(order).alias("rank"), "title", "avg_score",
-        score_label(F.col("avg_score")).alias("score_label"),
+        text_score_label(F.col("avg_score")).alias("score_label"),
     )
 
 
