@@ -84,8 +84,13 @@ class Preprocessing:
             raise ValueError(f"unknown tokenizer {self.tokenizer!r}; use one of {TOKENIZERS} or a function")
 
     def tokenizer_text(self) -> str:
-        """The tokenizer's name, or the expression that its function makes; a UDF shows its name only."""
-        return str(self.tokenizer(F.col("text"))) if callable(self.tokenizer) else self.tokenizer
+        """The tokenizer's name, or the expression that its function makes; a UDF shows its name only.
+
+        A function with an attribute ``name`` goes by that.
+        """
+        if not callable(self.tokenizer):
+            return self.tokenizer
+        return getattr(self.tokenizer, "name", None) or str(self.tokenizer(F.col("text")))
 
 
 def tokenize(col: Column, tokenizer: str | Callable[[Column], Column] = "script") -> Column:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from topicpulse.functions.text import TOKENIZERS, Preprocessing, vectorizer_terms
 from topicpulse.operators.text_jobs import explode_terms
+from topicpulse.operators.words import WORDS_NAME, WordSplitter
 from topicpulse.session import checked_broadcast
 
 # Most weights (terms times classes) that are broadcast to every executor.
@@ -61,6 +62,9 @@ class NaiveBayesModel:
         stored = NaiveBayesModel(self.classes, spark.read.parquet(f"{path}/terms"), self.stopwords, self.prep)
         stored.weight_vectors().write.mode("errorifexists").parquet(f"{path}/vectors")
         self.stopwords.write.mode("errorifexists").parquet(f"{path}/stopwords")
+        if isinstance(self.prep.tokenizer, WordSplitter):
+            words = spark.createDataFrame([(w,) for w in self.prep.tokenizer.words], "word string")
+            words.write.mode("errorifexists").parquet(f"{path}/words")
         settings = [
             ("tokenizer", self.prep.tokenizer_text()),
             ("negator", self.prep.negator),
@@ -74,13 +78,16 @@ class NaiveBayesModel:
     def load(spark: SparkSession, path: str, prep: Preprocessing | None = None) -> "NaiveBayesModel":
         """Read a model written by :meth:`save`.
 
-        A model trained with a tokenizer function needs ``prep`` with that
-        function again, since only its text is stored. Settings other than
+        A model trained on words of a list brings that list. One with another
+        tokenizer function needs ``prep`` with that function again, since only
+        its text is stored. Settings other than
         those of the training are refused.
         """
         settings = {r.key: r.value for r in spark.read.parquet(f"{path}/settings").collect()}
         tokenizer = settings.get("tokenizer", "script")
         negator = settings.get("negator", Preprocessing().negator)
+        if prep is None and tokenizer.startswith(WORDS_NAME):
+            prep = Preprocessing(WordSplitter.of_table(spark.read.parquet(f"{path}/words")), negator)
         if prep is None and tokenizer not in TOKENIZERS:
             raise ValueError(f"the model at {path} needs its tokenizer function: {tokenizer}")
         prep = prep or Preprocessing(tokenizer=tokenizer, negator=negator)
