@@ -1,6 +1,8 @@
 import json
 import math
 import os
+import time
+from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 
 import pandas as pd
@@ -200,17 +202,54 @@ def test_pages_in_reverse_order_and_late_list_fetches_give_the_batch_result(spar
     assert event_rows(jobs.stream_pages_to_events(spark, folder, root, model_dir=model_dir)) == final
 
 
-def test_settled_topics_are_published_while_the_stream_runs(spark, data_root, tmp_path):
+def test_topics_are_published_by_the_clock(spark, data_root, tmp_path):
+    """A topic appears though no page arrives after it, and a second start publishes nothing again."""
     src, folder, root = os.path.join(data_root, "sf0.001"), str(tmp_path / "tables"), str(tmp_path / "job")
     pages, lists = page_tables(src, folder)
     pq.write_table(lists, os.path.join(folder, "list_pages.parquet", "part-0.parquet"))
     pq.write_table(pages, os.path.join(folder, "search_pages.parquet", "part-0.parquet"))
-    publisher = jobs.page_publisher(spark, folder, root)
-    publisher.start(jobs.landed_pages(spark, folder), timedelta(hours=1)).awaitTermination()
-    assert ss.read_table(spark, root, "published").count() == 0
-    pq.write_table(pages.slice(0, 1), os.path.join(folder, "search_pages.parquet", "part-1.parquet"))
-    publisher.start(jobs.landed_pages(spark, folder), timedelta(0)).awaitTermination()
-    assert event_rows(ss.read_table(spark, root, "published")) == event_rows(collection.pages_to_score_events(spark, src))
+    want = event_rows(collection.pages_to_score_events(spark, src))
+
+    def run_until(done, seconds):
+        query = jobs.keep_publishing(spark, folder, root, timedelta(seconds=12), "1 second")
+        try:
+            end = time.monotonic() + seconds
+            while time.monotonic() < end and not done():
+                assert query.exception() is None
+                time.sleep(0.5)
+        finally:
+            query.stop()
+
+    run_until(lambda: ss.read_table(spark, root, "parsed") is not None, 60)
+    assert ss.read_table(spark, root, "published") is None
+    run_until(lambda: ss.read_table(spark, root, "decided") is not None, 60)
+    run_until(lambda: False, 8)
+    assert event_rows(ss.read_table(spark, root, "published")) == want
+    assert ss.read_table(spark, root, "page_rejects").count() == collection.page_rejects(spark, src).count()
+
+
+def test_leaderboard_of_streamed_pages(spark, data_root, tmp_path):
+    """Equal to the windows of the batch job's events, for pages in reverse order and list fetches that come last."""
+    src, folder, root = os.path.join(data_root, "sf0.01"), str(tmp_path / "tables"), str(tmp_path / "job")
+    pages, lists = page_tables(src, folder)
+    half = len(pages) // 2
+    pq.write_table(pages.slice(0, half), os.path.join(folder, "search_pages.parquet", "part-0.parquet"))
+    first = jobs.stream_pages_to_leaderboard(spark, folder, root)
+    assert first.count() == 0
+    pq.write_table(pages.slice(half), os.path.join(folder, "search_pages.parquet", "part-1.parquet"))
+    pq.write_table(lists, os.path.join(folder, "list_pages.parquet", "part-0.parquet"))
+    board = jobs.stream_pages_to_leaderboard(spark, folder, root).collect()
+    scores = defaultdict(list)
+    for e in collection.pages_to_score_events(spark, src).collect():
+        at = int((datetime.strptime(e.time, "%Y-%m-%d %H:%M:%S") - datetime(1970, 1, 1, 8)).total_seconds()) // 10 * 10
+        for start in (at - 20, at - 10, at):
+            scores[start, e.title].append(e.sentiment_score)
+    assert len(board) == len(scores) > 0
+    for start in {s for s, _ in scores}:
+        want = sorted((-math.fsum(v) / len(v), t, len(v)) for (s, t), v in scores.items() if s == start)
+        got = sorted((r for r in board if r.window_start == datetime(1970, 1, 1) + timedelta(seconds=start)), key=lambda r: r["rank"])
+        assert [(r["rank"], r.title, r.n_events) for r in got] == [(i, t, n) for i, (_, t, n) in enumerate(want, 1)]
+        assert all(math.isclose(r.avg_score, -m, rel_tol=1e-12) and r.score_label == repr(round(r.avg_score, 2)) for r, (m, _, _) in zip(got, want))
 
 
 def test_consumer_command_replays_landed_files(spark, data_root, tmp_path):

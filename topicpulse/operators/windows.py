@@ -19,6 +19,8 @@ from topicpulse.functions.labels import score_label
 DEFAULT_LENGTH_SECONDS = 30
 DEFAULT_SLIDE_SECONDS = 10
 
+HISTORY_COLUMNS = ["window_start", "window_end", "rank", "title", "avg_score", "n_events", "score_label"]
+
 WINDOW_COLUMNS = ["window_start", "window_end", "title", "avg_score", "n_events"]
 
 

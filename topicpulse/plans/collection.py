@@ -228,6 +228,7 @@ def score_events(model: nb.NaiveBayesModel, pairs: DataFrame) -> DataFrame:
         time_text.alias("time"),
         producer_key().alias("key"),
         encode_payload(F.col("title"), time_text, F.col("score")).alias("value"),
+        "fetched_at",
     )
 
 
@@ -253,7 +254,7 @@ def pages_to_score_events(spark: SparkSession, data_dir: str, publish_dir: str |
     published = spark.read.parquet(publish_dir)
     if kafka_servers:
         publish_to_kafka(published, kafka_servers, kafka_topic)
-    return published
+    return published.drop("fetched_at")
 
 
 def topic_sentiment_trend(spark: SparkSession, data_dir: str,

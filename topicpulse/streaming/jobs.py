@@ -17,14 +17,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from topicpulse.operators import events as ev
 from topicpulse.operators import windows as win
-from topicpulse.plans.collection import rank_kept_topics, trained_model
+from topicpulse.plans.collection import trained_model
 from topicpulse.session import new_work_dir
 from topicpulse.sources import snapshots as snap
+from topicpulse.sources.pages import DEFAULT_LAYOUT, PageLayout
 from topicpulse.sources.wire import Subscription, landed_stream
 from topicpulse.streaming import score_stream as ss
-from topicpulse.streaming.pages import PagePublisher
+from topicpulse.streaming.pages import PagePublisher, published_leaderboard
 from topicpulse.streaming.score_stream import WINDOW_SCHEMA
 
+LIST_PAGE_SCHEMA = "snapshot_id bigint, fetched_at timestamp, url string, status int, html string"
+
 SEARCH_PAGE_SCHEMA = (
     "page_id bigint, snapshot_id bigint, fetched_at timestamp, title string, url string, "
     "status int, html string"
@@ -127,41 +130,39 @@ def stream_latest_window(spark: SparkSession, data_dir: str, root: str | None =
     return _or_empty(latest, spark, schema).select("batch_id", "as_of", *win.WINDOW_COLUMNS)
 
 
-def page_publisher(spark: SparkSession, data_dir: str, root: str, model_dir: str | None = None,
-                   kafka_servers: str | None = None) -> PagePublisher:
-    """A publisher for the list pages of ``data_dir``, which it reads again at each publication."""
+def landed_pages(spark: SparkSession, data_dir: str, max_files: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """The list pages and the search pages of ``data_dir`` as streams of files."""
+
+    def read(name: str, schema: str) -> DataFrame:
+        reader = spark.readStream.schema(schema)
+        return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(table_files(data_dir, name))
 
-    def kept_topics() -> DataFrame:
-        return rank_kept_topics(spark, data_dir).select("snapshot_id", "rank", "row_pos", "title")
+    return read("list_pages", LIST_PAGE_SCHEMA), read("search_pages", SEARCH_PAGE_SCHEMA)
 
-    return PagePublisher(spark, kept_topics, trained_model(spark, data_dir, model_dir), root, kafka_servers)
 
+def keep_publishing(spark: SparkSession, data_dir: str, root: str, settle: timedelta = timedelta(minutes=10), every: str = "10 seconds",
+                    model_dir: str | None = None, kafka_servers: str | None = None, layout: PageLayout = DEFAULT_LAYOUT) -> StreamingQuery:
+    """Start the producer and keep it running: each topic is published ``settle`` after its first page was seen.
 
-def landed_pages(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    """The search pages of ``data_dir`` as a stream of files."""
-    reader = spark.readStream.schema(SEARCH_PAGE_SCHEMA)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_files(data_dir, "search_pages"))
+    A new start with the same ``root`` goes on where the last one was stopped.
+    :func:`~topicpulse.streaming.pages.published_leaderboard` ranks what was published so far.
+    """
+    publisher = PagePublisher(spark, trained_model(spark, data_dir, model_dir), root, layout, kafka_servers)
+    return publisher.start(*landed_pages(spark, data_dir), settle, {"processingTime": every})
 
 
-def keep_publishing(spark: SparkSession, data_dir: str, root: str, settle: timedelta = timedelta(minutes=10),
-                    every: str = "10 seconds", model_dir: str | None = None, kafka_servers: str | None = None) -> StreamingQuery:
-    """Start the producer and keep it running: each topic is published ``settle`` after its first page was seen."""
-    publisher = page_publisher(spark, data_dir, root, model_dir, kafka_servers)
-    return publisher.start(landed_pages(spark, data_dir), settle, {"processingTime": every})
+def _publish_all(spark: SparkSession, data_dir: str, root: str, max_files: int | None, model_dir: str | None) -> None:
+    """Run the producer over the pages at hand. Topics are held until all pages are read, so their order doesn't matter."""
+    publisher = PagePublisher(spark, trained_model(spark, data_dir, model_dir), root)
+    _run(publisher.start(*landed_pages(spark, data_dir, max_files), settle=None))
+    publisher.publish_rest()
 
 
 def stream_pages_to_events(spark: SparkSession, data_dir: str, root: str | None = None,
                            max_files: int | None = None, model_dir: str | None = None) -> DataFrame:
-    """The producer over the search pages at hand, read as a stream; returns every published event.
-
-    Topics are held until all pages are read, so their order doesn't matter.
-    """
+    """The producer over the pages at hand, read as streams; returns every published event."""
     root = root or new_work_dir(spark, "stream_pages")
-    publisher = page_publisher(spark, data_dir, root, model_dir)
-    _run(publisher.start(landed_pages(spark, data_dir, max_files), settle=None))
-    publisher.publish_rest()
+    _publish_all(spark, data_dir, root, max_files, model_dir)
     published = ss.read_table(spark, root, "published")
     schema = ("snapshot_id bigint, rank int, title string, post_pos int, sentiment_score double, "
               "time string, key binary, value binary")
@@ -170,7 +171,18 @@ def stream_pages_to_events(spark: SparkSession, data_dir: str, root: str | None
     )
 
 
+def stream_pages_to_leaderboard(spark: SparkSession, data_dir: str, root: str | None = None,
+                                max_files: int | None = None, model_dir: str | None = None) -> DataFrame:
+    """The whole chain over the pages at hand: score and publish their posts, then rank the titles of every window.
+
+    :func:`keep_publishing` runs the same chain until it is stopped.
+    """
+    root = root or new_work_dir(spark, "stream_board")
+    _publish_all(spark, data_dir, root, max_files, model_dir)
+    schema = ("window_start timestamp, window_end timestamp, rank int, title string, avg_score double, n_events bigint, score_label string")
+    return _or_empty(published_leaderboard(spark, root), spark, schema)
+
+
 def parse_exported_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Typed rows of the snapshots written under ``root`` by the live job."""
     return snap.parse_snapshot_files(ss.read_table(spark, root, "snapshots"))
-

@@ -1,12 +1,12 @@
-"""The collect-score-publish job over search pages that arrive as a stream.
+"""The collect-score-publish job over list and search pages that arrive as streams.
 
-Search pages arrive as files, in any order; list pages are a table that
-grows beside them. Each micro-batch parses its pages, quarantines failing
-ones and stores the rest. A topic is published once it has settled, that is,
-when its first passing page was seen some time ago, so that an
-earlier-fetched page that arrives a little later can still be chosen: for
-each kept topic the earliest-fetched passing page (ties to the smallest
-page_id). Pages wait until their list fetch is there.
+Both kinds of pages arrive as files, in any order. Each micro-batch parses its
+pages, quarantines failing ones and stores the rest. A topic is published once
+it has settled, that is, when its first passing page was seen some time ago, so
+that an earlier-fetched page that arrives a little later can still be chosen:
+for each kept topic the earliest-fetched passing page (ties to the smallest
+page_id). Pages wait until their list fetch is there. The clock is a third
+stream, so a topic is published on time though no page arrives.
 
 A published topic is never published again. If an earlier-fetched page
 arrives after that, the decision stands and the page is recorded in
@@ -15,7 +15,6 @@ arrives after that, the decision stands and the page is recorded in
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +23,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from topicpulse.operators import naive_bayes as nb
 from topicpulse.operators import topics as tp
+from topicpulse.operators import windows as win
 from topicpulse.plans.collection import score_events
 from topicpulse.session import materialize
 from topicpulse.sources import pages as pg
+from topicpulse.sources.pages import DEFAULT_LAYOUT, PageLayout
 from topicpulse.sources.wire import DEFAULT_TOPIC, publish_to_kafka
 from topicpulse.streaming.score_stream import _start, _write_batch, read_table
 
@@ -36,35 +37,52 @@ TOPIC = ["snapshot_id", "rank"]
 class PagePublisher:
     """Publishes scored events for the topics of stored pages, each topic once.
 
-    ``kept_topics`` returns the kept topics ``snapshot_id, rank, row_pos,
-    title`` of the list pages; it is called at each publication, so list
-    fetches stored after the start count too. Outputs under ``root``:
-    ``published`` (the events), ``decided`` (topic -> page), ``page_rejects``
-    and ``late_pages``. With ``kafka_servers``, events also go to the Kafka
-    topic; after a crash, those of the interrupted batch may be sent again.
+    Outputs under ``root``: ``published`` (the events), ``decided`` (topic ->
+    page), ``page_rejects`` and ``late_pages``. With ``kafka_servers``, events
+    also go to the Kafka topic; after a crash, those of the interrupted batch
+    may be sent again.
     """
 
-    def __init__(self, spark: SparkSession, kept_topics: Callable[[], DataFrame], model: nb.NaiveBayesModel, root: str,
+    def __init__(self, spark: SparkSession, model: nb.NaiveBayesModel, root: str, layout: PageLayout = DEFAULT_LAYOUT,
                  kafka_servers: str | None = None, kafka_topic: str = DEFAULT_TOPIC):
-        self.spark, self.kept_topics, self.model, self.root = spark, kept_topics, model, root
+        self.spark, self.model, self.root, self.layout = spark, model, root, layout
         self.kafka_servers, self.kafka_topic = kafka_servers, kafka_topic
 
-    def start(self, pages: DataFrame, settle: timedelta | None, trigger: dict | None = None) -> StreamingQuery:
+    def start(self, lists: DataFrame, pages: DataFrame, settle: timedelta | None, trigger: dict | None = None) -> StreamingQuery:
         """Store the pages of each micro-batch and publish the topics first seen ``settle`` ago or earlier.
 
         With ``settle=None``, nothing is published until :meth:`publish_rest`.
+        A trigger by processing time brings the clock, and the query then runs
+        until it is stopped.
         """
+        arriving = lists.withColumn("source", F.lit("list")).unionByName(pages.withColumn("source", F.lit("search")), allowMissingColumns=True)
+        if trigger and "processingTime" in trigger:
+            ticks = self.spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+            arriving = arriving.unionByName(ticks.select(F.lit("clock").alias("source")), allowMissingColumns=True)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             now = datetime.now(timezone.utc)
-            parsed = pg.parse_search_pages(batch).withColumn("seen_at", F.lit(now))
-            _write_batch(parsed, self.root, "parsed", batch_id)
-            stored = self.spark.read.parquet(f"{self.root}/parsed/batch_id={batch_id}")
-            _write_batch(pg.rejects_from_parsed(None, stored), self.root, "page_rejects", batch_id)
+            stored = []
+            for source, table, parse in (("list", "lists", pg.parse_list_pages), ("search", "parsed", pg.parse_search_pages)):
+                new = batch.where(F.col("source") == source)
+                found = not new.isEmpty()
+                if found:
+                    _write_batch(parse(new, self.layout).withColumn("seen_at", F.lit(now)), self.root, table, batch_id)
+                stored.append(self.spark.read.parquet(f"{self.root}/{table}/batch_id={batch_id}") if found else None)
+            if any(table is not None for table in stored):
+                _write_batch(pg.rejects_from_parsed(*stored), self.root, "page_rejects", batch_id)
             if settle is not None:
                 self._publish(batch_id, now - settle)
 
-        return _start(pages, self.root, handle, "append", trigger)
+        return _start(arriving, self.root, handle, "append", trigger)
+
+    def _kept_topics(self) -> DataFrame | None:
+        """Kept topics of the stored list pages; a page that was stored twice counts once."""
+        lists = read_table(self.spark, self.root, "lists")
+        if lists is None:
+            return None
+        rows = pg.trending_from_parsed(lists.drop("seen_at", "batch_id")).distinct()
+        return tp.rank_kept(rows).select("snapshot_id", "rank", "row_pos", "title")
 
     def publish_rest(self) -> None:
         """Publish every topic that still waits, for the end of a run over the pages at hand."""
@@ -75,11 +93,11 @@ class PagePublisher:
         self._publish(min(last or 0, 0) - 1, None)
 
     def _publish(self, step: int, seen_until: datetime | None) -> None:
-        parsed = read_table(self.spark, self.root, "parsed")
-        if parsed is None:
+        parsed, kept = read_table(self.spark, self.root, "parsed"), self._kept_topics()
+        if parsed is None or kept is None:
             return
         pages = pg.passing_pages(parsed, "seen_at", "batch_id")
-        candidates = self.kept_topics().join(pages, ["snapshot_id", "title"], "inner")
+        candidates = kept.join(pages, ["snapshot_id", "title"], "inner")
         earlier = read_table(self.spark, self.root, "decided")
         if earlier is not None:
             earlier = earlier.where(F.col("batch_id") != step).select(*TOPIC, F.col("fetched_at").alias("chosen_at"))
@@ -93,6 +111,8 @@ class PagePublisher:
             chosen = chosen.where(F.col("seen_at") <= F.lit(seen_until))
         columns = [*TOPIC, "row_pos", "title", "first.page_id", "first.fetched_at", F.col("first.batch_id").alias("page_batch")]
         decided = materialize(chosen.select(*columns), "decided")
+        if decided.isEmpty():
+            return
 
         # The batch number is part of the join, so only the folders that hold chosen pages are read.
         texts = tp.post_texts(pg.posts_from_parsed(parsed), "batch_id").select(
@@ -103,3 +123,14 @@ class PagePublisher:
         if self.kafka_servers:
             publish_to_kafka(self.spark.read.parquet(f"{self.root}/published/batch_id={step}"), self.kafka_servers, self.kafka_topic)
         _write_batch(decided, self.root, "decided", step)  # last: it marks the step's events as published
+
+
+def published_leaderboard(spark: SparkSession, root: str) -> DataFrame | None:
+    """The titles of every 30-second window ranked by the mean score of the events published under ``root``.
+
+    The event time is the fetch time of the post's page. It can be read at any time while a publisher runs.
+    """
+    events = read_table(spark, root, "published")
+    if events is None:
+        return None
+    return win.ranked(win.sliding_mean(events, time_col="fetched_at")).select(*win.HISTORY_COLUMNS)
