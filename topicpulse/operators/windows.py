@@ -70,3 +70,37 @@ def ranked(windows: DataFrame, partition_cols: Sequence[str] = ("window_start",)
     return windows.withColumn("rank", F.row_number().over(order)).withColumn(
         "score_label", score_label(F.col("avg_score"))
     )
+
+
+def running_max(rows: DataFrame, value: str, order: str, width: int, keys: Sequence[str] = (), out: str = "running") -> DataFrame:
+    """Add ``out``: the greatest ``value`` among the rows before each one in the order of the long column ``order``.
+
+    Rows are ordered within ranges of ``width``, and each range hands its
+    greatest value on, so one task orders the rows of one range, or one row
+    for each range. Null for the first row of each of ``keys``.
+    """
+    ranges = rows.withColumn("_range", F.floor(F.col(order) / width))
+    within = Window.partitionBy(*keys, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    handed = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    tops = ranges.groupBy(*keys, "_range").agg(F.max(value).alias("_top")).withColumn("_top", F.max("_top").over(handed))
+    return ranges.withColumn("_within", F.max(value).over(within)).join(tops, [*keys, "_range"]).withColumn(
+        out, F.greatest("_within", "_top")
+    ).drop("_range", "_top", "_within")
+
+
+def with_sweeps(events: DataFrame, pause: int, time_col: str = "event_time") -> DataFrame:
+    """Add ``sweep_start`` and ``sweep_end`` to events; a sweep ends before a pause of ``pause`` seconds or more.
+
+    Events in one slot as long as the pause always belong together. So only
+    the first and last time of each slot are put in order, not the events.
+    """
+    slot = F.floor(F.unix_micros(F.col(time_col)) / (pause * 1_000_000))
+    placed = events.withColumn("_slot", slot)
+    slots = placed.groupBy("_slot").agg(F.min(time_col).alias("_first"), F.max(time_col).alias("_last"))
+    slots = running_max(slots, "_last", "_slot", 10_000, out="_before")
+    apart = F.unix_micros("_first") - F.unix_micros("_before") >= pause * 1_000_000
+    slots = slots.withColumn("_start", F.when(F.coalesce(apart, F.lit(True)), F.col("_first")))
+    slots = running_max(slots, "_start", "_slot", 10_000, out="_earlier")
+    slots = slots.select("_slot", "_last", F.coalesce("_start", "_earlier").alias("sweep_start"))
+    ends = slots.groupBy("sweep_start").agg(F.max("_last").alias("sweep_end"))
+    return placed.join(slots.drop("_last").join(ends, "sweep_start"), "_slot").drop("_slot")

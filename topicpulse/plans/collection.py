@@ -19,7 +19,7 @@ from topicpulse.operators import naive_bayes as nb
 from topicpulse.operators import text_jobs as tj
 from topicpulse.operators import topics as tp
 from topicpulse.plans.training import stored_model
-from topicpulse.session import ensure_partitions, load_table, materialize, new_work_dir
+from topicpulse.session import checked_broadcast, ensure_partitions, load_table, materialize, new_work_dir
 from topicpulse.sources import pages as pg
 from topicpulse.sources.pages import DEFAULT_LAYOUT, PageLayout
 from topicpulse.sources.wire import DEFAULT_TOPIC, publish_to_kafka
@@ -62,6 +62,19 @@ def page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recover_rejected_pages(spark: SparkSession, data_dir: str, layout: pg.LooseLayout = pg.LooseLayout()) -> DataFrame:
+    """Topics and posts of rejected pages, found by other selectors, to fill gaps after a change of layout.
+
+    ``source, id, pos, text, heat``: one row per list row (its title and heat) or
+    post. Only the pages that :func:`page_rejects` lists are parsed again, each once.
+    """
+    rejects = materialize(page_rejects(spark, data_dir).where("reason != 'missing'").select("source", "id"), "rejects")
+    lists = load_table(spark, data_dir, "list_pages").select(F.lit("list").alias("source"), F.col("snapshot_id").alias("id"), "html")
+    searches = load_table(spark, data_dir, "search_pages").select(F.lit("search").alias("source"), F.col("page_id").alias("id"), "html")
+    pages = lists.unionByName(searches).join(checked_broadcast(rejects), ["source", "id"], "left_semi")
+    return pg.recover_rows(ensure_partitions(pages.dropDuplicates(["source", "id"]), "id"), layout)
+
+
 def drop_promoted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List rows with heat text (adverts dropped)."""
     return tp.drop_promoted(extract_trending(spark, data_dir))
@@ -180,10 +193,15 @@ def _producer_topic_posts(spark: SparkSession, data_dir: str, parsed: DataFrame,
     return _topic_posts(parsed, ranked)
 
 
+def ranked_topic_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each kept topic with its gap-free rank, paired with the posts of its chosen page."""
+    return _producer_topic_posts(spark, data_dir, parsed_search_pages(spark, data_dir))
+
+
 def topic_mean_score(spark: SparkSession, data_dir: str, model: nb.NaiveBayesModel | None = None) -> DataFrame:
     """Mean post score per kept topic by the producer's rules (row 0 kept when it has heat)."""
     model = model or trained_model(spark, data_dir)
-    pairs = _producer_topic_posts(spark, data_dir, parsed_search_pages(spark, data_dir))
+    pairs = ranked_topic_posts(spark, data_dir)
     scored = _scored(model, pairs, ["snapshot_id", "rank", "title", "post_pos"])
     return scored.groupBy("snapshot_id", "rank", "title").agg(
         F.count(F.lit(1)).alias("n_posts"), F.avg("score").alias("mean_score")
@@ -299,7 +317,7 @@ def model_drift(spark: SparkSession, data_dir: str, model: nb.NaiveBayesModel |
     longer looks like the training corpus.
     """
     model = model or trained_model(spark, data_dir)
-    pairs = _producer_topic_posts(spark, data_dir, parsed_search_pages(spark, data_dir))
+    pairs = ranked_topic_posts(spark, data_dir)
     scored = _scored(model, pairs, ["snapshot_id", "rank", "post_pos"])
     per_fetch = scored.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("n_posts"))
     counts = scored.groupBy("snapshot_id", F.col("prediction").alias("label")).agg(

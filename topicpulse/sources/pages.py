@@ -14,7 +14,7 @@ callers can tell "failed" from "empty" without parsing twice.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
@@ -22,6 +22,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicpulse.functions.text import strip_unicode
 from topicpulse.sources import html_tree
 from topicpulse.sources.html_tree import Element, first, parse_html
 
@@ -80,26 +81,33 @@ def trending_rows(html: str, layout: PageLayout = DEFAULT_LAYOUT) -> list[tuple[
             continue
         if table.parent.attrs.get("id") != layout.list_root:
             continue
-        cells = [c for c in tr.elements() if c.tag == "td"]
-        title = hot = href = None
-        if len(cells) >= 2:
-            cell = cells[1]
-            links = [c for c in cell.elements() if c.tag == "a"]
-            for a in links:
-                title = a.first_text()
-                if title is not None:
-                    href = a.attrs.get("href")
-                    break
-            if title is None and links:
-                href = links[0].attrs.get("href")
-            for span in (c for c in cell.elements() if c.tag == "span"):
-                hot = span.first_text()
-                if hot is not None:
-                    break
-        rows.append((title, hot, href))
+        cells = _cells(tr)
+        rows.append(_entry(cells[1]) if len(cells) >= 2 else (None, None, None))
     return rows
 
 
+def _cells(tr: Element) -> list[Element]:
+    return [c for c in tr.elements() if c.tag == "td"]
+
+
+def _entry(cell: Element) -> tuple[str | None, str | None, str | None]:
+    """(title, hot_score, href) of a list row's second cell."""
+    links = [c for c in cell.elements() if c.tag == "a"]
+    title = href = hot = None
+    for a in links:
+        title = a.first_text()
+        if title is not None:
+            href = a.attrs.get("href")
+            break
+    if title is None and links:
+        href = links[0].attrs.get("href")
+    for span in (c for c in cell.elements() if c.tag == "span"):
+        hot = span.first_text()
+        if hot is not None:
+            break
+    return title, hot, href
+
+
 def _feed_container(root: Element, path: tuple[str, ...]) -> Element | None:
     # A page without a <body> tag has an implied body holding its content.
     body = first(root.descendants(), "body") or root
@@ -186,6 +194,65 @@ def _posts_batches(batches: Iterator[pd.DataFrame], layout: PageLayout) -> Itera
             yield pd.DataFrame(out, columns=cols)
 
 
+@dataclass(frozen=True)
+class LooseLayout:
+    """Selectors that find content at any depth, for pages of another layout.
+
+    List rows are ``tr`` elements with two cells inside an element with the id
+    ``list_root``. Posts are ``div`` elements with the class ``post`` and the
+    action type ``post_action`` inside a ``div`` of the class ``feed``, with a
+    paragraph of the class ``text`` and one of the two node types.
+    """
+
+    list_root: str = "pl_top_hotlist"
+    feed: str = "m-con-l"
+    post: str = "card-wrap"
+    post_action: str = "feed_list_item"
+    text: str = "txt"
+    short_type: str = "feed_list_content"
+    full_type: str = "feed_list_content_full"
+
+
+def _within(root: Element, inside: Callable[[Element], bool]) -> Iterator[Element]:
+    """Elements below one that ``inside`` holds for, each once, in document order."""
+    covered = set()
+    for node in root.descendants():
+        if id(node.parent) in covered or (node.parent is not None and inside(node.parent)):
+            covered.add(id(node))
+            yield node
+
+
+def loose_rows(source: str, html: str, layout: LooseLayout = LooseLayout()) -> list[tuple[str | None, str | None]]:
+    """(text, heat) of each list row or post of a page, found by loose selectors."""
+    root = parse_html(html)
+    if source == "list":
+        rows = (_cells(n) for n in _within(root, lambda n: n.attrs.get("id") == layout.list_root) if n.tag == "tr")
+        return [_entry(cells[1])[:2] for cells in rows if len(cells) >= 2]
+    posts = []
+    for node in _within(root, lambda n: n.tag == "div" and n.has_class(layout.feed)):
+        if node.tag == "div" and node.has_class(layout.post) and node.attrs.get("action-type") == layout.post_action:
+            texts = (first(node.descendants(), "p", layout.text, node_type=kind) for kind in (layout.full_type, layout.short_type))
+            found = next((p for p in texts if p is not None), None)
+            if found is not None:
+                posts.append((found.text(), None))
+    return posts
+
+
+def recover_rows(pages: DataFrame, layout: LooseLayout = LooseLayout()) -> DataFrame:
+    """``source, id, pos, text, heat`` found by loose selectors in pages ``source, id, html``; ``pos`` counts from 0 per page."""
+    _ship_parsers()
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for source, page, html in zip(pdf["source"], pdf["id"], pdf["html"]):
+                rows = loose_rows(source, html, layout)
+                if rows:
+                    yield pd.DataFrame([(source, page, i, *row) for i, row in enumerate(rows)], columns=["source", "id", "pos", "text", "heat"])
+
+    found = pages.select("source", "id", "html").mapInPandas(parse, "source string, id long, pos int, text string, heat string")
+    return found.withColumn("text", F.when(F.col("source") == "list", F.col("text")).otherwise(strip_unicode(F.col("text"))))
+
+
 def _ship_parsers() -> None:
     """Send the page parsers to Python workers by value.
 
