@@ -27,8 +27,8 @@ from topicpulse.session import materialize
 FANOUT_BITS = 3
 FANOUT = 1 << FANOUT_BITS
 
-#: Levels of the tree inside a chunk of 8 ** 5 = 32,768 leaves.
-CHUNK_LEVELS = 5
+#: Levels of the tree inside a chunk of 8 ** 4 = 4,096 leaves.
+CHUNK_LEVELS = 4
 
 DIGEST_CHARS = 64
 
