@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicpulse.llm.columns import set_aside
-from topicpulse.session import materialize
+from topicpulse.session import checked_broadcast, materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -164,7 +164,7 @@ def allot(docs: DataFrame, weights: DataFrame, max_repeats: float = 3.0, block_w
     )
 
     # All draws of blocks: every pass, and in the last one the blocks that begin before the rest ends.
-    placed = measured.where("size > 0").join(plan, "mark").withColumn("block", block)
+    placed = measured.where("size > 0").join(checked_broadcast(plan), "mark").withColumn("block", block)
     running = F.sum("words").over(Window.partitionBy("mark").orderBy("block"))
     filled = placed.groupBy("mark", "block", "passes", "rest").agg(F.sum("size").alias("words")).withColumn("before", running - F.col("words"))
     drawn = filled.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("passes"))).alias("pass")).where("pass < passes or before < rest")
@@ -182,13 +182,14 @@ def allot(docs: DataFrame, weights: DataFrame, max_repeats: float = 3.0, block_w
 
     # Where the last pass ends inside a block: the place of the document that is cut, and its part.
     last = drawn.where("pass = passes and before + words > rest").select("mark", "block", "before", "rest")
-    inside = placed.drop("rest").join(last, ["mark", "block"]).groupBy("mark", "place", "before", "rest").agg(F.sum("size").alias("here"))
+    inside = placed.drop("rest").join(checked_broadcast(last), ["mark", "block"]).groupBy("mark", "place", "before", "rest").agg(F.sum("size").alias("here"))
     start = F.col("before") + F.sum("here").over(Window.partitionBy("mark").orderBy("place")) - F.col("here")
     cut = inside.withColumn("start", start).where("start < rest and start + here >= rest").select("mark", F.col("place").alias("cut"), F.least("here", F.expr("rest - start")).alias("part"), "here")
 
     aside, back = set_aside(docs, {"size", "source_size", "target", "taken", "draws"})
     result = docs.select(*aside, _mark(source).alias("mark"), place.alias("place"), word_count(F.col(text)).alias("size"))
-    result = result.join(plan.join(cut, "mark", "left"), "mark").withColumn("block", block).join(draws, ["mark", "block"], "left")
+    plan = checked_broadcast(materialize(plan.join(cut, "mark", "left"), "source-cuts"))
+    result = result.join(plan, "mark").withColumn("block", block).join(draws, ["mark", "block"], "left")
     in_rest = F.when(F.col("cut").isNull() | (F.col("place") < F.col("cut")), F.col("size")).when(F.col("place") == F.col("cut"), F.expr("size * part div here")).otherwise(0)
     words = F.transform("draws", lambda d: F.struct(d["shard"].alias("shard"), d["pass"].alias("pass"), F.when(d["pass"] < F.col("passes"), F.col("size")).otherwise(in_rest).cast("long").alias("words")))
     result = result.withColumn("draws", F.coalesce(F.filter(words, lambda d: d["words"] > 0), F.array().cast("array<struct<shard:bigint,pass:bigint,words:bigint>>")))
