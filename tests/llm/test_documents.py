@@ -155,17 +155,19 @@ def test_components_of_long_path_and_star(spark):
     assert {r.node: r.root for r in rows if r.node != r.root} == {i: 0 for i in range(1, 41)} | {100 + i: 100 for i in range(1, 30)}
 
 
-def test_nearest_vectors(stored, monkeypatch):
+@pytest.mark.parametrize("step", [1, 0.1])  # in steps of 0.1, many distances differ by rounding only
+def test_nearest_vectors(stored, monkeypatch, step):
     rng = np.random.default_rng(6)
     monkeypatch.setattr(neighbours, "LEAF", 8)
     monkeypatch.setattr(neighbours, "SHARD_VECTORS", 100)
-    good = [(i, rng.integers(0, 4, 3).astype(float).tolist()) for i in range(1, 300)]
+    good = [(i, (rng.integers(0, 4, 3) * float(step)).tolist()) for i in range(1, 300)] + [(450, [0.2, float(step)]), (451, [float(step)])]
     odd = [(500, None), (501, [0.0, 0.0, 0.0]), (502, [1.0, None, 0.0]), (503, [math.nan, 1.0, 1.0]), (504, [math.inf, 1.0, 1.0])]
     rows = neighbours.nearest(stored(good + odd, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0, k=5).collect()
-    usable = {i: np.array(v) for i, v in good if any(v)}
+    usable = {i: np.array(v + [0.0] * (3 - len(v))) for i, v in good if any(v)}
+    distance = lambda a, b: float(np.sqrt(((a - b) ** 2).sum()))
     want = [
         (q, rank, i, d) for q in usable if q % 50 == 0
-        for rank, (d, i) in enumerate(sorted((math.dist(usable[q], v), i) for i, v in usable.items() if i != q)[:5], 1)
+        for rank, (d, i) in enumerate(sorted((distance(usable[q], v), i) for i, v in usable.items() if i != q)[:5], 1)
     ]
     assert sorted((r.query_id, r["rank"], r.vec_id, pytest.approx(r.score)) for r in rows) == sorted(want)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import ctypes
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -63,3 +64,12 @@ def set_aside(df: DataFrame, new: set[str]) -> tuple[list[Column], list[Column]]
     kept = [c for c in df.columns if c.lower() not in new]
     quoted = ["`" + c.replace("`", "``") + "`" for c in kept]
     return [F.col(q).alias(f"input {i}") for i, q in enumerate(quoted)], [F.col(f"`input {i}`").alias(c) for i, c in enumerate(kept)]
+
+
+def filled_up(column: pa.ChunkedArray, width: int, dtype: type) -> np.ndarray:
+    """Vectors as rows of equal width; shorter ones end in zeros."""
+    column = column.combine_chunks()
+    lengths = np.diff(column.offsets.to_numpy())
+    rows = np.zeros((len(lengths), width), dtype)
+    rows[np.arange(width) < lengths[:, None]] = column.flatten().to_numpy()
+    return rows

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicpulse.llm.columns import filled_up
 from topicpulse.session import materialize
 
 #: Most components of a shard's vectors, and of the anchors that meet them at once.
@@ -86,15 +87,6 @@ class Shard:
         return self.ids[rows[order]], score[order]
 
 
-def _vectors(column: pa.ChunkedArray, width: int) -> np.ndarray:
-    """The vectors as rows of equal width, filled up with zeros."""
-    column = column.combine_chunks()
-    lengths = np.diff(column.offsets.to_numpy())
-    rows = np.zeros((len(lengths), width), np.int64)
-    rows[np.arange(width) < lengths[:, None]] = column.flatten().to_numpy()
-    return rows
-
-
 def _meet(stored: DataFrame, asking: DataFrame, search: Callable[[Shard, int, str, np.ndarray, list[int]], list[tuple]], grid: tuple[int, int, int]) -> DataFrame:
     """Let every anchor search every shard. Anchors come in blocks, so that neither side outgrows a task."""
     shards, blocks, width = grid
@@ -107,7 +99,7 @@ def _meet(stored: DataFrame, asking: DataFrame, search: Callable[[Shard, int, st
         asks = np.array(group["aims"].is_valid())
         found = []
         if not asks.all() and asks.any():
-            ids, labels, vectors = group["id"].to_numpy(), np.array(group["label"].to_pylist(), object), _vectors(group["v"], width)
+            ids, labels, vectors = group["id"].to_numpy(), np.array(group["label"].to_pylist(), object), filled_up(group["v"], width, np.int64)
             shard = Shard(ids[~asks], labels[~asks], vectors[~asks])
             for i in np.flatnonzero(asks):
                 for aim, keys, scores in search(shard, int(ids[i]), labels[i], vectors[i], group["aims"][int(i)].as_py()):

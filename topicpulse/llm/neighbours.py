@@ -15,8 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicpulse.llm.columns import filled_up
+
 LEAF = 256
 
+#: Gaps are differences of rounded distances; this keeps rounding from making one too large.
+SLACK = 1 - 1e-9
+
 #: Vectors in a shard and queries in a block, on average.
 SHARD_VECTORS, BLOCK_QUERIES = 20_000, 2_000
 
@@ -56,7 +61,7 @@ class Tree:
         reach = np.full((len(queries), k), np.inf)
 
         def visit(node: int, who: np.ndarray, gap: np.ndarray) -> None:
-            keep = gap * factor <= reach[who, -1]
+            keep = gap * (factor * SLACK) <= reach[who, -1]
             who = who[keep]
             if not len(who):
                 return
@@ -87,12 +92,12 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, factor: float = 1
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the
     distance in double precision. Ties go to the smaller key. Vectors that are
-    null, all zero or hold a null or a non-finite component take no part; all
-    others must have equal lengths. A key is one vector: of several rows with
+    null, all zero or hold a null or a non-finite component take no part;
+    shorter vectors count as if filled up with zeros. A key is one vector: of several rows with
     one key, each is a candidate, but none for a query with that key.
     """
     rows = vectors.where(F.col(key).isNotNull() & usable(F.col(vector))).select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"), is_query.alias("asks"))
-    total, asked = rows.agg(F.count("*"), F.count_if("asks")).first()
+    total, asked, width = rows.agg(F.count("*"), F.count_if("asks"), F.max(F.size("v"))).first()
     shards, blocks = max(1, -(-total // SHARD_VECTORS)), max(1, -(-asked // BLOCK_QUERIES))
     # Every shard meets every block of queries.
     place = F.xxhash64("id", "v")
@@ -101,7 +106,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, factor: float = 1
 
     def search(group: pa.Table) -> pa.Table:
         ids, asks = group["id"].to_numpy(), group["asks"].to_numpy()
-        values = group["v"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        values = filled_up(group["v"], width, np.float64)
         if asks.all() or not asks.any():
             return pa.table({n: pa.array([], t) for n, t in (("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64()))})
         found, reach = Tree(ids[~asks], values[~asks]).nearest(ids[asks], values[asks], k, factor)
