@@ -1,23 +1,35 @@
 """Document fingerprints that reflect edit distance: Order MinHash, in SQL functions only.
 
-The words of a text are taken in overlapping runs of ``k``. Every run is hashed
-together with its occurrence number among equal ones; hashes fall into a fixed
-number of bins. From each bin the runs of the smallest hashes are selected, put
-back into text order and hashed together. So
-two texts share a bin's value if they share these runs in the same order,
-which edits and moved passages upset in proportion to their size.
+The words of a text are taken in overlapping runs. Where a script has no spaces
+between words, or a word is very long, characters take the place of words, in
+longer runs. Every run is hashed together with its occurrence number among equal
+ones; hashes fall into a fixed number of bins. From each bin the runs of the
+smallest hashes are selected, put back into text order and hashed together. So
+two texts share a bin's value if they share these runs in the same order, which
+edits and moved passages upset in proportion to their size.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Bins of a fingerprint as a power of two, runs selected from each, and words in a run.
-BIN_BITS, SELECTED, RUN = 7, 2, 2
+#: Bins of a fingerprint as a power of two, and runs selected from each.
+BIN_BITS, SELECTED = 7, 2
+
+#: Words in a run, and characters in one that starts with a single character.
+RUN, CHARACTER_RUN = 2, 5
+
+#: Letters of scripts written without spaces: Thai, Lao, Burmese, Khmer, and Chinese and Japanese characters.
+UNSPACED = r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{2E80}-\x{A4CF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+
+#: A whole word of up to 24 other characters, or else one character.
+WORD = rf"(?<![^\s{UNSPACED}])[^\s{UNSPACED}]{{1,24}}+(?![^\s{UNSPACED}])|\S"
 
-#: Low bits of a sorted value that hold the position of a run.
-POSITION_BITS = 26
+#: Low bits of a sorted value that hold the position of a run: enough for every index of an array.
+POSITION_BITS = 31
 
 #: Bytes of text in one range of keys, on average.
 RANGE_BYTES = 16_000_000
@@ -26,7 +38,7 @@ RANGE_BYTES = 16_000_000
 def with_signature(df: DataFrame, text: str, name: str) -> DataFrame:
     """Add ``name``: an array with one 32-bit value for each bin that has runs, the bin in its highest bits.
 
-    Runs of white space count as one; an empty text has one empty word.
+    White space only separates words; a text without words has one empty word.
     """
     words, equal, heads, runs, chosen = (f"_{name}_{part}" for part in ("words", "equal", "heads", "runs", "chosen"))
     place = (1 << POSITION_BITS) - 1
@@ -35,8 +47,8 @@ def with_signature(df: DataFrame, text: str, name: str) -> DataFrame:
         return F.shiftrightunsigned(hashed, 1).bitwiseAND(F.lit(~place)).bitwiseOR(i.cast("long"))
 
     def value(word: Column, i: Column) -> Column:
-        following = [F.get(F.col(words), i + j) for j in range(1, RUN)]
-        return at_place(F.xxhash64(word, *following), i)
+        run = lambda length: F.xxhash64(word, *[F.get(F.col(words), i + j) for j in range(1, length)])
+        return at_place(F.when(F.char_length(word) == 1, run(CHARACTER_RUN)).otherwise(run(RUN)), i)
 
     def head(run: Column, i: Column) -> Column:
         """The index of a run that is the first of its equals in sorted order."""
@@ -63,7 +75,8 @@ def with_signature(df: DataFrame, text: str, name: str) -> DataFrame:
         return (i < SELECTED) | (bin_of(F.get(F.col(runs), i - SELECTED)) != bin_of(run))
 
     return (
-        df.withColumn(words, F.split(F.col(text), r"\s+"))
+        df.withColumn(words, F.regexp_extract_all(F.col(text), F.lit(WORD), F.lit(0)))
+        .withColumn(words, F.when(F.size(words) > 0, F.col(words)).otherwise(F.array(F.lit(""))))
         .withColumn(equal, F.sort_array(F.transform(words, value)))
         .drop(words)
         .withColumn(heads, F.array_compact(F.transform(equal, head)))
@@ -87,27 +100,30 @@ def as_text(signature: Column) -> Column:
     return F.array_join(F.transform(signature, lambda v: F.lpad(F.hex(v), 8, "0")), "")
 
 
-def with_next(docs: DataFrame, key: str, columns: list[str], range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """Add ``next``: a struct of ``columns`` from the row that follows by falling ``key``; the first follows the last.
+def with_next(docs: DataFrame, key: str, text: str, derive: Callable[[DataFrame], DataFrame], range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Rows with the columns that ``derive`` adds, and ``next``: a struct of the row that follows by falling ``key``.
 
-    Rows are dealt into ranges of the key, so that no task sorts the whole
-    table; only the one row at each end of a range looks across. Rows with
-    equal keys are ordered by the values of ``columns``, null keys come last.
+    The first row follows the last. Rows are dealt into ranges of the key, so
+    that no task sorts the whole table; only the one row at each end of a range
+    looks across. Rows with equal keys are ordered by ``text``, null keys come
+    last. Apart from the first rows of the ranges, nothing is derived twice.
     """
-    total = docs.agg(F.sum(F.octet_length(columns[0]))).first()[0] or 0
+    total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     ranges = max(1, -(-total // range_bytes))
     borders = docs.agg(F.percentile_approx(key, [i / ranges for i in range(1, ranges)], 20 * ranges)).first()[0] if ranges > 1 else None
     borders = F.array(*[F.lit(b) for b in sorted(set(borders or []))]).cast("array<long>")
     ranged = docs.withColumn("_range", F.coalesce(F.size(F.filter(borders, lambda b: b < F.col(key))), F.lit(-1)) if ranges > 1 else F.lit(0))
-    order = Window.partitionBy("_range").orderBy(F.col(key).desc_nulls_last(), *[F.col(c) for c in columns])
-    row = F.struct(*columns)
-    led = ranged.withColumn("next", F.lead(row).over(order)).withColumn("_first", F.row_number().over(order) == 1)
-    heads = led.where("_first").select(F.col("_range").alias("_head"), row.alias("next"))
+    order = Window.partitionBy("_range").orderBy(F.col(key).desc_nulls_last(), F.col(text))
+    derived = derive(ranged)
+    row = F.struct(*[c for c in derived.columns if c != "_range"])
+    led = derived.withColumn("next", F.lead(row).over(order))
+    first = ranged.withColumn("_place", F.row_number().over(order)).where("_place = 1").drop("_place")
+    heads = derive(first).select(F.col("_range").alias("_head"), row.alias("next"))
     numbers = ranged.select("_range").distinct()  # one row for each range
     turn = Window.orderBy(F.col("_range").desc())
     after = numbers.select("_range", F.coalesce(F.lead("_range").over(turn), F.max("_range").over(Window.partitionBy())).alias("_head"))
     ends = led.where("next is null").drop("next").join(F.broadcast(after), "_range").join(heads, "_head")
-    return led.where("next is not null").drop("_range", "_first").unionByName(ends.drop("_range", "_first", "_head"))
+    return led.where("next is not null").drop("_range").unionByName(ends.drop("_range", "_head"))
 
 
 def compare_with_edit(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -118,10 +134,10 @@ def compare_with_edit(docs: DataFrame, key: str = "doc_id", text: str = "text")
     of the edited text (``near_edited``) and of the next document
     (``near_next``). A null text counts as empty.
     """
-    signed = with_signature(docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")), "text", "signature")
+    texts = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     half = F.floor(F.char_length("text") / 2).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), F.char_length("text") - half), F.substring(F.col("next.text"), F.lit(1), half))
-    pairs = with_next(signed, "key", ["text", "signature"]).select(
+    pairs = with_next(texts, "key", "text", lambda rows: with_signature(rows, "text", "signature")).select(
         "key", F.char_length("text").cast("long").alias("n_chars"), "signature", F.col("next.signature").alias("next_signature"), edited.alias("edited")
     )
     return with_signature(pairs, "edited", "edited_signature").select(
