@@ -62,6 +62,90 @@ def test_cross_validation_without_other_folds(spark, table_dir):
     assert model_checks.cross_validate_model(spark, folder, prep=SEG).count() == 0
 
 
+def fold_probabilities(lines, stop, k):
+    """``line_id: {class: probability}`` by one model for each fold with add-one smoothing."""
+    first, found = {}, {}
+    for i, _, text, _ in sorted(lines):
+        first.setdefault(text, i)
+    for fold in range(k):
+        train = [x for x in lines if first[x[2]] % k != fold]
+        docs, counts = Counter(x[1] for x in train), {c: Counter() for c in {x[1] for x in train}}
+        for _, label, _, terms in train:
+            counts[label].update(t for t in terms if t not in stop)
+        vocabulary = set().union(*counts.values())
+        for i, _, _, terms in (x for x in lines if first[x[2]] % k == fold and train):
+            joint = {c: math.log(docs[c] / len(train)) + math.fsum(math.log((counts[c][t] + 1) / (counts[c].total() + len(vocabulary))) for t in terms if t in vocabulary) for c in docs}
+            top = max(joint.values())
+            total = math.fsum(math.exp(j - top) for j in joint.values())
+            found[i] = {c: math.exp(j - top) / total for c, j in joint.items()}
+    return found
+
+
+def labelled_lines(spark, path):
+    words = {r.line_id: r.words.lower().split() for r in training.preprocess_corpus(spark, path).collect()}
+    rows = training.parse_labeled_corpus(spark, path).collect()
+    stop = {r.word for r in training.load_stopwords(spark, path).collect()}
+    return [(r.line_id, r.label, r.text, words[r.line_id]) for r in rows], {r.line_id: r.split for r in rows}, stop
+
+
+@pytest.mark.parametrize("folder, k", [("sf0.001", 5), ("odd", 3)])
+def test_doubtful_labels_equal_the_plain_version(spark, data_root, folder, k):
+    lines, splits, stop = labelled_lines(spark, f"{data_root}/{folder}")
+    found = fold_probabilities(lines, stop, k)
+    own = defaultdict(list)
+    for i, label, _, _ in lines:
+        own[label].append(found[i].get(label, 0))
+    want = {}
+    for i, label, _, _ in lines:
+        p, less = max((round(p, 9), -c) for c, p in found[i].items() if c != label)
+        if p > round(found[i].get(label, 0), 9) and p >= math.fsum(own[-less]) / len(own[-less]) - 1e-9:
+            want[i] = (splits[i], label, -less, pytest.approx(p, abs=1e-8))
+    rows = model_checks.find_label_errors(spark, f"{data_root}/{folder}", k).collect()
+    assert want and len(rows) == len(want) and {r.line_id: tuple(r)[1:] for r in rows} == want
+
+
+@pytest.mark.parametrize("folder, k", [("sf0.001", 5), ("odd", 3)])
+def test_calibration_equals_pooling_of_neighbours(spark, data_root, folder, k):
+    lines, splits, stop = labelled_lines(spark, f"{data_root}/{folder}")
+    lines = [x for x in lines if splits[x[0]] == "train"]
+    found, positive = fold_probabilities(lines, stop, k), sorted({x[1] for x in lines})[1]
+    at = defaultdict(lambda: [0, 0])
+    for i, label, _, _ in lines:
+        counts = at[round(found[i].get(positive, 0), 6)]
+        counts[0], counts[1] = counts[0] + 1, counts[1] + (label == positive)
+    steps = []
+    for score, (n, hits) in sorted(at.items()):
+        steps.append((score, score, n, hits))
+        while len(steps) > 1 and steps[-2][3] * steps[-1][2] >= steps[-1][3] * steps[-2][2]:
+            (low, _, n, hits), (_, high, m, more) = steps[-2:]
+            steps[-2:] = [(low, high, n + m, hits + more)]
+    rows = model_checks.calibrate_scores(spark, f"{data_root}/{folder}", k).orderBy("score_from").collect()
+    assert [(r.score_from, r.score_to, r.n_lines, r.n_positive) for r in rows] == steps
+    assert all(r.calibrated == r.n_positive / r.n_lines for r in rows)
+
+
+def test_one_class_needs_no_calibration_and_has_no_doubtful_labels(spark, table_dir):
+    lines = [(i, "train", f"{i},1,好{i}") for i in range(6)]
+    folder = table_dir(corpus_lines=(lines, "line_id long, split string, line string"), stopwords=([("的",)], "word string"))
+    assert model_checks.calibrate_scores(spark, folder).count() == model_checks.find_label_errors(spark, folder).count() == 0
+
+
+def test_scores_are_calibrated_on_request(spark, data_root, tmp_path):
+    path, stored = f"{data_root}/sf0.001", str(tmp_path / "model")
+    training.store_model(spark, path, stored)
+    steps = model_checks.calibrate_scores(spark, path, model_dir=stored).collect()
+    model = collection.trained_model(spark, path, stored)
+    key = lambda r: (r.page_id, r.post_pos)
+    plain = {key(r): r.score for r in collection.score_posts(spark, path, model).collect()}
+    shares = {key(r): r.score for r in collection.score_posts(spark, path, model, model_checks.load_calibration(stored)).collect()}
+    assert plain.keys() == shares.keys()
+    for k, score in plain.items():
+        inside = [s.calibrated for s in steps if s.score_from <= score <= s.score_to]
+        assert not inside or shares[k] == inside[0]
+    in_order = [shares[k] for k in sorted(plain, key=plain.get)]
+    assert in_order == sorted(in_order)
+
+
 LIST = """<div id="pl_top_realtimehot"><table><tbody><tr><td>1<td><a>甲</a><span>9</span><tr><td>2<td><a>乙</a><span>8</span></tbody></table></div>"""
 POST = """<div class="card-wrap" action-type="feed_list_item"><div class="card"><div class="card-feed"><div class="content">
 <p class="txt" node-type="feed_list_content">%s</p></div></div></div></div>"""

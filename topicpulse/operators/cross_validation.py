@@ -38,10 +38,11 @@ def _others(own: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return joined.select("fold", *keys, (F.col("_all") - F.coalesce(value, F.lit(0))).alias(value)).where(F.col(value) > 0)
 
 
-def predict_folds(lines: DataFrame, stopwords: DataFrame, smoothings: Sequence[float]) -> DataFrame:
-    """``line_id, label, smoothing, prediction`` for ``line_id, label, fold, words``, each by the model of the other folds.
+def _joints(lines: DataFrame, stopwords: DataFrame, smoothings: Sequence[float]) -> DataFrame:
+    """``line_id, label, smoothing, joints`` for ``line_id, label, fold, words``, each by the model of the other folds.
 
-    Ties go to the smallest label. A fold without lines outside it gives no rows.
+    ``joints`` holds ``label, joint`` for each class of that model, by rising
+    label. A fold without lines outside it gives no rows.
     """
     counts = materialize(term_counts(lines, ["line_id", "fold", "label"], stopwords), "line-terms")
     terms = materialize(counts.groupBy("fold", "label", "term").agg(F.sum("tf").alias("n")), "fold-terms")
@@ -74,16 +75,49 @@ def predict_folds(lines: DataFrame, stopwords: DataFrame, smoothings: Sequence[f
     rows = lines.select("line_id", "label", "fold").join(texts, "line_id", "left").join(classes, "fold")
     tokens_known = F.coalesce("known", F.lit(0))
 
-    def best(i: int, a: float):
+    def joints(i: int, a: float):
         def joint(c):
             gain = F.coalesce(F.try_element_at(F.coalesce("gains", F.create_map().cast("map<int,array<double>>")), c["label"])[i], F.lit(0.0))
             return c["prior"] + gain + tokens_known * (F.log(F.lit(a)) - F.log(c["n_tokens"] + a * c["size"]))
 
-        # The greatest joint probability, then the smallest label.
-        scored = F.transform("classes", lambda c: F.struct(joint(c).alias("joint"), (-c["label"].cast("long")).alias("less")))
-        return F.struct(F.lit(a).alias("smoothing"), (-F.array_max(scored)["less"]).cast("int").alias("prediction"))
+        return F.struct(F.lit(a).alias("smoothing"), F.transform("classes", lambda c: F.struct(c["label"].alias("label"), joint(c).alias("joint"))).alias("joints"))
+
+    return rows.select("line_id", "label", F.inline(F.array(*[joints(i, float(a)) for i, a in enumerate(smoothings)])))
+
+
+def predict_folds(lines: DataFrame, stopwords: DataFrame, smoothings: Sequence[float]) -> DataFrame:
+    """``line_id, label, smoothing, prediction``: the most probable class by the model of the other folds, ties to the smallest."""
+    best = F.array_max(F.transform("joints", lambda j: F.struct(j["joint"], (-j["label"].cast("long")).alias("less"))))
+    return _joints(lines, stopwords, smoothings).select("line_id", "label", "smoothing", (-best["less"]).cast("int").alias("prediction"))
+
 
-    return rows.select("line_id", "label", F.inline(F.array(*[best(i, float(a)) for i, a in enumerate(smoothings)])))
+def fold_probabilities(lines: DataFrame, stopwords: DataFrame, smoothing: float = 1.0) -> DataFrame:
+    """``line_id, label, classes``: a map from each class to its probability, by the model of the other folds.
+
+    Classes that this model lacks aren't in the map.
+    """
+    joints = _joints(lines, stopwords, [smoothing]).withColumn("top", F.array_max("joints.joint"))
+    raised = joints.withColumn("parts", F.transform("joints", lambda j: F.exp(j["joint"] - F.col("top"))))
+    total = F.aggregate("parts", F.lit(0.0), lambda sofar, x: sofar + x)
+    return raised.withColumn("total", total).select("line_id", "label", F.map_from_arrays("joints.label", F.transform("parts", lambda x: x / F.col("total"))).alias("classes"))
+
+
+def doubtful_labels(judged: DataFrame) -> DataFrame:
+    """``line_id, label, suggested, p_suggested`` of the rows of :func:`fold_probabilities` whose label is probably wrong.
+
+    Another class must be more probable than the label, and at least as
+    probable as it is on average for the lines that bear it. Probabilities are
+    compared in steps of 1e-9, so that rounding decides nothing.
+    """
+    steps = lambda p: F.round(p * 1e9).cast("long")
+    own = steps(F.coalesce(F.try_element_at("classes", F.col("label")), F.lit(0.0)))
+    others = F.filter(F.map_entries("classes"), lambda e: e["key"] != F.col("label"))
+    best = F.array_max(F.transform(others, lambda e: F.struct(steps(e["value"]).alias("steps"), (-e["key"].cast("long")).alias("less"), e["value"].alias("p"))))
+    rows = judged.select("line_id", "label", own.alias("own"), best.alias("best"))
+    usual = rows.groupBy(F.col("label").alias("suggested")).agg(F.sum(F.col("own").cast("decimal(38,0)")).alias("sum"), F.count("*").alias("n"))
+    wrong = rows.where("best.steps > own").select("line_id", "label", (-F.col("best.less")).cast("int").alias("suggested"), "best.steps", F.col("best.p").alias("p_suggested"))
+    reached = F.col("steps").cast("decimal(19,0)") * F.col("n").cast("decimal(19,0)") >= F.col("sum")
+    return wrong.join(usual, "suggested").where(reached).select("line_id", "label", "suggested", "p_suggested")
 
 
 def compare_smoothings(predictions: DataFrame) -> DataFrame:

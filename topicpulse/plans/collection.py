@@ -9,6 +9,7 @@ their rows feed both the outputs and the quarantine of failing pages.
 
 from __future__ import annotations
 
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from topicpulse.functions.wire import encode_payload, local_time_text, producer_
 from topicpulse.operators import naive_bayes as nb
 from topicpulse.operators import text_jobs as tj
 from topicpulse.operators import topics as tp
+from topicpulse.operators.calibration import apply as calibrate
 from topicpulse.plans.training import stored_model
 from topicpulse.session import checked_broadcast, ensure_partitions, load_table, materialize, new_work_dir
 from topicpulse.sources import pages as pg
@@ -150,11 +152,13 @@ def _scored(model: nb.NaiveBayesModel, df: DataFrame, keys: list[str], text_col:
     return nb.score_words(model, words, keys)
 
 
-def score_posts(spark: SparkSession, data_dir: str, model: nb.NaiveBayesModel | None = None) -> DataFrame:
-    """Score and predicted label of every post of every passing search page."""
+def score_posts(spark: SparkSession, data_dir: str, model: nb.NaiveBayesModel | None = None,
+                calibration: IsotonicRegressionModel | None = None) -> DataFrame:
+    """Score and predicted label of every post of every passing search page; with ``calibration``, scores are shares of positive texts."""
     model = model or trained_model(spark, data_dir)
     texts = post_texts(spark, data_dir)
-    return _scored(model, texts, ["page_id", "post_pos", "snapshot_id", "title"])
+    scored = _scored(model, texts, ["page_id", "post_pos", "snapshot_id", "title"])
+    return calibrate(calibration, scored) if calibration else scored
 
 
 def _sentences_outer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,11 +202,16 @@ def ranked_topic_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _producer_topic_posts(spark, data_dir, parsed_search_pages(spark, data_dir))
 
 
-def topic_mean_score(spark: SparkSession, data_dir: str, model: nb.NaiveBayesModel | None = None) -> DataFrame:
-    """Mean post score per kept topic by the producer's rules (row 0 kept when it has heat)."""
+def topic_mean_score(spark: SparkSession, data_dir: str, model: nb.NaiveBayesModel | None = None,
+                     calibration: IsotonicRegressionModel | None = None) -> DataFrame:
+    """Mean post score per kept topic by the producer's rules (row 0 kept when it has heat).
+
+    With ``calibration``, the mean is the expected share of positive posts.
+    """
     model = model or trained_model(spark, data_dir)
     pairs = ranked_topic_posts(spark, data_dir)
     scored = _scored(model, pairs, ["snapshot_id", "rank", "title", "post_pos"])
+    scored = calibrate(calibration, scored) if calibration else scored
     return scored.groupBy("snapshot_id", "rank", "title").agg(
         F.count(F.lit(1)).alias("n_posts"), F.avg("score").alias("mean_score")
     )

@@ -1,13 +1,15 @@
-"""Jobs that judge the sentiment model: its smoothing, the terms behind a topic's score, and a model that is to replace it."""
+"""Jobs that judge the sentiment model: its smoothing, its scores, the labels it learns from, the terms behind a topic's score, and a model that is to replace it."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicpulse.functions.text import Preprocessing
+from topicpulse.operators import calibration as cal
 from topicpulse.operators import cross_validation as cv
 from topicpulse.operators import naive_bayes as nb
 from topicpulse.operators import text_jobs as tj
@@ -25,11 +27,53 @@ def cross_validate_model(spark: SparkSession, data_dir: str, k: int = 5, smoothi
     greatest. The test lines aren't read.
     """
     lines = training.parse_labeled_corpus(spark, data_dir).where(F.col("split") == "train")
-    words = tj.with_words(cv.with_folds(lines, k), prep=prep).select("line_id", "label", "fold", "words")
-    predictions = cv.predict_folds(materialize(words, "folds"), training.load_stopwords(spark, data_dir), smoothings)
+    predictions = cv.predict_folds(_folded_words(lines, k, prep), training.load_stopwords(spark, data_dir), smoothings)
     return cv.compare_smoothings(predictions)
 
 
+def find_label_errors(spark: SparkSession, data_dir: str, k: int = 5, prep: Preprocessing | None = None) -> DataFrame:
+    """Labelled lines of both splits whose label is probably wrong, to be labelled again before the next training.
+
+    ``line_id, split, label, suggested, p_suggested``. Each line is judged by a model
+    of the other folds, which saw neither the line nor another one with the same text.
+    """
+    lines = training.parse_labeled_corpus(spark, data_dir)
+    judged = cv.fold_probabilities(_folded_words(lines, k, prep), training.load_stopwords(spark, data_dir))
+    doubtful = cv.doubtful_labels(materialize(judged, "judged-lines"))
+    return doubtful.join(lines.select("line_id", "split"), "line_id").select("line_id", "split", "label", "suggested", "p_suggested")
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str, k: int = 5, prep: Preprocessing | None = None, model_dir: str | None = None) -> DataFrame:
+    """The steps that turn the model's scores into shares of positive texts, learnt from the train lines.
+
+    ``score_from, score_to, calibrated, n_lines, n_positive``; no rows for fewer
+    than two classes. Every line is scored by a model of the other folds. With
+    ``model_dir``, the calibration is stored with the model there;
+    :func:`load_calibration` reads it for the scoring jobs.
+    """
+    lines = training.parse_labeled_corpus(spark, data_dir).where(F.col("split") == "train")
+    labels = [r.label for r in lines.select("label").distinct().orderBy("label").limit(2).collect()]
+    positive = F.lit(labels[-1] if labels else None).cast("int")
+    judged = cv.fold_probabilities(_folded_words(lines, k, prep), training.load_stopwords(spark, data_dir))
+    score = F.coalesce(F.try_element_at("classes", positive), F.lit(0.0))
+    counts = cal.count_scores(judged.where(F.lit(len(labels) == 2)).select(score.alias("score"), (F.col("label") == positive).alias("positive")))
+    if counts.isEmpty():
+        return counts.select(F.col("score").alias("score_from"), F.col("score").alias("score_to"), F.col("share").alias("calibrated"), "n_lines", "n_positive")
+    calibration = cal.fit(counts)
+    if model_dir:
+        calibration.save(f"{model_dir}/calibration")
+    return cal.steps(calibration, counts)
+
+
+def load_calibration(model_dir: str) -> IsotonicRegressionModel:
+    """The calibration stored with the model in ``model_dir``."""
+    return IsotonicRegressionModel.load(f"{model_dir}/calibration")
+
+
+def _folded_words(lines: DataFrame, k: int, prep: Preprocessing | None) -> DataFrame:
+    return materialize(tj.with_words(cv.with_folds(lines, k), prep=prep).select("line_id", "label", "fold", "words"), "folds")
+
+
 def _ranked_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(collection.ranked_topic_posts(spark, data_dir), "ranked-posts")
 
