@@ -172,6 +172,19 @@ def test_nearest_vectors(stored, monkeypatch, step):
     assert sorted((r.query_id, r["rank"], r.vec_id, pytest.approx(r.score)) for r in rows) == sorted(want)
 
 
+def test_nearest_vectors_over_many_small_batches(spark, stored, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_VECTORS", 60)
+    table = stored([(i, [float(i * i % 97), float(i % 13)]) for i in range(1, 300)], "vec_id long, embedding array<double>")
+    search = lambda: sorted(tuple(r) for r in neighbours.nearest(table, F.col("vec_id") % 10 == 0).collect())
+    whole = search()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        assert search() == whole and len(whole) == 290
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert neighbours.nearest(table.limit(0), F.col("vec_id") % 10 == 0).count() == 0
+
+
 def test_languages(stored):
     # Made-up texts in two made-up languages.
     texts = [(i, " ".join(random.Random(i).choices(words, k=20)), lang) for i in range(60) for lang, words in [(("aa", "bb")[i % 2], (["ala", "bala", "kala"], ["oro", "toro", "zoro"])[i % 2])]]

@@ -10,6 +10,8 @@ is exact; larger factors skip more and may miss neighbours.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -22,8 +24,8 @@ LEAF = 256
 #: Gaps are differences of rounded distances; this keeps rounding from making one too large.
 SLACK = 1 - 1e-9
 
-#: Vectors in a shard and queries in a block, on average.
-SHARD_VECTORS, BLOCK_QUERIES = 20_000, 2_000
+#: Vectors in a shard, on average.
+SHARD_VECTORS = 20_000
 
 
 def usable(vector: Column) -> Column:
@@ -97,22 +99,38 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, factor: float = 1
     one key, each is a candidate, but none for a query with that key.
     """
     rows = vectors.where(F.col(key).isNotNull() & usable(F.col(vector))).select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"), is_query.alias("asks"))
-    total, asked, width = rows.agg(F.count("*"), F.count_if("asks"), F.max(F.size("v"))).first()
-    shards, blocks = max(1, -(-total // SHARD_VECTORS)), max(1, -(-asked // BLOCK_QUERIES))
-    # Every shard meets every block of queries.
-    place = F.xxhash64("id", "v")
-    stored = rows.select("id", "v", F.lit(False).alias("asks"), F.pmod(place, F.lit(shards)).alias("shard"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    asking = rows.where("asks").select("id", "v", "asks", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"), F.pmod(place, F.lit(blocks)).cast("int").alias("block"))
-
-    def search(group: pa.Table) -> pa.Table:
-        ids, asks = group["id"].to_numpy(), group["asks"].to_numpy()
-        values = filled_up(group["v"], width, np.float64)
-        if asks.all() or not asks.any():
-            return pa.table({n: pa.array([], t) for n, t in (("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64()))})
-        found, reach = Tree(ids[~asks], values[~asks]).nearest(ids[asks], values[asks], k, factor)
-        there = np.isfinite(reach)
-        return pa.table({"query_id": np.repeat(ids[asks], there.sum(1)), "vec_id": found[there], "score": reach[there]})
-
-    near = stored.unionByName(asking).groupBy("shard", "block").applyInArrow(search, "query_id long, vec_id long, score double")
+    total, width = rows.agg(F.count("*"), F.max(F.size("v"))).first()
+    shards = max(1, -(-total // SHARD_VECTORS))
+    # A vector lies in one shard; only the queries are copied, to every shard.
+    stored = rows.select("id", "v", F.lit(False).alias("asks"), F.pmod(F.xxhash64("id", "v"), F.lit(shards)).alias("shard"))
+    asking = rows.where("asks").select("id", "v", "asks", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Build each shard's tree from its vectors, which come first, and answer its queries as they come."""
+        shard, ids, vectors, tree = None, [], [], None
+        for batch in batches:
+            numbers, asks = batch["shard"].to_numpy(), batch["asks"].to_numpy(zero_copy_only=False)
+            borders = np.flatnonzero((np.diff(numbers) != 0) | (np.diff(asks.astype(np.int8)) != 0)) + 1
+            for start, end in zip([0, *borders], [*borders, len(numbers)]):
+                if not end:
+                    continue
+                part = pa.Table.from_batches([batch.slice(start, end - start)])
+                names, values = part["id"].to_numpy(), filled_up(part["v"], width, np.float64)
+                if numbers[start] != shard:
+                    shard, ids, vectors, tree = numbers[start], [], [], None
+                if not asks[start]:
+                    ids.append(names)
+                    vectors.append(values)
+                    continue
+                if tree is None and ids:
+                    tree = Tree(np.concatenate(ids), np.concatenate(vectors))
+                    ids, vectors = [], []
+                if tree is not None:
+                    found, reach = tree.nearest(names, values, k, factor)
+                    there = np.isfinite(reach)
+                    yield pa.RecordBatch.from_pydict({"query_id": np.repeat(names, there.sum(1)), "vec_id": found[there], "score": reach[there]})
+
+    sorted_ = stored.unionByName(asking).repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("shard", "asks")
+    near = sorted_.mapInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return near.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
