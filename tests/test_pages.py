@@ -4,6 +4,7 @@ from datetime import datetime
 import pytest
 
 from topicpulse.plans import collection as co
+from topicpulse.session import ensure_partitions
 from topicpulse.sources import pages
 from topicpulse.sources.html_tree import parse_html
 from topicpulse.sources.pages import feed_posts, trending_rows
@@ -116,3 +117,24 @@ def test_text_handed_over_in_pieces_is_one_node():
     html = '<table><tr><td><a>AT&amp;T <3 you</a></td><td><a>one<!-- x -->two</a></td></tr></table>'
     links = [el for el in parse_html(html).descendants() if el.tag == "a"]
     assert [el.children for el in links] == [["AT&T <3 you"], ["one", "two"]]
+
+
+def test_workers_get_few_pages_at_a_time(spark, page_tables):
+    for job in (co.extract_posts, co.extract_trending, co.page_rejects):
+        plan = job(spark, page_tables)._jdf.queryExecution().toString()
+        assert "BatchEvalPython" in plan and "MapInPandas" not in plan
+
+
+def test_rows_of_one_row_group_are_spread_over_tasks(spark, tmp_path):
+    path = str(tmp_path / "ids")
+    spark.range(10_000).coalesce(1).write.parquet(path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1k")
+    try:
+        ids = spark.read.parquet(path)
+        assert ids.rdd.getNumPartitions() >= 4
+        tasks = ensure_partitions(ids, "id", 4).rdd.glom().map(len).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert sum(tasks) == 10_000 and max(tasks) < 5_000

@@ -74,7 +74,7 @@ def recover_rejected_pages(spark: SparkSession, data_dir: str, layout: pg.LooseL
     lists = load_table(spark, data_dir, "list_pages").select(F.lit("list").alias("source"), F.col("snapshot_id").alias("id"), "html")
     searches = load_table(spark, data_dir, "search_pages").select(F.lit("search").alias("source"), F.col("page_id").alias("id"), "html")
     pages = lists.unionByName(searches).join(checked_broadcast(rejects), ["source", "id"], "left_semi")
-    return pg.recover_rows(ensure_partitions(pages.dropDuplicates(["source", "id"]), "id"), layout)
+    return pg.recover_rows(pages.dropDuplicates(["source", "id"]).repartition(spark.sparkContext.defaultParallelism, "id"), layout)
 
 
 def drop_promoted_rows(spark: SparkSession, data_dir: str) -> DataFrame:

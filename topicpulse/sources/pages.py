@@ -1,9 +1,11 @@
 """Extraction of trending rows and feed posts from stored HTML pages.
 
 Spark's ``xpath`` needs well-formed XML, which these pages are not, so each
-page is parsed in a ``mapInPandas`` task with :mod:`topicpulse.sources.html_tree`.
-A task sees one Arrow batch of pages at a time; pages are spread over tasks
-by hashing their unique id first (see :func:`topicpulse.session.ensure_partitions`).
+page is parsed by a Python function with :mod:`topicpulse.sources.html_tree`.
+Pages are large, so workers get them a hundred at a time and not in Arrow
+batches, which hold thousands: a worker's memory doesn't grow with the table.
+Pages are spread over tasks by hashing their unique id first (see
+:func:`topicpulse.session.ensure_partitions`).
 
 Both extractors emit one table that carries either content rows or, for a
 page that yields nothing usable, a single row with a ``reason``. A page that
@@ -13,13 +15,13 @@ callers can tell "failed" from "empty" without parsing twice.
 
 from __future__ import annotations
 
+import gc
 import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicpulse.functions.text import strip_unicode
@@ -49,17 +51,11 @@ class PageLayout:
 
 DEFAULT_LAYOUT = PageLayout()
 
-# Pages parsed before their rows are handed back to Spark, bounding worker memory.
+# Pages whose rows a worker puts out before it frees their element trees, bounding its memory.
 PAGES_PER_OUTPUT = 500
 
-TRENDING_SCHEMA = (
-    "snapshot_id bigint, row_pos int, title string, hot_score string, href string, "
-    "status int, reason string"
-)
-POSTS_SCHEMA = (
-    "page_id bigint, snapshot_id bigint, title string, fetched_at timestamp, post_pos int, "
-    "short_text string, full_text string, status int, reason string"
-)
+TRENDING_ROWS = "row_pos int, title string, hot_score string, href string, reason string"
+POST_ROWS = "post_pos int, short_text string, full_text string, reason string"
 
 
 def trending_rows(html: str, layout: PageLayout = DEFAULT_LAYOUT) -> list[tuple[str | None, str | None, str | None]]:
@@ -147,51 +143,34 @@ def feed_posts(html: str, layout: PageLayout = DEFAULT_LAYOUT) -> tuple[str | No
     return None, posts
 
 
-def _status(pdf: pd.DataFrame) -> list[int | None]:
-    return [None if pd.isna(v) else int(v) for v in pdf["status"]]
-
-
-def _trending_batches(batches: Iterator[pd.DataFrame], layout: PageLayout) -> Iterator[pd.DataFrame]:
-    cols = ["snapshot_id", "row_pos", "title", "hot_score", "href", "status", "reason"]
-    for pdf in batches:
-        out = []
-        for n, (sid, status, html) in enumerate(zip(pdf["snapshot_id"], _status(pdf), pdf["html"]), 1):
-            if html is None:
-                out.append((sid, None, None, None, None, status, "missing"))
-            else:
-                rows = trending_rows(html, layout)
-                if not rows:
-                    out.append((sid, None, None, None, None, status, "no_rows"))
-                for pos, (title, hot, href) in enumerate(rows):
-                    out.append((sid, pos, title, hot, href, status, None))
-            if n % PAGES_PER_OUTPUT == 0:
-                yield pd.DataFrame(out, columns=cols)
-                out = []
-        if out:
-            yield pd.DataFrame(out, columns=cols)
-
-
-def _posts_batches(batches: Iterator[pd.DataFrame], layout: PageLayout) -> Iterator[pd.DataFrame]:
-    cols = ["page_id", "snapshot_id", "title", "fetched_at", "post_pos", "short_text", "full_text",
-            "status", "reason"]
-    for pdf in batches:
-        out = []
-        rows = zip(pdf["page_id"], pdf["snapshot_id"], pdf["title"], pdf["fetched_at"], _status(pdf), pdf["html"])
-        for n, (pid, sid, title, at, status, html) in enumerate(rows, 1):
-            if html is None:
-                out.append((pid, sid, title, at, None, None, None, status, "missing"))
-            else:
-                reason, posts = feed_posts(html, layout)
-                if reason or not posts:
-                    # A page with containers and no post is empty, not rejected.
-                    out.append((pid, sid, title, at, None, None, None, status, reason))
-                for pos, (short, full) in enumerate(posts):
-                    out.append((pid, sid, title, at, pos, short, full, status, None))
-            if n % PAGES_PER_OUTPUT == 0:
-                yield pd.DataFrame(out, columns=cols)
-                out = []
-        if out:
-            yield pd.DataFrame(out, columns=cols)
+def _trending_or_reason(html: str | None, layout: PageLayout) -> list[tuple]:
+    if html is None:
+        return [(None, None, None, None, "missing")]
+    rows = [(pos, title, hot, href, None) for pos, (title, hot, href) in enumerate(trending_rows(html, layout))]
+    return rows or [(None, None, None, None, "no_rows")]
+
+
+def _posts_or_reason(html: str | None, layout: PageLayout) -> list[tuple]:
+    if html is None:
+        return [(None, None, None, "missing")]
+    reason, posts = feed_posts(html, layout)
+    # A page with containers and no post is empty, not rejected.
+    return [(pos, short, full, None) for pos, (short, full) in enumerate(posts)] or [(None, None, None, reason)]
+
+
+def _rows_of_pages(parse: Callable[..., list[tuple]], schema: str, *cols: str) -> Column:
+    """A generator of the rows that ``parse`` finds in each page, with the columns of ``schema``."""
+    _ship_parsers()
+    done = 0
+
+    def rows(*page):
+        nonlocal done
+        done += 1
+        if done % PAGES_PER_OUTPUT == 0:
+            gc.collect()  # elements refer to their parents, so a tree isn't freed when its page is done
+        return parse(*page)
+
+    return F.inline_outer(F.udf(rows, f"array<struct<{schema.replace(' ', ':').replace(',:', ',')}>>", useArrow=False)(*cols))
 
 
 @dataclass(frozen=True)
@@ -240,23 +219,17 @@ def loose_rows(source: str, html: str, layout: LooseLayout = LooseLayout()) -> l
 
 def recover_rows(pages: DataFrame, layout: LooseLayout = LooseLayout()) -> DataFrame:
     """``source, id, pos, text, heat`` found by loose selectors in pages ``source, id, html``; ``pos`` counts from 0 per page."""
-    _ship_parsers()
-
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for source, page, html in zip(pdf["source"], pdf["id"], pdf["html"]):
-                rows = loose_rows(source, html, layout)
-                if rows:
-                    yield pd.DataFrame([(source, page, i, *row) for i, row in enumerate(rows)], columns=["source", "id", "pos", "text", "heat"])
+    def parse(source: str, html: str) -> list[tuple]:
+        return [(i, *row) for i, row in enumerate(loose_rows(source, html, layout))]
 
-    found = pages.select("source", "id", "html").mapInPandas(parse, "source string, id long, pos int, text string, heat string")
+    found = pages.select("source", "id", _rows_of_pages(parse, "pos int, text string, heat string", "source", "html")).where("pos is not null")
     return found.withColumn("text", F.when(F.col("source") == "list", F.col("text")).otherwise(strip_unicode(F.col("text"))))
 
 
 def _ship_parsers() -> None:
     """Send the page parsers to Python workers by value.
 
-    Workers then need only pandas and the standard library, not an
+    Workers then need only PySpark and the standard library, not an
     installed copy of this package.
     """
     for module in (html_tree, sys.modules[__name__]):
@@ -270,16 +243,17 @@ def parse_list_pages(pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> D
     rows, so a distinct over the page row removes them with a hash
     aggregate that combines copies map-side, before the shuffle.
     """
-    _ship_parsers()
     distinct = pages.select("snapshot_id", "status", "html").distinct()
-    return distinct.mapInPandas(lambda batches: _trending_batches(batches, layout), TRENDING_SCHEMA)
+    rows = _rows_of_pages(lambda html: _trending_or_reason(html, layout), TRENDING_ROWS, "html")
+    return distinct.select("snapshot_id", "status", rows).select("snapshot_id", "row_pos", "title", "hot_score", "href", "status", "reason")
 
 
 def parse_search_pages(pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Feed posts of every search page, with a row per page that has no post (reason null if empty)."""
-    _ship_parsers()
-    cols = ["page_id", "snapshot_id", "title", "fetched_at", "status", "html"]
-    return pages.select(*cols).mapInPandas(lambda batches: _posts_batches(batches, layout), POSTS_SCHEMA)
+    rows = _rows_of_pages(lambda html: _posts_or_reason(html, layout), POST_ROWS, "html")
+    return pages.select("page_id", "snapshot_id", "title", "fetched_at", "status", rows).select(
+        "page_id", "snapshot_id", "title", "fetched_at", "post_pos", "short_text", "full_text", "status", "reason"
+    )
 
 
 def trending_from_parsed(parsed: DataFrame) -> DataFrame:
