@@ -76,3 +76,10 @@ def test_split_sentences(spark):
 
 def test_vectorizer_terms_lowercase(spark):
     assert one(spark, T.vectorizer_terms, "OK 不喜欢 a_b") == ["ok", "不喜欢", "a_b"]
+
+
+def test_words_are_the_fused_letter_tokens(spark):
+    texts = ["a1b ab 不 好x9", "〇々不x１", "不", "", "é̀2 ab1c d𠀀e 不不好", "x_y-z 3d d3 不{%a%}吃"]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    rows = df.select(T.preprocess(F.col("text")).alias("words"), F.array_join(T.preprocess_tokens(F.col("text")), " ").alias("joined")).collect()
+    assert [r.words for r in rows] == [r.joined for r in rows]

@@ -31,6 +31,11 @@ CLEAN_PATTERNS = (
 # One token per Han character, one per run of other letters or digits.
 TOKEN_PATTERN = r"\p{IsHan}|[\p{L}\p{N}&&[^\p{IsHan}]]+"
 
+# The same tokens without those that hold a digit.
+LETTER_TOKEN_PATTERN = (
+    r"[\p{IsHan}&&\p{L}]|(?<![\p{L}\p{N}&&[^\p{IsHan}]])[\p{L}&&[^\p{IsHan}]]++(?![\p{N}&&[^\p{IsHan}]])"
+)
+
 # A token made only of Unicode letters (general category L).
 LETTERS_ONLY = r"\A\p{L}+\z"
 
@@ -116,8 +121,8 @@ def _split_words(joined: Column) -> Column:
     return F.when(joined == "", F.array().cast("array<string>")).otherwise(F.split(joined, " "))
 
 
-def fuse_negation(tokens: Column, negator: str = DEFAULT_NEGATOR) -> Column:
-    """Glue each token equal to ``negator`` to the token after it, left to right, without overlap.
+def _join_fused(tokens: Column, negator: str) -> Column:
+    """The tokens joined with spaces, each negator glued to the next one.
 
     Tokens never hold spaces, so on the space-joined list one regex replace
     does the scan: a whole negator token followed by a token becomes their
@@ -126,8 +131,12 @@ def fuse_negation(tokens: Column, negator: str = DEFAULT_NEGATOR) -> Column:
     neg = re.escape(negator).replace("\\ ", " ")
     pattern = rf"(?<![^ ]){neg} ([^ ]+)"
     replacement = negator.replace("\\", "\\\\").replace("$", "\\$") + "$1"
-    joined = F.regexp_replace(F.array_join(tokens, " "), pattern, replacement)
-    return _split_words(joined)
+    return F.regexp_replace(F.array_join(tokens, " "), pattern, replacement)
+
+
+def fuse_negation(tokens: Column, negator: str = DEFAULT_NEGATOR) -> Column:
+    """Glue each token equal to ``negator`` to the token after it, left to right, without overlap."""
+    return _split_words(_join_fused(tokens, negator))
 
 
 def preprocess_tokens(text: Column, prep: Preprocessing | None = None) -> Column:
@@ -138,7 +147,13 @@ def preprocess_tokens(text: Column, prep: Preprocessing | None = None) -> Column
 
 def preprocess(text: Column, prep: Preprocessing | None = None) -> Column:
     """The preprocessed words of a text joined with single spaces ('' when none remain)."""
-    return F.array_join(preprocess_tokens(text, prep), " ")
+    prep = prep or Preprocessing()
+    cleaned = clean_text(text)
+    if prep.tokenizer == "script":
+        tokens = F.regexp_extract_all(cleaned, F.lit(LETTER_TOKEN_PATTERN), F.lit(0))  # one pass over the text, not one for each token
+    else:
+        tokens = letter_tokens(tokenize(cleaned, prep.tokenizer))
+    return _join_fused(tokens, prep.negator)
 
 
 def vectorizer_terms(words: Column) -> Column:

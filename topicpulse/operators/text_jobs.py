@@ -90,7 +90,8 @@ def with_terms(
     if stopwords is None:
         return terms
     stop = stopwords.agg(F.collect_set("word")).scalar()
-    held = terms.withColumn("_held", F.array_intersect(out, stop))
+    # The generator keeps the stop words of a text from being looked up again for each of its terms.
+    held = terms.select("*", F.explode(F.array(F.array_intersect(out, stop))).alias("_held"))
     return held.select(*keys, F.filter(out, lambda t: ~F.array_contains("_held", t)).alias(out))
 
 
