@@ -16,16 +16,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicpulse.operators.naive_bayes import term_counts
-from topicpulse.session import materialize
+from topicpulse.operators.text_jobs import explode_terms
+from topicpulse.session import checked_broadcast, materialize
 
 # Steps of one unit of log probability.
 SCALE = 1e11
 
+# Most terms, over all folds, whose gains are sent to every task.
+MAX_BROADCAST_TERMS = 500_000
+
 
 def with_folds(lines: DataFrame, k: int, text: str = "text", key: str = "line_id") -> DataFrame:
     """Add ``fold``: the smallest key among the lines with exactly equal text, modulo ``k``."""
-    keyed = lines.withColumn("_text", F.sha2(text, 256))
+    keyed = lines.withColumn("_text", F.unhex(F.sha2(text, 256)))
     folds = keyed.groupBy("_text").agg(F.pmod(F.min(key), F.lit(k)).cast("int").alias("fold"))
     return keyed.join(folds, "_text").drop("_text")
 
@@ -44,8 +47,7 @@ def _joints(lines: DataFrame, stopwords: DataFrame, smoothings: Sequence[float])
     ``joints`` holds ``label, joint`` for each class of that model, by rising
     label. A fold without lines outside it gives no rows.
     """
-    counts = materialize(term_counts(lines, ["line_id", "fold", "label"], stopwords), "line-terms")
-    terms = materialize(counts.groupBy("fold", "label", "term").agg(F.sum("tf").alias("n")), "fold-terms")
+    terms = materialize(explode_terms(lines, ["fold", "label"], stopwords).groupBy("fold", "label", "term").agg(F.count("*").alias("n")), "fold-terms")
 
     # One row per fold and class: documents, tokens and vocabulary of the other folds.
     docs = _others(lines.groupBy("fold", "label").agg(F.count("*").alias("n_docs")), ["label"], "n_docs")
@@ -63,16 +65,20 @@ def _joints(lines: DataFrame, stopwords: DataFrame, smoothings: Sequence[float])
     names = [f"g{i}" for i in range(len(smoothings))]
     gains = [F.round((F.log(F.col("n") + float(a)) - F.log(F.lit(float(a)))) * SCALE).cast("long").alias(g) for g, a in zip(names, smoothings)]
     known = _others(terms, ["term", "label"], "n").select("fold", "term", F.struct("label", *gains).alias("gain"))
-    known = known.groupBy("fold", "term").agg(F.collect_list("gain").alias("gains"))
+    known = materialize(known.groupBy("fold", "term").agg(F.collect_list("gain").alias("gains")), "gains")
     # One more row for each term, without a label, counts the known tokens of a text.
     nothing = F.array(F.struct(F.lit(None).cast("int").alias("label"), *[F.lit(0).cast("long").alias(g) for g in names]))
-    held = counts.select("line_id", "fold", "term", "tf").join(known, ["fold", "term"]).select("line_id", "tf", F.inline(F.concat("gains", nothing)))
-    sums = held.groupBy("line_id", "label").agg(F.sum("tf").alias("known"), *[(F.sum(F.col("tf") * F.col(g)) / SCALE).alias(g) for g in names])
+    # Lines are dealt out by their key before they are split, so that only whole lines are shuffled and not their terms.
+    placed = lines.select("line_id", "label", "fold", "words").repartition("line_id")
+    held = explode_terms(placed, ["line_id", "fold"], stopwords).join(checked_broadcast(known, MAX_BROADCAST_TERMS), ["fold", "term"])
+    sums = held.select("line_id", F.inline(F.concat("gains", nothing))).groupBy("line_id", "label").agg(
+        F.count("*").alias("known"), *[(F.sum(g) / SCALE).alias(g) for g in names]
+    )
     texts = sums.groupBy("line_id").agg(
         F.map_from_entries(F.collect_list(F.when(F.col("label").isNotNull(), F.struct("label", F.array(*names))))).alias("gains"),
         F.max(F.when(F.col("label").isNull(), F.col("known"))).alias("known"),
     )
-    rows = lines.select("line_id", "label", "fold").join(texts, "line_id", "left").join(classes, "fold")
+    rows = placed.select("line_id", "label", "fold").join(texts, "line_id", "left").join(classes, "fold")
     tokens_known = F.coalesce("known", F.lit(0))
 
     def joints(i: int, a: float):
