@@ -50,3 +50,9 @@ def test_top_terms_limit_each_task_before_the_shuffle(spark, sf, capsys):
 def test_no_cartesian_products(spark, sf, capsys, job):
     plan = plan_of(job(spark, sf), capsys)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("job", [training.parse_labeled_corpus, training.corpus_rejects, training.extract_terms])
+def test_corpus_lines_are_split_once(spark, sf, capsys, job):
+    plan = plan_of(job(spark, sf), capsys)
+    assert plan.count("split(line") == 1

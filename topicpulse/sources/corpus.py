@@ -9,53 +9,40 @@ a reason, and every line lands in exactly one of the two outputs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicpulse.functions.text import strip_unicode
 
 _INT_TEXT = r"\A[+-]?[0-9]+\z"
-_INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
+# A character that is not Unicode white space, as strip_unicode sees it.
+_NOT_BLANK = r"(?U)[^\s\x{1C}-\x{1F}]"
 
-def _parts(line: Column) -> Column:
-    return F.split(line, ",", 3)
 
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Every line with ``reason`` (null when valid) and, for valid lines, ``doc_id, label, text``.
 
-def _label_field(line: Column) -> Column:
-    return strip_unicode(F.try_element_at(_parts(line), F.lit(2)))
-
-
-def _label_value(line: Column) -> Column:
-    field = _label_field(line)
-    as_num = F.when(field.rlike(_INT_TEXT), field.try_cast("decimal(38,0)"))
-    return F.when(as_num.between(_INT_MIN, _INT_MAX), as_num.cast("int"))
-
-
-def corpus_reject_reason(line: Column) -> Column:
-    """Why a corpus line cannot be parsed, or null when it is valid.
-
-    ``blank``: empty or only white space; ``missing_field``: fewer than two
-    commas; ``bad_label``: the label field, stripped, is not a 32-bit integer
-    written as an optional sign and ASCII digits.
+    Reasons are ``blank``: empty or only white space; ``missing_field``: fewer
+    than two commas; ``bad_label``: the label field, stripped, is not a 32-bit
+    integer written as an optional sign and ASCII digits.
     """
-    return (
-        F.when(strip_unicode(line) == "", F.lit("blank"))
-        .when(F.size(_parts(line)) < 3, F.lit("missing_field"))
-        .when(_label_value(line).isNull(), F.lit("bad_label"))
+    # The generators keep a line from being split and its label from being read again for each column and filter.
+    split = lines.select("line_id", "split", "line", F.explode(F.array(F.split("line", ",", 3))).alias("parts"))
+    field = split.select("*", F.explode(F.array(strip_unicode(F.try_element_at("parts", F.lit(2))))).alias("field"))
+    number = F.when(F.col("field").rlike(_INT_TEXT), F.col("field").try_cast("int"))
+    fields = field.select("*", F.inline(F.array(F.struct(number.alias("number"), (~F.col("line").rlike(_NOT_BLANK)).alias("blank")))))
+    reason = (
+        F.when(F.col("blank"), F.lit("blank"))
+        .when(F.size("parts") < 3, F.lit("missing_field"))
+        .when(F.col("number").isNull(), F.lit("bad_label"))
     )
-
-
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every line with ``reason`` (null when valid) and, for valid lines, ``doc_id, label, text``."""
-    parts = _parts(F.col("line"))
-    reason = corpus_reject_reason(F.col("line"))
     valid = reason.isNull()
-    return lines.select(
+    return fields.select(
         "line_id", "split", "line", reason.alias("reason"),
-        F.when(valid, F.try_element_at(parts, F.lit(1))).alias("doc_id"),
-        F.when(valid, _label_value(F.col("line"))).alias("label"),
-        F.when(valid, F.try_element_at(parts, F.lit(3))).alias("text"),
+        F.when(valid, F.try_element_at("parts", F.lit(1))).alias("doc_id"),
+        F.when(valid, F.col("number")).alias("label"),
+        F.when(valid, F.try_element_at("parts", F.lit(3))).alias("text"),
     )
 
 
@@ -68,10 +55,7 @@ def parse_labeled_corpus(lines: DataFrame) -> DataFrame:
 
 def corpus_rejects(lines: DataFrame) -> DataFrame:
     """Corpus lines that cannot be parsed, unchanged, with the reason."""
-    reason = corpus_reject_reason(F.col("line"))
-    return lines.select("line_id", "split", "line", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
+    return classify_lines(lines).where(F.col("reason").isNotNull()).select("line_id", "split", "line", "reason")
 
 
 def load_stopwords(words: DataFrame) -> DataFrame:
