@@ -23,6 +23,18 @@ def test_text_is_split_at_the_longest_listed_word(spark):
     assert [r.words for r in rows] == ["我 是 中国人民", "中国 人 中国", "我 不好 不中国", "𠀀中 国", "", None, "ab ab", "不好"]
 
 
+def test_a_table_of_words_is_worked_out_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def listed(word):
+        seen.add(1)
+        return word != "人民"
+
+    table = spark.createDataFrame([("中国",), ("人民",), ("葡萄",)], "word string").where(F.udf(listed, "boolean")("word"))
+    assert WordSplitter.of_table(table).words == ("中国", "葡萄")
+    assert seen.value == 3
+
+
 def test_discovered_words_match_a_count_of_all_strings(spark):
     draw = random.Random(4)
     parts = ["葡萄", "葡萄", "中国人", "𠀀好", *"春夏秋冬早晚大小", "a", " ", "，", "\n"]

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicpulse.session import checked_broadcast, materialize, row_count_at_most
+from topicpulse.session import checked_broadcast, materialize
 
 LONGEST_WORD = 4
 
@@ -34,23 +34,19 @@ def _strings(texts: DataFrame, text: str, shortest: int, neighbours: bool = Fals
 
     A missing neighbour, at the start or end of a text, is null.
     """
-    # The generator keeps both arrays from being computed again for every character.
+    # The generators keep the arrays from being computed again for every character, and the strings from being made one by one in a lambda.
     chars = F.struct(
         F.regexp_extract_all(F.col(text), F.lit("(?s)."), F.lit(0)).alias("all"),
         F.regexp_extract_all(F.regexp_replace(text, r"(?s)\P{IsHan}", " "), F.lit("(?s)."), F.lit(0)).alias("han"),
     )
-    split = texts.select(F.inline(F.array(chars)))
-    size = F.size("han")
+    places = texts.select(F.inline(F.array(chars))).select("all", "han", F.posexplode("han").alias("at", "char")).where("char != ' '")
 
     def of_length(n: int) -> Column:
-        def at(i: Column) -> Column:
-            word = F.concat(*[F.get("han", i + k) for k in range(n)]).alias("word")
-            return F.struct(word, F.get("all", i - 1).alias("before"), F.get("all", i + n).alias("after")) if neighbours else F.struct(word)
+        word = F.concat(*[F.get("han", F.col("at") + k) for k in range(n)]).alias("word")
+        return F.struct(word, F.get("all", F.col("at") - 1).alias("before"), F.get("all", F.col("at") + n).alias("after")) if neighbours else F.struct(word)
 
-        starts = F.when(size >= n, F.sequence(F.lit(0), size - n)).otherwise(F.array().cast("array<int>"))
-        return F.transform(F.filter(starts, lambda i: F.get("han", i) != " "), at)
-
-    found = split.select(F.inline(F.flatten(F.array(*[of_length(n) for n in range(shortest, LONGEST_WORD + 1)]))))
+    found = places.select(F.inline(F.array(*[of_length(n) for n in range(shortest, LONGEST_WORD + 1)])))
+    # A string that would go past the end of its text is null.
     return found.where(~F.col("word").contains(" "))
 
 
@@ -110,10 +106,11 @@ class WordSplitter:
 
     @classmethod
     def of_table(cls, words: DataFrame) -> WordSplitter:
-        """From a column ``word``, after a check that the words are few enough to be collected."""
-        if not row_count_at_most(words, MAX_WORDS):
+        """From a column ``word``, which is worked out once; more words than can split text are refused."""
+        found = [r.word for r in words.select("word").limit(MAX_WORDS + 1).collect()]
+        if len(found) > MAX_WORDS:
             raise ValueError(f"more than {MAX_WORDS} words are too many to split text with; ask for more cohesion or variety")
-        return cls(words.sparkSession, (r.word for r in words.select("word").collect()))
+        return cls(words.sparkSession, found)
 
     def __call__(self, text: Column) -> Column:
         runs = F.regexp_extract_all(text, F.lit(r"\p{IsHan}+|[\p{L}\p{N}&&[^\p{IsHan}]]+"), F.lit(0))
