@@ -1,3 +1,4 @@
+import gc
 import os
 from datetime import datetime
 
@@ -119,6 +120,17 @@ def test_text_handed_over_in_pieces_is_one_node():
     assert [el.children for el in links] == [["AT&T <3 you"], ["one", "two"]]
 
 
+def test_the_tree_of_a_page_is_freed_when_its_rows_are_found():
+    gc.collect()
+    gc.disable()
+    try:
+        assert len(trending_rows(LIST_PAGE)) == 5 and len(feed_posts(SEARCH_PAGE)[1]) == 2
+        assert len(pages.loose_rows("search", SEARCH_PAGE)) == 2
+        assert gc.collect() == 0
+    finally:
+        gc.enable()
+
+
 def test_workers_get_few_pages_at_a_time(spark, page_tables):
     for job in (co.extract_posts, co.extract_trending, co.page_rejects):
         plan = job(spark, page_tables)._jdf.queryExecution().toString()

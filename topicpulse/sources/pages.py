@@ -51,7 +51,7 @@ class PageLayout:
 
 DEFAULT_LAYOUT = PageLayout()
 
-# Pages whose rows a worker puts out before it frees their element trees, bounding its memory.
+# Pages whose rows a worker puts out before it looks for objects that refer to each other; element trees are freed page by page.
 PAGES_PER_OUTPUT = 500
 
 TRENDING_ROWS = "row_pos int, title string, hot_score string, href string, reason string"
@@ -167,7 +167,7 @@ def _rows_of_pages(parse: Callable[..., list[tuple]], schema: str, *cols: str) -
         nonlocal done
         done += 1
         if done % PAGES_PER_OUTPUT == 0:
-            gc.collect()  # elements refer to their parents, so a tree isn't freed when its page is done
+            gc.collect()
         return parse(*page)
 
     return F.inline_outer(F.udf(rows, f"array<struct<{schema.replace(' ', ':').replace(',:', ',')}>>", useArrow=False)(*cols))
